@@ -23,8 +23,8 @@ LETTER_VALUES = {
 
 # Characters the client's trim() removes: ASCII whitespace and the Unicode
 # space separators and line terminators.
-_WS = "\\s\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000\\uFEFF"
-_TRIM_PATTERN = f"^[{_WS}]+|[{_WS}]+$"
+WS_CHARS = "\\s\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000\\uFEFF"
+_TRIM_PATTERN = f"^[{WS_CHARS}]+|[{WS_CHARS}]+$"
 
 
 def col_or(c: str | Column) -> Column:

@@ -141,13 +141,13 @@ def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], ti
     counters = (base.filter(F.col("_counts") & F.col("_u").isNotNull())
                 .select(*group_cols, "_t", "_tie", "_b", levels, "_u")
                 .select(*group_cols, "_t", "_tie", "_b", "_lvl",
-                        F.shiftright("_u", F.col("_lvl")).alias("_band"),
+                        F.expr("shiftright(_u, _lvl)").alias("_band"),
                         F.lit(1).alias("_w"), F.lit(None).cast("long").alias("_probe")))
     probes = (base.filter(F.col("_v").isNotNull())
               .select(*group_cols, "_t", "_tie", "_b", levels, "_v", "_id")
-              .filter(F.shiftright("_v", F.col("_lvl")).bitwiseAND(F.lit(1)) == 1)
+              .filter(F.expr("shiftright(_v, _lvl) & 1") == 1)
               .select(*group_cols, "_t", "_tie", "_b", "_lvl",
-                      (F.shiftright("_v", F.col("_lvl")) - F.lit(1)).alias("_band"),
+                      (F.expr("shiftright(_v, _lvl)") - F.lit(1)).alias("_band"),
                       F.lit(0).alias("_w"), F.col("_id").alias("_probe")))
     events = counters.unionByName(probes)
     cell = group_cols + ["_lvl", "_band"]
