@@ -172,7 +172,7 @@ def score_codes(rows: DataFrame, name: str = "_code") -> DataFrame:
     return rows.join(codes, "score", "left")
 
 
-def rank_at_submission(scores: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def rank_at_submission(scores: DataFrame) -> DataFrame:
     """For each daily row: the rank and participant count its submitter saw when it was stored.
 
     rank = 1 + earlier rows of the day (created_at, id) with a strictly higher
@@ -182,7 +182,7 @@ def rank_at_submission(scores: DataFrame, bucket_seconds: int = 60) -> DataFrame
         .select("id", "attempt_date", "score", "created_at")
     coded = score_codes(rows)
     better = count_prior_better(coded, "id", ["attempt_date"], "created_at", "id", "_code",
-                                strict=True, bucket_seconds=bucket_seconds, name="_better")
+                                strict=True, name="_better")
     numbered = arrival_number(better, ["attempt_date"], "created_at", "id", "participants")
     return numbered.select("id", "attempt_date", "score", (F.col("_better") + F.lit(1)).cast("long").alias("rank"),
                            "participants")

@@ -26,13 +26,15 @@ working when one mode, day or player holds a third of all rows:
 ``count_prior_better``
     For every row, how many rows of its group arrived earlier *and* rank
     better: a two-dimensional dominance count.  A self-join would emit every
-    pair of a day.  Instead the integer codes are decomposed into dyadic
-    bands: ``q`` beats ``r`` (``code_q < code_r``) exactly when, at the
-    highest bit where they differ, ``q`` lies in the band just below ``r``'s.
-    That turns the count into one running count per (group, level, band),
-    about 2 * log2(codes) rows per input row.  Running counts are split
-    into time buckets: a window per (band, bucket) plus per-bucket totals
-    summed over earlier buckets, so no window ever holds a whole day.
+    pair of a day.  Instead the integer codes are split into base-16
+    digits: ``q`` beats ``r`` (``code_q < code_r``) exactly when, at the
+    highest digit where they differ, ``q``'s digit is the smaller one.  That
+    turns the count into running per-digit counts per (group, level, higher
+    digits), about log16(codes) copies per input row.  Running counts are
+    split into time buckets: a window per (prefix, bucket) plus per-bucket
+    totals summed over earlier buckets, so no window ever holds a whole day.
+    The bucket width is derived from the data (row count over time span) so
+    that an average bucket holds a fixed number of rows at any scale.
 """
 
 from __future__ import annotations
@@ -52,6 +54,19 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _bucket_width(stats_row, target_rows: int) -> int:
+    """Seconds per time bucket so that an average bucket holds about ``target_rows`` rows."""
+    n, t0, t1 = stats_row["_n"], stats_row["_t0"], stats_row["_t1"]
+    if not n or t0 is None or t1 is None:
+        return 86400
+    span = max(1.0, (t1 - t0) / 1_000_000)
+    return int(min(max(1.0, span * target_rows / n), 366 * 86400))
+
+
+def _bucket(time_col: str, seconds: int):
+    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(seconds * 1_000_000)).cast("long")
+
+
 def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str = "rank",
               partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n row number within each group under ``order``.
@@ -117,53 +132,77 @@ def dense_codes(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
 
 def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], time_col: str, tie_col: str,
                        code_col: str, strict: bool = True, counts_col: str | None = None,
-                       bucket_seconds: int = 60, name: str = "prior_better") -> DataFrame:
+                       bucket_rows: int = 200_000, digit_bits: int = 4, name: str = "prior_better") -> DataFrame:
     """Add ``name``: rows of the same group strictly earlier in (time, tie) whose code is lower.
 
     With ``strict=False`` an equal code also counts.  Codes are non-negative
     integers, group columns non-null, ``id_col`` unique.  When ``counts_col``
     is given only rows where it is true are counted (every row still gets
     an answer).
+
+    Codes are split into base-2^``digit_bits`` digits.  A row ``q`` has a lower
+    code than ``r`` exactly when, at the highest digit where they differ,
+    ``q``'s digit is smaller while all higher digits agree.  So for each digit
+    level the row joins the partition of rows sharing its higher digits, and
+    running per-digit counts (one window pass computing 2^digit_bits running
+    sums) give how many earlier rows there had a smaller digit.  Summing over
+    levels gives the answer; each row is copied once per level.
     """
     group_cols = list(group_cols)
+    radix = 1 << digit_bits
     probe_code = F.col(code_col) + (F.lit(0) if strict else F.lit(1))
-    max_code = df.agg(F.max(probe_code).alias("m")).first()["m"]
+    stats = df.agg(F.max(probe_code).alias("m"), F.count(F.lit(1)).alias("_n"),
+                   F.min(F.unix_micros(F.col(time_col))).alias("_t0"),
+                   F.max(F.unix_micros(F.col(time_col))).alias("_t1")).first()
+    max_code = stats["m"]
     if max_code is None:
         return df.withColumn(name, F.lit(None).cast("long"))
-    nbits = max(1, int(max_code).bit_length())
-    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    nlevels = max(1, -(-int(max_code).bit_length() // digit_bits))
+    bucket = _bucket(time_col, _bucket_width(stats, bucket_rows))
+    counts = F.col(counts_col) if counts_col else F.lit(True)
     base = df.select(*[F.col(c) for c in group_cols], F.col(time_col).alias("_t"), F.col(tie_col).alias("_tie"),
                      F.col(id_col).alias("_id"), F.col(code_col).cast("long").alias("_u"),
-                     probe_code.cast("long").alias("_v"),
-                     (F.col(counts_col) if counts_col else F.lit(True)).alias("_counts"),
+                     probe_code.cast("long").alias("_v"), (counts & F.col(code_col).isNotNull()).alias("_counts"),
                      bucket.alias("_b"))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(nbits - 1))).alias("_lvl")
-    counters = (base.filter(F.col("_counts") & F.col("_u").isNotNull())
-                .select(*group_cols, "_t", "_tie", "_b", levels, "_u")
-                .select(*group_cols, "_t", "_tie", "_b", "_lvl",
-                        F.expr("shiftright(_u, _lvl)").alias("_band"),
-                        F.lit(1).alias("_w"), F.lit(None).cast("long").alias("_probe")))
-    probes = (base.filter(F.col("_v").isNotNull())
-              .select(*group_cols, "_t", "_tie", "_b", levels, "_v", "_id")
-              .filter(F.expr("shiftright(_v, _lvl) & 1") == 1)
-              .select(*group_cols, "_t", "_tie", "_b", "_lvl",
-                      (F.expr("shiftright(_v, _lvl)") - F.lit(1)).alias("_band"),
-                      F.lit(0).alias("_w"), F.col("_id").alias("_probe")))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(nlevels - 1))).alias("_lvl")
+    # At each level: the prefix of higher digits (partition), the row's own digit
+    # (what it adds to the count) and the probe digit (what it asks about).
+    per_level = base.select(*group_cols, "_t", "_tie", "_id", "_b", "_counts", "_u", "_v", levels).select(
+        *group_cols, "_t", "_tie", "_id", "_b", "_counts", "_lvl",
+        F.expr(f"shiftright(_u, _lvl * {digit_bits} + {digit_bits})").alias("_pu"),
+        F.expr(f"shiftright(_u, _lvl * {digit_bits}) & {radix - 1}").cast("int").alias("_du"),
+        F.expr(f"shiftright(_v, _lvl * {digit_bits} + {digit_bits})").alias("_pv"),
+        F.expr(f"shiftright(_v, _lvl * {digit_bits}) & {radix - 1}").cast("int").alias("_dv"))
+    # Counter copies live in the partition of their own prefix; probe copies in the
+    # partition of the probe prefix.  They coincide unless strict=False carries into
+    # a higher digit, so both are emitted and tagged.
+    counters = per_level.filter(F.col("_counts")).select(
+        *group_cols, "_t", "_tie", "_b", "_lvl", F.col("_pu").alias("_p"), F.col("_du").alias("_d"),
+        F.lit(1).alias("_w"), F.lit(None).cast("long").alias("_probe"))
+    probes = per_level.filter(F.col("_pv").isNotNull()).select(
+        *group_cols, "_t", "_tie", "_b", "_lvl", F.col("_pv").alias("_p"), F.col("_dv").alias("_d"),
+        F.lit(0).alias("_w"), F.col("_id").alias("_probe"))
     events = counters.unionByName(probes)
-    cell = group_cols + ["_lvl", "_band"]
+    cell = group_cols + ["_lvl", "_p"]
 
-    totals = events.groupBy(*cell, "_b").agg(F.sum("_w").alias("_cnt"))
+    digit_hits = [F.when((F.col("_w") == 1) & (F.col("_d") == j), 1).otherwise(0) for j in range(radix)]
+    totals = events.groupBy(*cell, "_b").agg(*[F.sum(h).alias(f"_c{j}") for j, h in enumerate(digit_hits)])
     earlier_buckets = Window.partitionBy(*cell).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*cell, "_b", F.coalesce(F.sum("_cnt").over(earlier_buckets), F.lit(0)).alias("_off"))
+    offsets = totals.select(*cell, "_b", *[F.coalesce(F.sum(f"_c{j}").over(earlier_buckets), F.lit(0))
+                                           .alias(f"_o{j}") for j in range(radix)])
 
     # A probe sorts before a counter at the same instant, so a row never counts itself.
     in_bucket = Window.partitionBy(*cell, "_b").orderBy("_t", "_tie", "_w") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (events.withColumn("_run", F.sum("_w").over(in_bucket))
-             .filter(F.col("_probe").isNotNull())
-             .select(*cell, "_b", "_probe", "_run"))
-    per_probe = (local.join(offsets, on=cell + ["_b"], how="inner")
-                 .groupBy("_probe").agg(F.sum(F.col("_run") + F.col("_off")).alias("_pb")))
+    local = events.select(*cell, "_b", "_probe", "_d",
+                          *[F.sum(h).over(in_bucket).alias(f"_r{j}") for j, h in enumerate(digit_hits)]) \
+        .filter(F.col("_probe").isNotNull())
+    joined = local.join(offsets, on=cell + ["_b"], how="inner")
+    below = F.aggregate(
+        F.slice(F.array(*[F.col(f"_r{j}") + F.col(f"_o{j}") for j in range(radix)]), F.lit(1), F.greatest(F.col("_d"), F.lit(1))),
+        F.lit(0).cast("long"), lambda acc, x: acc + x)
+    below = F.when(F.col("_d") == 0, F.lit(0).cast("long")).otherwise(below)
+    per_probe = joined.groupBy("_probe").agg(F.sum(below).alias("_pb"))
     out = df.join(per_probe, df[id_col] == per_probe["_probe"], "left")
     result = F.when(F.col(code_col).isNull(), F.lit(None).cast("long")) \
         .otherwise(F.coalesce(F.col("_pb"), F.lit(0)).cast("long"))
@@ -171,15 +210,16 @@ def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], ti
 
 
 def arrival_number(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_col: str,
-                   name: str = "arrival", bucket_seconds: int = 3600) -> DataFrame:
+                   name: str = "arrival", bucket_rows: int = 200_000) -> DataFrame:
     """Add ``name`` = 1..n position of each row within its group in (time, tie) order.
 
     Time buckets keep every window small: a row's number is the count of its
     group's rows in earlier buckets plus its row number inside its bucket.
     """
     group_cols = list(group_cols)
-    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    with_b = df.withColumn("_b", bucket)
+    stats = df.agg(F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros(F.col(time_col))).alias("_t0"),
+                   F.max(F.unix_micros(F.col(time_col))).alias("_t1")).first()
+    with_b = df.withColumn("_b", _bucket(time_col, _bucket_width(stats, bucket_rows)))
     totals = with_b.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     earlier = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))) \
         .orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
