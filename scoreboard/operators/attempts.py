@@ -212,15 +212,8 @@ def completion_ranks(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
         (board_n + F.col("_arrival")).cast("long").alias("participants"))
 
 
-def run_attempts(events: DataFrame, attempts: DataFrame, scores: DataFrame, salt: str
-                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(outcomes with ranks, updated attempts table, board rows to append)."""
-    outcomes = call_outcomes(attempt_calls(events, salt), attempts)
-    ranks = completion_ranks(outcomes, scores)
-    result = outcomes.join(ranks, "event_id", "left").select(
-        "event_id", "kind", "player_name", "attempt_date", "daily_seed", "outcome", "attempt_id", "rank",
-        "participants")
-
+def updated_attempts(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The attempts table after the calls: opened attempts added, completed ones carrying their results."""
     opened = outcomes.filter(F.col("outcome") == "started").select(
         F.col("event_id").alias("id"), "player_name", "attempt_date", "daily_seed",
         F.lit(None).cast("int").alias("score"), F.lit(None).cast("int").alias("words_used"),
@@ -238,15 +231,28 @@ def run_attempts(events: DataFrame, attempts: DataFrame, scores: DataFrame, salt
     def pick(new: str, old: str) -> Column:
         return F.when(hit, F.col(new)).otherwise(F.col(old)).alias(old)
 
-    updated = merged.select(
+    return merged.select(
         "id", "player_name", "attempt_date", "daily_seed", pick("_score", "score"), pick("_words", "words_used"),
         pick("_tw", "top_word"), pick("_tws", "top_word_score"), pick("_chain", "max_chain_multiplier"),
         F.when(hit, F.lit(True)).otherwise(F.col("completed")).alias("completed"), "created_at",
         F.when(hit, F.col("_ts")).otherwise(F.col("updated_at")).alias("updated_at"))
 
-    board_rows = outcomes.filter(F.col("outcome") == "completed").select(
+
+def completed_board_rows(outcomes: DataFrame) -> DataFrame:
+    """One daily board row per completed call."""
+    return outcomes.filter(F.col("outcome") == "completed").select(
         F.col("event_id").alias("id"), "player_name", "score", "words_used", F.lit(DAILY_MODE).alias("game_mode"),
         F.lit(None).cast("int").alias("game_duration_seconds"), "max_chain_multiplier", "top_word",
         "top_word_score", "attempt_date", "daily_seed", F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"))
-    return result, updated, board_rows
+
+
+def run_attempts(events: DataFrame, attempts: DataFrame, scores: DataFrame, salt: str
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(outcomes with ranks, updated attempts table, board rows to append)."""
+    outcomes = call_outcomes(attempt_calls(events, salt), attempts)
+    ranks = completion_ranks(outcomes, scores)
+    result = outcomes.join(ranks, "event_id", "left").select(
+        "event_id", "kind", "player_name", "attempt_date", "daily_seed", "outcome", "attempt_id", "rank",
+        "participants")
+    return result, updated_attempts(outcomes, attempts), completed_board_rows(outcomes)
