@@ -148,6 +148,18 @@ def attempt_calls(events: DataFrame, salt: str) -> DataFrame:
         .withColumn("daily_seed", daily_seed("attempt_date", salt))
 
 
+def preexisting(attempts: DataFrame, calls: DataFrame) -> DataFrame:
+    """Stored attempts that no start call of this replay opened.
+
+    A start that opens an attempt stores it under the call's own id.  When the
+    same calls are replayed against the table they produced, those rows are
+    re-derived from their start instead of counting as already there, so a
+    rerun reproduces the first run and changes no table.
+    """
+    opened_by_calls = calls.filter(F.col("kind") == "start").select(F.col("event_id").alias("id"))
+    return attempts.join(opened_by_calls, "id", "left_anti")
+
+
 def call_outcomes(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     """Outcome and matched attempt of every call, replayed in (ts, id) order per attempt key.
 
@@ -155,7 +167,7 @@ def call_outcomes(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     earlier start opened it.  The first valid complete after that succeeds
     unless the stored attempt is already completed.
     """
-    stored = first_rows(attempts, ATTEMPT_KEY, F.col("id"), ["id", "completed"]) \
+    stored = first_rows(preexisting(attempts, calls), ATTEMPT_KEY, F.col("id"), ["id", "completed"]) \
         .select(*ATTEMPT_KEY, F.col("id").alias("_stored_id"), F.col("completed").alias("_stored_done"))
     keyed = calls.join(stored, ATTEMPT_KEY, "left")
     w = Window.partitionBy(*ATTEMPT_KEY).orderBy("ts", "event_id")
@@ -220,7 +232,8 @@ def updated_attempts(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("top_word"), F.lit(None).cast("int").alias("top_word_score"),
         F.lit(None).cast("int").alias("max_chain_multiplier"), F.lit(False).alias("completed"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    everything = attempts.select(*[f.name for f in schemas.ATTEMPTS.fields]).unionByName(opened)
+    stored = attempts.select(*[f.name for f in schemas.ATTEMPTS.fields])
+    everything = stored.unionByName(opened.join(stored.select("id"), "id", "left_anti"))
     done = outcomes.filter(F.col("outcome") == "completed").select(
         F.col("attempt_id").alias("_aid"), F.col("ts").alias("_ts"), F.col("score").alias("_score"),
         F.col("words_used").alias("_words"), F.col("top_word").alias("_tw"),
