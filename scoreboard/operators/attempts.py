@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from scoreboard import schemas
 from scoreboard.functions.expressions import DAILY_MODE, daily_seed, epoch_seed, utc_date
-from scoreboard.operators.ranking import arrival_number, count_prior_better, dense_codes, first_rows
+from scoreboard.operators.ranking import arrival_number, count_prior_better, dense_codes, first_rows, order_stats
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
@@ -74,27 +74,29 @@ def daily_submissions(submissions: DataFrame) -> DataFrame:
                        utc_date("received_at").alias("attempt_date"), "topWord", "topWordScore", "maxChainMultiplier")
 
 
-def submit_daily(submissions: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, board rows to append) for first-score-wins daily submissions.
-
-    A submission is accepted unless the board or an earlier submission (by
-    received_at, then id) already holds its (exact name, day).  Accepted rows
-    get the day's epoch seed, their position at that moment under the daily
-    key (score descending, words ascending with nulls last; an equal key
-    counts as ahead) and the participants at that moment.
-    """
+def daily_decisions(submissions: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each considered daily submission with ``_accepted``: first for its (exact name, day) and not on the board."""
     subs = daily_submissions(submissions)
     board = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull())
-
     firsts = first_rows(subs, ["player_name", "attempt_date"],
                         F.struct(F.col("received_at"), F.col("submission_id")), ["submission_id"])
     held = board.select("player_name", "attempt_date").distinct()
     winners = firsts.join(held, ["player_name", "attempt_date"], "left_anti") \
         .select("submission_id", F.lit(True).alias("_accepted"))
-    judged = subs.join(winners, "submission_id", "left") \
+    return subs.join(winners, "submission_id", "left") \
         .withColumn("_accepted", F.coalesce(F.col("_accepted"), F.lit(False)))
-    accepted = judged.filter("_accepted")
 
+
+def place_decisions(judged: DataFrame, scores: DataFrame) -> DataFrame:
+    """Outcome, epoch seed, position and participants for every judged submission.
+
+    Position counts board rows of the day and earlier accepted submissions of
+    the day whose daily key (score descending, words ascending with nulls
+    last) is not after this one's; participants counts both, this one
+    included.
+    """
+    board = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull())
+    accepted = judged.filter("_accepted")
     keys = board.select("score", "words_used").unionByName(accepted.select("score", "words_used"))
     codes = dense_codes(keys, [F.col("score").desc(), F.col("words_used").asc_nulls_last()],
                         ["score", "words_used"], "_code")
@@ -102,26 +104,33 @@ def submit_daily(submissions: DataFrame, scores: DataFrame) -> tuple[DataFrame,
                                   ["score", "words_used"], "inner")
     acc_coded = _null_safe_join(accepted, codes, ["score", "words_used"], "left")
 
+    stats = order_stats(acc_coded, "received_at", "_code")
     ahead_on_board = board_counts_at_or_above(board_coded, acc_coded, ["attempt_date"], "_code",
                                               inclusive=True, name="_board_ahead")
-    ahead = count_prior_better(ahead_on_board, "submission_id", ["attempt_date"], "received_at", "submission_id",
-                               "_code", strict=False, name="_prior_ahead")
-    numbered = arrival_number(ahead, ["attempt_date"], "received_at", "submission_id", "_arrival")
+    prior = count_prior_better(acc_coded, "submission_id", ["attempt_date"], "received_at", "submission_id",
+                               "_code", strict=False, name="_prior_ahead", stats=stats) \
+        .select("submission_id", "_prior_ahead")
+    arrivals = arrival_number(acc_coded.select("submission_id", "attempt_date", "received_at"), ["attempt_date"],
+                              "received_at", "submission_id", "_arrival", stats=stats) \
+        .select("submission_id", "_arrival")
+    numbered = ahead_on_board.join(prior, "submission_id").join(arrivals, "submission_id")
     sized = numbered.join(_day_sizes(board, "attempt_date"), numbered["attempt_date"] == F.col("_day"), "left")
     board_n = F.coalesce(F.col("_board_n"), F.lit(0))
     placed = sized.select(
         "submission_id",
         (F.lit(1) + F.coalesce(F.col("_board_ahead"), F.lit(0)) + F.col("_prior_ahead")).cast("long").alias("position"),
         (board_n + F.col("_arrival")).cast("long").alias("participants"))
-
-    outcomes = judged.join(placed, "submission_id", "left").select(
+    return judged.join(placed, "submission_id", "left").select(
         "submission_id", "player_name", "attempt_date",
         F.when(F.col("_accepted"), F.lit("accepted")).otherwise(F.lit("already_submitted")).alias("outcome"),
         F.when(F.col("_accepted"), epoch_seed("attempt_date")).alias("daily_seed"),
         "position", "participants")
 
+
+def admitted_rows(judged: DataFrame) -> DataFrame:
+    """Accepted submissions as daily score rows (id = submission id, seed = the day's epoch seed)."""
     chain = F.col("maxChainMultiplier")
-    rows = accepted.select(
+    rows = judged.filter("_accepted").select(
         F.col("submission_id").alias("id"), "player_name", "score", "words_used",
         F.lit(DAILY_MODE).alias("game_mode"), F.lit(None).cast("int").alias("game_duration_seconds"),
         F.when(chain.isNull() | (chain == 0), F.lit(1)).otherwise(chain.try_cast("int")).alias("max_chain_multiplier"),
@@ -129,7 +138,19 @@ def submit_daily(submissions: DataFrame, scores: DataFrame) -> tuple[DataFrame,
         F.coalesce(F.col("topWordScore"), F.lit(0)).alias("top_word_score"),
         "attempt_date", epoch_seed("attempt_date").cast("string").alias("daily_seed"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return outcomes, rows.select(*schemas.SCORE_COLUMNS)
+    return rows.select(*schemas.SCORE_COLUMNS)
+
+
+def submit_daily(submissions: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, board rows to append) for first-score-wins daily submissions.
+
+    A submission is accepted unless the board or an earlier submission (by
+    received_at, then id) already holds its (exact name, day).  Accepted rows
+    get the day's epoch seed, their position at that moment under the daily
+    key (an equal key counts as ahead) and the participants at that moment.
+    """
+    judged = daily_decisions(submissions, scores)
+    return place_decisions(judged, scores), admitted_rows(judged)
 
 
 # ---------------------------------------------------------------------------
@@ -211,11 +232,14 @@ def completion_ranks(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
                         [F.col("score").desc()], ["score"], "_code")
     board_coded = board.join(codes, "score")
     comp_coded = completed.join(codes, "score")
+    stats = order_stats(comp_coded, "ts", "_code")
     above = board_counts_at_or_above(board_coded, comp_coded, ["attempt_date"], "_code", inclusive=False,
                                      name="_board_higher")
-    prior = count_prior_better(above, "event_id", ["attempt_date"], "ts", "event_id", "_code", strict=True,
-                               name="_prior_higher")
-    numbered = arrival_number(prior, ["attempt_date"], "ts", "event_id", "_arrival")
+    prior = count_prior_better(comp_coded, "event_id", ["attempt_date"], "ts", "event_id", "_code", strict=True,
+                               name="_prior_higher", stats=stats).select("event_id", "_prior_higher")
+    arrivals = arrival_number(comp_coded.select("event_id", "attempt_date", "ts"), ["attempt_date"], "ts",
+                              "event_id", "_arrival", stats=stats).select("event_id", "_arrival")
+    numbered = above.join(prior, "event_id").join(arrivals, "event_id")
     sized = numbered.join(_day_sizes(board, "attempt_date"), numbered["attempt_date"] == F.col("_day"), "left")
     board_n = F.coalesce(F.col("_board_n"), F.lit(0))
     return sized.select(
@@ -260,12 +284,16 @@ def completed_board_rows(outcomes: DataFrame) -> DataFrame:
         F.col("ts").alias("updated_at"))
 
 
+def ranked_outcomes(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
+    """The outcome table's public columns with rank and participants for completed calls."""
+    ranks = completion_ranks(outcomes, scores)
+    return outcomes.join(ranks, "event_id", "left").select(
+        "event_id", "kind", "player_name", "attempt_date", "daily_seed", "outcome", "attempt_id", "rank",
+        "participants")
+
+
 def run_attempts(events: DataFrame, attempts: DataFrame, scores: DataFrame, salt: str
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(outcomes with ranks, updated attempts table, board rows to append)."""
     outcomes = call_outcomes(attempt_calls(events, salt), attempts)
-    ranks = completion_ranks(outcomes, scores)
-    result = outcomes.join(ranks, "event_id", "left").select(
-        "event_id", "kind", "player_name", "attempt_date", "daily_seed", "outcome", "attempt_id", "rank",
-        "participants")
-    return result, updated_attempts(outcomes, attempts), completed_board_rows(outcomes)
+    return ranked_outcomes(outcomes, scores), updated_attempts(outcomes, attempts), completed_board_rows(outcomes)

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from scoreboard.functions import orders
 from scoreboard.functions.expressions import (
     DAILY_MODE, FREE_PLAY_MODE, WS_CHARS, daily_seed, request_day, strip_ws, utc_date)
-from scoreboard.operators.ranking import arrival_number, count_prior_better, dense_codes, first_rows
+from scoreboard.operators.ranking import arrival_number, count_prior_better, dense_codes, first_rows, order_stats
 from scoreboard.operators.reports import strictly_higher_counts
 
 
@@ -181,11 +181,13 @@ def rank_at_submission(scores: DataFrame) -> DataFrame:
     rows = _daily_rows(scores).filter(F.col("attempt_date").isNotNull()) \
         .select("id", "attempt_date", "score", "created_at")
     coded = score_codes(rows)
+    stats = order_stats(coded, "created_at", "_code")
     better = count_prior_better(coded, "id", ["attempt_date"], "created_at", "id", "_code",
-                                strict=True, name="_better")
-    numbered = arrival_number(better, ["attempt_date"], "created_at", "id", "participants")
-    return numbered.select("id", "attempt_date", "score", (F.col("_better") + F.lit(1)).cast("long").alias("rank"),
-                           "participants")
+                                strict=True, name="_better", stats=stats)
+    numbered = arrival_number(rows.select("id", "attempt_date", "created_at"), ["attempt_date"], "created_at", "id",
+                              "participants", stats=stats).select("id", "participants")
+    return better.join(numbered, "id").select(
+        "id", "attempt_date", "score", (F.col("_better") + F.lit(1)).cast("long").alias("rank"), "participants")
 
 
 # Leading integer of a cached value: optional whitespace, optional sign, digits.

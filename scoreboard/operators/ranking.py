@@ -63,6 +63,27 @@ def _bucket_width(stats_row, target_rows: int) -> int:
     return int(min(max(1.0, span * target_rows / n), 366 * 86400))
 
 
+def order_stats(df: DataFrame, time_col: str, code_col: str | None = None) -> dict:
+    """Row count, time span and largest code of ``df`` in one aggregate.
+
+    ``count_prior_better`` and ``arrival_number`` size their time buckets and
+    digit levels from these; computing them once on the narrow input and
+    passing them in avoids re-running a long lineage just to measure it.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros(F.col(time_col))).alias("_t0"),
+            F.max(F.unix_micros(F.col(time_col))).alias("_t1")]
+    if code_col:
+        aggs.append(F.max(F.col(code_col)).alias("_max_code"))
+    return df.agg(*aggs).first().asDict()
+
+
+def _single_bucket(stats: dict, width: int) -> bool:
+    """Whether the whole time span fits in one bucket (then no cross-bucket offsets are needed)."""
+    if stats["_t0"] is None or stats["_t1"] is None:
+        return True
+    return (stats["_t1"] - stats["_t0"]) < width * 1_000_000
+
+
 def _bucket(time_col: str, seconds: int):
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(seconds * 1_000_000)).cast("long")
 
@@ -132,13 +153,15 @@ def dense_codes(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
 
 def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], time_col: str, tie_col: str,
                        code_col: str, strict: bool = True, counts_col: str | None = None,
-                       bucket_rows: int = 200_000, digit_bits: int = 4, name: str = "prior_better") -> DataFrame:
+                       bucket_rows: int = 200_000, digit_bits: int = 4, name: str = "prior_better",
+                       stats: dict | None = None) -> DataFrame:
     """Add ``name``: rows of the same group strictly earlier in (time, tie) whose code is lower.
 
     With ``strict=False`` an equal code also counts.  Codes are non-negative
     integers, group columns non-null, ``id_col`` unique.  When ``counts_col``
     is given only rows where it is true are counted (every row still gets
-    an answer).
+    an answer).  ``stats`` (from ``order_stats`` on this input or a superset
+    of its rows) saves the measuring job.
 
     Codes are split into base-2^``digit_bits`` digits.  A row ``q`` has a lower
     code than ``r`` exactly when, at the highest digit where they differ,
@@ -151,14 +174,14 @@ def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], ti
     group_cols = list(group_cols)
     radix = 1 << digit_bits
     probe_code = F.col(code_col) + (F.lit(0) if strict else F.lit(1))
-    stats = df.agg(F.max(probe_code).alias("m"), F.count(F.lit(1)).alias("_n"),
-                   F.min(F.unix_micros(F.col(time_col))).alias("_t0"),
-                   F.max(F.unix_micros(F.col(time_col))).alias("_t1")).first()
-    max_code = stats["m"]
+    stats = stats or order_stats(df, time_col, code_col)
+    max_code = None if stats["_max_code"] is None else stats["_max_code"] + (0 if strict else 1)
     if max_code is None:
         return df.withColumn(name, F.lit(None).cast("long"))
     nlevels = max(1, -(-int(max_code).bit_length() // digit_bits))
-    bucket = _bucket(time_col, _bucket_width(stats, bucket_rows))
+    width = _bucket_width(stats, bucket_rows)
+    single = _single_bucket(stats, width)
+    bucket = F.lit(0).cast("long") if single else _bucket(time_col, width)
     counts = F.col(counts_col) if counts_col else F.lit(True)
     base = df.select(*[F.col(c) for c in group_cols], F.col(time_col).alias("_t"), F.col(tie_col).alias("_tie"),
                      F.col(id_col).alias("_id"), F.col(code_col).cast("long").alias("_u"),
@@ -186,18 +209,20 @@ def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], ti
     cell = group_cols + ["_lvl", "_p"]
 
     digit_hits = [F.when((F.col("_w") == 1) & (F.col("_d") == j), 1).otherwise(0) for j in range(radix)]
-    totals = events.groupBy(*cell, "_b").agg(*[F.sum(h).alias(f"_c{j}") for j, h in enumerate(digit_hits)])
-    earlier_buckets = Window.partitionBy(*cell).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*cell, "_b", *[F.coalesce(F.sum(f"_c{j}").over(earlier_buckets), F.lit(0))
-                                           .alias(f"_o{j}") for j in range(radix)])
-
     # A probe sorts before a counter at the same instant, so a row never counts itself.
     in_bucket = Window.partitionBy(*cell, "_b").orderBy("_t", "_tie", "_w") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = events.select(*cell, "_b", "_probe", "_d",
                           *[F.sum(h).over(in_bucket).alias(f"_r{j}") for j, h in enumerate(digit_hits)]) \
         .filter(F.col("_probe").isNotNull())
-    joined = local.join(offsets, on=cell + ["_b"], how="inner")
+    if single:
+        joined = local.select("*", *[F.lit(0).cast("long").alias(f"_o{j}") for j in range(radix)])
+    else:
+        totals = events.groupBy(*cell, "_b").agg(*[F.sum(h).alias(f"_c{j}") for j, h in enumerate(digit_hits)])
+        earlier_buckets = Window.partitionBy(*cell).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(*cell, "_b", *[F.coalesce(F.sum(f"_c{j}").over(earlier_buckets), F.lit(0))
+                                               .alias(f"_o{j}") for j in range(radix)])
+        joined = local.join(offsets, on=cell + ["_b"], how="inner")
     below = F.aggregate(
         F.slice(F.array(*[F.col(f"_r{j}") + F.col(f"_o{j}") for j in range(radix)]), F.lit(1), F.greatest(F.col("_d"), F.lit(1))),
         F.lit(0).cast("long"), lambda acc, x: acc + x)
@@ -210,16 +235,20 @@ def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], ti
 
 
 def arrival_number(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_col: str,
-                   name: str = "arrival", bucket_rows: int = 200_000) -> DataFrame:
+                   name: str = "arrival", bucket_rows: int = 200_000, stats: dict | None = None) -> DataFrame:
     """Add ``name`` = 1..n position of each row within its group in (time, tie) order.
 
     Time buckets keep every window small: a row's number is the count of its
     group's rows in earlier buckets plus its row number inside its bucket.
     """
     group_cols = list(group_cols)
-    stats = df.agg(F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros(F.col(time_col))).alias("_t0"),
-                   F.max(F.unix_micros(F.col(time_col))).alias("_t1")).first()
-    with_b = df.withColumn("_b", _bucket(time_col, _bucket_width(stats, bucket_rows)))
+    stats = stats or order_stats(df, time_col)
+    width = _bucket_width(stats, bucket_rows)
+    if _single_bucket(stats, width):
+        whole = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))) \
+            .orderBy(F.col(time_col), F.col(tie_col))
+        return df.withColumn(name, F.row_number().over(whole).cast("long"))
+    with_b = df.withColumn("_b", _bucket(time_col, width))
     totals = with_b.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     earlier = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))) \
         .orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

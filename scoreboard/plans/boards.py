@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreboard.operators import boards
 from scoreboard.plans.common import BOARD_DAY, VIEWER, load
 from scoreboard.session import fresh_output_dir
+from scoreboard.sources.store import partitioned_write
 
 # Reference SQL for the flagship board, used by the tests against DuckDB.
 DAILY_TOP_SQL = """
@@ -178,8 +179,8 @@ def publish_daily_boards(spark: SparkSession, root: str, k: int = 10, out: str |
 
 
 def write_daily_boards(result: DataFrame, out: str) -> None:
-    (result.repartition("attempt_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("attempt_date").parquet(out))
+    (partitioned_write(result, ["attempt_date"]).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(out))
 
 
 def read_daily_boards(spark: SparkSession, out: str) -> DataFrame:

@@ -15,7 +15,7 @@ from scoreboard.operators import attempts as attempt_ops
 from scoreboard.operators import ingest, maintenance
 from scoreboard.plans.common import BOARD_DAY, SEED_SALT, load
 from scoreboard.session import fresh_output_dir
-from scoreboard.sources.store import append_scores, has_table, new_rows, read_scores_store
+from scoreboard.sources.store import append_scores, has_table, new_rows, partitioned_write, read_scores_store
 from scoreboard.sources.tables import read_path
 
 INGEST_SUBMISSIONS_SQL = """
@@ -166,8 +166,8 @@ def expire_tables(spark: SparkSession, scores: DataFrame, attempts: DataFrame, d
                   out: str) -> DataFrame:
     """Write ``<out>/scores`` and ``<out>/attempts`` without expired rows; return the removal counts."""
     kept_scores, kept_attempts, counts = maintenance.expire_daily(scores, attempts, day, keep)
-    kept_scores.write.mode("overwrite").partitionBy("attempt_date").parquet(f"{out}/scores")
-    kept_attempts.write.mode("overwrite").partitionBy("attempt_date").parquet(f"{out}/attempts")
+    partitioned_write(kept_scores, ["attempt_date"]).mode("overwrite").parquet(f"{out}/scores")
+    partitioned_write(kept_attempts, ["attempt_date"]).mode("overwrite").parquet(f"{out}/attempts")
     return counts
 
 
@@ -176,20 +176,31 @@ def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def submit_daily_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Admit each player's first daily score per UTC day; append accepted rows to ``<out>/scores``."""
+    """Admit each player's first daily score per UTC day; append accepted rows to ``<out>/scores``.
+
+    The accept/reject decisions are written once to ``<out>/decisions``; the
+    appended rows and the returned outcomes are both derived from that table.
+    """
     out = _out(spark, "submit_daily_scores", out)
     scores = load(spark, root, "scores")
-    outcomes, rows = attempt_ops.submit_daily(load(spark, root, "submissions"), scores)
-    append_scores(spark, rows, f"{out}/scores")
-    return outcomes
+    judged = attempt_ops.daily_decisions(load(spark, root, "submissions"), scores)
+    judged.write.mode("overwrite").parquet(f"{out}/decisions")
+    judged = spark.read.parquet(f"{out}/decisions")
+    append_scores(spark, attempt_ops.admitted_rows(judged), f"{out}/scores")
+    return attempt_ops.place_decisions(judged, scores)
 
 
 def run_daily_attempts(spark: SparkSession, root: str, salt: str = SEED_SALT, out: str | None = None) -> DataFrame:
-    """Replay start and complete calls; write the updated attempts table and the new board rows."""
-    out = _out(spark, "run_daily_attempts", out)
-    result, updated, board_rows = attempt_ops.run_attempts(
-        load(spark, root, "attempt_events"), load(spark, root, "attempts"), load(spark, root, "scores"), salt)
-    updated.write.mode("overwrite").parquet(f"{out}/attempts")
-    append_scores(spark, board_rows, f"{out}/scores")
-    return result
+    """Replay start and complete calls; write the outcomes, the updated attempts table and new board rows.
 
+    Outcomes are computed once and written to ``<out>/outcomes``; the attempts
+    snapshot, the board rows and the ranks are all derived from that table.
+    """
+    out = _out(spark, "run_daily_attempts", out)
+    attempts = load(spark, root, "attempts")
+    calls = attempt_ops.attempt_calls(load(spark, root, "attempt_events"), salt)
+    attempt_ops.call_outcomes(calls, attempts).write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    attempt_ops.updated_attempts(outcomes, attempts).write.mode("overwrite").parquet(f"{out}/attempts")
+    append_scores(spark, attempt_ops.completed_board_rows(outcomes), f"{out}/scores")
+    return attempt_ops.ranked_outcomes(outcomes, load(spark, root, "scores"))

@@ -58,7 +58,17 @@ def append_scores(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """
     stored = read_path(spark, path, "scores") if has_table(spark, path) else None
     fresh = new_rows(rows.select(*schemas.SCORE_COLUMNS), stored, ["id"], ["game_mode", "attempt_date"])
-    fresh.write.mode("append").partitionBy("game_mode", "attempt_date").parquet(path)
+    partitioned_write(fresh, ["game_mode", "attempt_date"]).mode("append").parquet(path)
+
+
+def partitioned_write(df: DataFrame, columns: Sequence[str]):
+    """A writer partitioned by ``columns`` after a rebalance on them.
+
+    The rebalance lets adaptive execution merge small output partitions and
+    split a skewed one (a very large day) across several tasks, so folders get
+    few files without one task writing a whole hot partition.
+    """
+    return df.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
 def read_scores_store(spark: SparkSession, path: str) -> DataFrame:
