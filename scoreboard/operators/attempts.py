@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 from scoreboard import schemas
 from scoreboard.functions.expressions import DAILY_MODE, daily_seed, epoch_seed, utc_date
 from scoreboard.operators.ranking import arrival_number, count_prior_better, dense_codes, first_rows, order_stats
+from scoreboard.operators.tables import apply_updates
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
@@ -258,21 +259,10 @@ def updated_attempts(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
     stored = attempts.select(*[f.name for f in schemas.ATTEMPTS.fields])
     everything = stored.unionByName(opened.join(stored.select("id"), "id", "left_anti"))
-    done = outcomes.filter(F.col("outcome") == "completed").select(
-        F.col("attempt_id").alias("_aid"), F.col("ts").alias("_ts"), F.col("score").alias("_score"),
-        F.col("words_used").alias("_words"), F.col("top_word").alias("_tw"),
-        F.col("top_word_score").alias("_tws"), F.col("max_chain_multiplier").alias("_chain"))
-    merged = everything.join(done, everything["id"] == done["_aid"], "left")
-    hit = F.col("_aid").isNotNull()
-
-    def pick(new: str, old: str) -> Column:
-        return F.when(hit, F.col(new)).otherwise(F.col(old)).alias(old)
-
-    return merged.select(
-        "id", "player_name", "attempt_date", "daily_seed", pick("_score", "score"), pick("_words", "words_used"),
-        pick("_tw", "top_word"), pick("_tws", "top_word_score"), pick("_chain", "max_chain_multiplier"),
-        F.when(hit, F.lit(True)).otherwise(F.col("completed")).alias("completed"), "created_at",
-        F.when(hit, F.col("_ts")).otherwise(F.col("updated_at")).alias("updated_at"))
+    results = outcomes.filter(F.col("outcome") == "completed").select(
+        F.col("attempt_id").alias("id"), "score", "words_used", "top_word", "top_word_score",
+        "max_chain_multiplier", F.lit(True).alias("completed"), F.col("ts").alias("updated_at"))
+    return apply_updates(everything, results, "id")
 
 
 def completed_board_rows(outcomes: DataFrame) -> DataFrame:

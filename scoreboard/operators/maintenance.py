@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreboard import schemas
 from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, date_literal, utc_date
+from scoreboard.operators.tables import conform
 
 # Legacy mode labels and where their rows go; a null label is an all-time row.
 LEGACY_ROUTES = {
@@ -47,8 +49,12 @@ def expire_daily(scores: DataFrame, attempts: DataFrame, day: str, keep: int = 3
 
 
 def route_legacy(legacy: DataFrame) -> DataFrame:
-    """One row per distinct legacy id with its target table (null when it cannot be routed)."""
-    rows = legacy.dropDuplicates(["legacy_id"])
+    """One row per distinct legacy id with its target table (null when it cannot be routed).
+
+    Rows of any older layout are accepted: absent metric columns become null,
+    and without a mode column every row is an all-time row.
+    """
+    rows = conform(legacy, schemas.LEGACY_SCORES).dropDuplicates(["legacy_id"])
     mode = F.col("game_mode")
     target = F.when(mode.isNull(), F.lit(FREE_PLAY_MODE))
     for label, dest in LEGACY_ROUTES.items():

@@ -29,5 +29,30 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     columns come back in the declared order.
     """
     schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*[f.name for f in schema.fields])
+    reader = spark.read.schema(schema)
+    if is_directory(spark, path):
+        reader = reader.option("basePath", path)
+    return reader.parquet(path).select(*[f.name for f in schema.fields])
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the file system Spark reads from (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def scan_scores(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The score table at ``path``, all columns or only ``columns`` (pruned at the scan)."""
+    df = read_path(spark, path, "scores")
+    return df.select(*columns) if columns else df
+
+
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register every table under ``root`` as a temporary view, for queries written in ``spark.sql``."""
+    registered = []
+    for name in names or list(schemas.TABLES):
+        read_table(spark, root, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

@@ -42,7 +42,7 @@ from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, hour_st
 from scoreboard.operators import attempts as attempt_ops
 from scoreboard.operators import gameplay, ingest
 from scoreboard.operators.ranking import first_rows
-from scoreboard.sources.store import append_scores, has_table, new_rows, read_scores_store
+from scoreboard.sources.store import append_scores, has_table, new_rows, path_exists, read_scores_store
 from scoreboard.streaming.runner import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
 
 # ---------------------------------------------------------------------------
@@ -241,21 +241,22 @@ def stream_attempts(spark: SparkSession, source: DataFrame, attempts: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.dropDuplicates(["id"]), events, batch_id)
-        history = attempt_ops.attempt_calls(read_batches(spark, events, schemas.ATTEMPT_EVENTS, up_to=batch_id)
-                                            .drop(BATCH_COL), salt)
-        arrived = attempt_ops.attempt_calls(batch, salt)
+        stored_calls = read_batches(spark, events, schemas.ATTEMPT_EVENTS, up_to=batch_id)
+        history = attempt_ops.attempt_calls(stored_calls.drop(BATCH_COL), salt)
+        arrived = attempt_ops.attempt_calls(stored_calls.filter(F.col(BATCH_COL) == batch_id).drop(BATCH_COL), salt)
         touched = arrived.filter(F.col("player_name").isNotNull()).select(*key).distinct()
         replay = history.join(touched, key, "left_semi") \
             .unionByName(arrived.filter(F.col("player_name").isNull()))
-        results = attempt_ops.call_outcomes(replay, attempts)
-        write_batch(results.select(*[f.name for f in _OUTCOME.fields]), outcomes_dir, batch_id)
+        write_batch(attempt_ops.call_outcomes(replay, attempts), outcomes_dir, batch_id)
+        results = spark.read.parquet(f"{outcomes_dir}/{BATCH_COL}={batch_id}")
         touched_attempts = attempts.join(touched, key, "left_semi")
         write_batch(attempt_ops.updated_attempts(results, touched_attempts), changes, batch_id)
 
     run_to_end(source, handle, f"{out}/_checkpoint")
-    rows = read_batches(spark, outcomes_dir, _OUTCOME)
-    if rows is None:
+    if not path_exists(spark, outcomes_dir):
         return spark.createDataFrame([], _OUTCOME)
+    rows = spark.read.option("basePath", outcomes_dir).parquet(outcomes_dir) \
+        .select(*[f.name for f in _OUTCOME.fields], F.col(BATCH_COL).cast("long"))
     return latest_per_key(rows, ["event_id"], [f.name for f in _OUTCOME.fields if f.name != "event_id"])
 
 

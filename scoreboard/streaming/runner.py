@@ -17,17 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard.sources.store import path_exists
+from scoreboard.sources.tables import is_directory
 
 BATCH_COL = "batch"
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
     """A streaming DataFrame over a folder of Parquet files, or over a single file."""
