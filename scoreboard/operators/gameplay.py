@@ -26,6 +26,15 @@ CHAIN_GAP_MS = 3000
 MISS_LIMIT = 5
 
 
+def game_events(events: DataFrame) -> DataFrame:
+    """Distinct (game_id, seq) events, hash-partitioned by game.
+
+    One shuffle by ``game_id`` serves both the de-duplication (its key
+    contains ``game_id``) and every per-game window after it.
+    """
+    return events.repartition("game_id").dropDuplicates(["game_id", "seq"])
+
+
 def dictionary(word_list: DataFrame) -> DataFrame:
     """Distinct accepted words, size-checked for broadcasting."""
     return broadcast_if_small(word_list.select(F.col("word").alias("_dict_word")).distinct())
@@ -33,7 +42,7 @@ def dictionary(word_list: DataFrame) -> DataFrame:
 
 def with_validity(plays: DataFrame, word_list: DataFrame) -> DataFrame:
     """Distinct play events with ``valid``: null for misses, else whether the upper-cased word is accepted."""
-    events = plays.dropDuplicates(["game_id", "seq"])
+    events = game_events(plays)
     words = dictionary(word_list).withColumn("_known", F.lit(True))
     joined = events.join(words, F.upper(events["word"]) == words["_dict_word"], "left")
     valid = F.when(F.col("kind") == "miss", F.lit(None).cast("boolean")) \
@@ -124,7 +133,7 @@ def tap_words(taps: DataFrame) -> DataFrame:
     tile, in seq order.  Empty words and taps after the last hold yield
     nothing.
     """
-    events = taps.dropDuplicates(["game_id", "seq"])
+    events = game_events(taps)
     game = Window.partitionBy("game_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     is_hold = F.col("kind") == "hold"
     slotted = events.withColumn("_slot", F.coalesce(F.sum(F.when(is_hold, 1).otherwise(0)).over(game), F.lit(0)))
