@@ -125,9 +125,14 @@ def ingest_offline_scores(spark: SparkSession, root: str, out: str | None = None
 
 
 def export_offline_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write one JSON array per player and day as a text line under ``<out>/lists``."""
+    """Write one JSON array per player and day as a text line under ``<out>/lists``.
+
+    The lists are built once into ``<out>/lists_table`` (with their keys); the
+    text lines and the returned rows are read from that table.
+    """
     out = _out(spark, "export_offline_lists", out)
-    lists = ingest.offline_lists(load(spark, root, "scores"))
+    ingest.offline_lists(load(spark, root, "scores")).write.mode("overwrite").parquet(f"{out}/lists_table")
+    lists = spark.read.parquet(f"{out}/lists_table")
     lists.select("payload").write.mode("overwrite").text(f"{out}/lists")
     return lists
 
@@ -135,12 +140,14 @@ def export_offline_lists(spark: SparkSession, root: str, out: str | None = None)
 def migrate_legacy_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route pre-split rows into the daily and free-play tables, keeping ids.
 
-    Writes ``<out>/daily_challenge`` and ``<out>/free_play`` (current score
-    columns), ``<out>/unrouted`` and ``<out>/counts``.  Every table is rewritten
+    Writes ``<out>/routed`` (one row per legacy id), ``<out>/daily_challenge``
+    and ``<out>/free_play`` (current score columns), ``<out>/unrouted`` and
+    ``<out>/counts``.  Every table is rewritten
     whole, so migrating twice gives the same tables.
     """
     out = _out(spark, "migrate_legacy_scores", out)
-    routed = maintenance.route_legacy(load(spark, root, "legacy_scores"))
+    maintenance.route_legacy(load(spark, root, "legacy_scores")).write.mode("overwrite").parquet(f"{out}/routed")
+    routed = spark.read.parquet(f"{out}/routed")
     tables = maintenance.widened(routed)
     for mode in ("daily_challenge", "free_play"):
         tables.filter(F.col("game_mode") == mode).write.mode("overwrite").parquet(f"{out}/{mode}")

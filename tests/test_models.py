@@ -89,3 +89,81 @@ def test_player_identity(spark, scale):
         else:
             expected[d] = (d, derived[d][2], "derived_id")
     assert {r[0]: tuple(r) for r in players.resolve_players(spark, root).collect()} == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_answer_board_requests_agrees_with_each_lookup(spark, scale):
+    from scoreboard.plans import lookups
+
+    root = data_root(scale)
+    answers = {r.request_id: r for r in lookups.answer_board_requests(spark, root).collect()}
+    assert len(answers) == len(rows(root, "board_requests", "request_id"))
+    for r in lookups.has_started_attempt(spark, root).collect():
+        assert answers[r.request_id].answer_flag == r.has_attempted
+    for r in lookups.name_taken(spark, root).collect():
+        assert answers[r.request_id].answer_flag == r.taken
+    for r in lookups.rank_for_score(spark, root).collect():
+        assert answers[r.request_id].answer_rank == r.rank
+    standing = {r.request_id: r for r in lookups.player_standing(spark, root).collect()}
+    for rid, r in standing.items():
+        assert (answers[rid].answer_rank, answers[rid].participants) == (r.rank, r.participants)
+    kinds = {"has_played_today", "has_attempted", "name_check", "rank_for_score", "todays_standing"}
+    for a in answers.values():
+        if a.kind not in kinds:
+            assert (a.answer_flag, a.answer_rank, a.participants) == (None, None, None)
+
+
+def _offline_int(value):
+    if value is None or isinstance(value, bool):
+        return None
+    if isinstance(value, int):
+        return value if -2 ** 31 <= value < 2 ** 31 else None
+    if isinstance(value, str):
+        import re
+        return int(value) if re.fullmatch(r"[+-]?[0-9]+", value) and -2 ** 31 <= int(value) < 2 ** 31 else None
+    return None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_offline_entries_field_by_field(spark, scale, scratch_dir):
+    import datetime as dt
+    import json
+
+    root = data_root(scale)
+    expected = {}
+    stored = {}
+    for device, key, value, captured in rows(root, "device_storage", "device_id, storage_key, storage_value, captured_at"):
+        if key == "offline_scores":
+            stored[device] = (value, captured)
+    for device, (value, captured) in stored.items():
+        try:
+            items = json.loads(value) if value and value.strip() else None
+        except ValueError:
+            items = None
+        if not isinstance(items, list):
+            continue
+        for pos, e in enumerate(items):
+            if not isinstance(e, dict):
+                continue
+
+            def text(k):
+                v = e.get(k)
+                return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+            created = None
+            if isinstance(e.get("created_at"), str):
+                try:
+                    created = dt.datetime.fromisoformat(e["created_at"].replace("Z", "+00:00"))
+                    created = created.astimezone(dt.timezone.utc).replace(tzinfo=None) if created.tzinfo else created
+                except ValueError:
+                    created = None
+            expected[(device, pos)] = (
+                device, pos, text("id"), text("player_name"), _offline_int(e.get("score")),
+                _offline_int(e.get("words_used")), text("top_word"), _offline_int(e.get("top_word_score")),
+                text("game_mode"), _offline_int(e.get("game_duration_seconds")),
+                _offline_int(e.get("max_chain_multiplier")), created,
+                captured.astimezone(dt.timezone.utc).replace(tzinfo=None))
+    got = {(r[0], r[1]): tuple(r) for r in maintenance.ingest_offline_scores(spark, root, out=scratch_dir).collect()}
+    assert got.keys() == expected.keys()
+    mismatched = [k for k in expected if got[k] != expected[k]]
+    assert not mismatched, [(expected[k], got[k]) for k in mismatched[:3]]
