@@ -59,3 +59,15 @@ def test_scans_read_only_needed_columns(spark):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark):
     plan = physical_plan(boards.top_scores(spark, data_root("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_partitioned_store_is_pruned(spark, scratch_dir):
+    from scoreboard.operators import boards as board_ops
+    from scoreboard.plans import maintenance
+    from scoreboard.sources.store import read_scores_store
+
+    maintenance.ingest_submissions(spark, data_root("sf0.001"), out=scratch_dir)
+    store = read_scores_store(spark, f"{scratch_dir}/scores")
+    plan = physical_plan(board_ops.daily_top(store, "2025-11-30"))
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
+    assert any("game_mode" in f and "attempt_date" in f for f in filters), plan
