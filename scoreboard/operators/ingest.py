@@ -150,12 +150,3 @@ def offline_lists(scores: DataFrame) -> DataFrame:
     grouped = serialised.groupBy("player_name", "day").agg(F.collect_list("_e").alias("_es"))
     payload = F.concat(F.lit("["), F.array_join(F.transform(F.array_sort("_es"), lambda x: x["j"]), ","), F.lit("]"))
     return grouped.select("player_name", "day", F.size("_es").cast("long").alias("n_entries"), payload.alias("payload"))
-
-
-def entries_to_scores(entries: DataFrame) -> DataFrame:
-    """Offline entries as score-table rows keyed by (device_id, entry_id) for merging."""
-    return entries.select(
-        "device_id", "entry_id", "player_name", "score", "words_used",
-        F.col("game_mode"), "game_duration_seconds", "max_chain_multiplier", "top_word", "top_word_score",
-        utc_date("created_at").alias("attempt_date"), "created_at", "captured_at", "pos")
-
