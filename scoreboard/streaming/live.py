@@ -24,10 +24,11 @@ How each job stays exact when rows arrive late, twice, or out of order:
     snapshot and the batch alone, and a replayed batch rewrites the same one.
 ``stream_chain_scores`` and ``stream_attempts``
     The outcome of an event depends on every earlier event of its game (or
-    attempt key), including ones that arrive later.  Each batch appends its
-    events to an event store, then recomputes only the games (keys) it
-    touched with the batch job, so the final answer equals the batch job on
-    the whole table whatever the arrival order.
+    attempt key), including ones that arrive later.  ``applyInPandasWithState``
+    keeps each key's distinct events in the state store and replays the key
+    whenever a batch brings new events for it, so the final answer equals
+    the batch job on the whole table whatever the arrival order, and a batch
+    only touches the state of its own keys.
 """
 
 from __future__ import annotations
@@ -35,14 +36,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.window import Window
 
 from scoreboard import schemas
-from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, hour_start, utc_date
+from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, daily_seed, hour_start, utc_date, word_points
 from scoreboard.operators import attempts as attempt_ops
 from scoreboard.operators import gameplay, ingest
 from scoreboard.operators.ranking import first_rows
 from scoreboard.sources.store import append_scores, has_table, new_rows, path_exists, read_scores_store
+from scoreboard.streaming import stateful
 from scoreboard.streaming.runner import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
 
 # ---------------------------------------------------------------------------
@@ -192,7 +195,7 @@ def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None)
 
 
 # ---------------------------------------------------------------------------
-# Chain scores and attempts: recompute touched keys from an event store
+# Chain scores and attempts: per-key state replayed when a key receives events
 
 _CHAIN_OUT = T.StructType([
     T.StructField("game_id", T.LongType()), T.StructField("seq", T.LongType()),
@@ -203,17 +206,25 @@ _CHAIN_OUT = T.StructType([
 
 
 def stream_chain_scores(spark: SparkSession, source: DataFrame, word_list: DataFrame, out: str) -> DataFrame:
-    """Running chain scores per game, exact under late and repeated events."""
-    events, scored = f"{out}/play_events", f"{out}/scored_events"
+    """Running chain scores per game, exact under late and repeated events.
+
+    Validity (a stream-static join with the word list) and letter points are
+    computed by Spark; per-game state then replays the chain rule for the
+    games a batch touches (see ``stateful.chain_scores``).
+    """
+    scored = f"{out}/scored_events"
+    words = gameplay.dictionary(word_list).withColumn("_known", F.lit(True))
+    events = source.join(words, F.upper(source["word"]) == words["_dict_word"], "left").select(
+        "game_id", "seq", "t_ms", "kind",
+        F.when(F.col("kind") == "word", F.coalesce(F.col("_known"), F.lit(False))).alias("valid"),
+        word_points("word").alias("base_points"))
+    replayed = events.groupBy("game_id").applyInPandasWithState(
+        stateful.chain_scores, stateful.CHAIN_OUTPUT, stateful.CHAIN_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["game_id", "seq"]), events, batch_id)
-        history = read_batches(spark, events, schemas.PLAYS, up_to=batch_id)
-        touched = batch.select("game_id").distinct()
-        games = history.join(touched, "game_id", "left_semi").drop(BATCH_COL)
-        write_batch(gameplay.running_scores(games, word_list), scored, batch_id)
+        write_batch(batch, scored, batch_id)
 
-    run_to_end(source, handle, f"{out}/_checkpoint")
+    run_to_end(replayed, handle, f"{out}/_checkpoint", output_mode="update")
     rows = read_batches(spark, scored, _CHAIN_OUT)
     if rows is None:
         return spark.createDataFrame([], _CHAIN_OUT)
@@ -233,26 +244,36 @@ def stream_attempts(spark: SparkSession, source: DataFrame, attempts: DataFrame,
                     ) -> DataFrame:
     """Outcome of every start and complete call, exact under late and repeated calls.
 
-    Also keeps ``<out>/attempt_changes``: per batch, the current rows of the
-    attempts it touched (see ``current_attempts``).
+    Calls are keyed by (player, day, seed) with the key's stored attempts
+    attached by a stream-static join; per-key state replays the key's calls
+    in (ts, id) order (see ``stateful.attempt_outcomes``).  Each batch also
+    writes ``<out>/attempt_changes``: the current rows of the attempts its
+    keys touch (see ``current_attempts``).
     """
-    events, outcomes_dir, changes = f"{out}/calls", f"{out}/outcomes", f"{out}/attempt_changes"
+    outcomes_dir, changes = f"{out}/outcomes", f"{out}/attempt_changes"
     key = attempt_ops.ATTEMPT_KEY
+    day = F.coalesce(F.col("attempt_date"), utc_date("ts"))
+    calls = source.filter(F.col("kind").isin("start", "complete")).select(
+        F.col("id").alias("event_id"), "kind", "player_name", F.unix_micros("ts").alias("ts_us"),
+        day.alias("attempt_date"), "score", "words_used", "top_word", "top_word_score", "max_chain_multiplier") \
+        .withColumn("daily_seed", daily_seed("attempt_date", salt))
+    stored = attempts.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("id", "completed"))).alias("_s")) \
+        .select(*key, F.transform("_s", lambda x: x["id"]).alias("stored_ids"),
+                F.transform("_s", lambda x: x["completed"]).alias("stored_done"))
+    keyed = calls.join(stored, key, "left").select(*stateful.ATTEMPT_INPUT)
+    replayed = keyed.groupBy(*key).applyInPandasWithState(
+        stateful.attempt_outcomes, stateful.ATTEMPT_OUTPUT, stateful.ATTEMPT_STATE, "update",
+        GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["id"]), events, batch_id)
-        stored_calls = read_batches(spark, events, schemas.ATTEMPT_EVENTS, up_to=batch_id)
-        history = attempt_ops.attempt_calls(stored_calls.drop(BATCH_COL), salt)
-        arrived = attempt_ops.attempt_calls(stored_calls.filter(F.col(BATCH_COL) == batch_id).drop(BATCH_COL), salt)
-        touched = arrived.filter(F.col("player_name").isNotNull()).select(*key).distinct()
-        replay = history.join(touched, key, "left_semi") \
-            .unionByName(arrived.filter(F.col("player_name").isNull()))
-        write_batch(attempt_ops.call_outcomes(replay, attempts), outcomes_dir, batch_id)
-        results = spark.read.parquet(f"{outcomes_dir}/{BATCH_COL}={batch_id}")
+        write_batch(batch, outcomes_dir, batch_id)
+        results = spark.read.parquet(f"{outcomes_dir}/{BATCH_COL}={batch_id}") \
+            .withColumn("ts", F.timestamp_micros("ts_us"))
+        touched = results.filter(F.col("player_name").isNotNull()).select(*key).distinct()
         touched_attempts = attempts.join(touched, key, "left_semi")
         write_batch(attempt_ops.updated_attempts(results, touched_attempts), changes, batch_id)
 
-    run_to_end(source, handle, f"{out}/_checkpoint")
+    run_to_end(replayed, handle, f"{out}/_checkpoint", output_mode="update")
     if not path_exists(spark, outcomes_dir):
         return spark.createDataFrame([], _OUTCOME)
     rows = spark.read.option("basePath", outcomes_dir).parquet(outcomes_dir) \

@@ -1,0 +1,158 @@
+"""Per-key state for the live chain-score and attempt jobs.
+
+An event's outcome depends on every earlier event of its game (or attempt
+key), and events may arrive late or twice.  Each key's state holds that
+key's distinct events; when a batch brings new events for a key, the key's
+whole sequence is replayed in event order and every event's current answer
+is emitted.  Readers keep the latest answer per event, so the final result
+equals the batch job on the whole table whatever the arrival order, and each
+batch only touches the state of the keys it brings.
+
+Everything that is a per-row expression (word validity, letter points, the
+day's seed) is computed by Spark before the state step; the Python below only
+walks one key's events in order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+from scoreboard.operators.gameplay import CHAIN_GAP_MS, MISS_LIMIT
+
+CHAIN_INPUT = ["game_id", "seq", "t_ms", "kind", "valid", "base_points"]
+CHAIN_STATE = T.StructType([
+    T.StructField("seq", T.ArrayType(T.LongType())), T.StructField("t_ms", T.ArrayType(T.LongType())),
+    T.StructField("kind", T.ArrayType(T.StringType())), T.StructField("valid", T.ArrayType(T.BooleanType())),
+    T.StructField("base_points", T.ArrayType(T.IntegerType())),
+])
+CHAIN_OUTPUT = T.StructType([
+    T.StructField("game_id", T.LongType()), T.StructField("seq", T.LongType()),
+    T.StructField("valid", T.BooleanType()), T.StructField("multiplier", T.IntegerType()),
+    T.StructField("points", T.IntegerType()), T.StructField("running_score", T.LongType()),
+    T.StructField("running_words", T.LongType()),
+])
+
+
+def _state_values(events: pd.DataFrame, schema: T.StructType) -> tuple:
+    """Column lists typed for the state schema (pandas keeps nullable integers as floats)."""
+    out = []
+    for field in schema.fields:
+        element = field.dataType.elementType
+        values = events[field.name].tolist()
+        if isinstance(element, (T.IntegerType, T.LongType)):
+            values = [None if pd.isna(v) else int(v) for v in values]
+        elif isinstance(element, T.BooleanType):
+            values = [None if v is None or pd.isna(v) else bool(v) for v in values]
+        else:
+            values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in values]
+        out.append(values)
+    return tuple(out)
+
+
+def _merge_events(state: GroupState, batches: Iterator[pd.DataFrame], columns: list[str], key: str) -> pd.DataFrame:
+    """The key's stored events plus the new ones, one row per ``key`` value (first copy kept)."""
+    stored = pd.DataFrame(dict(zip(columns, state.get)), columns=columns) if state.exists else None
+    frames = ([stored] if stored is not None else []) + [b[columns] for b in batches]
+    events = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0][columns]
+    return events.drop_duplicates(subset=[key], keep="first").reset_index(drop=True)
+
+
+def chain_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Replay one game's chain rule over all its events and emit each event's answer."""
+    columns = CHAIN_INPUT[1:]
+    events = _merge_events(state, batches, columns, "seq")
+    state.update(_state_values(events, CHAIN_STATE))
+    events = events.sort_values(["t_ms", "seq"], kind="stable")
+    last_t, misses, level, score, words = None, 0, 0, 0, 0
+    rows = []
+    for seq, t, kind, valid, base in events.itertuples(index=False, name=None):
+        is_valid = multiplier = points = None
+        if kind == "miss":
+            misses += 1
+        elif kind == "word":
+            is_valid = bool(valid)
+            if is_valid:
+                level = level + 1 if last_t is not None and t - last_t <= CHAIN_GAP_MS and misses < MISS_LIMIT else 1
+                last_t, misses = t, 0
+                multiplier, points = level, level * int(base)
+                score, words = score + points, words + 1
+        rows.append((key[0], seq, is_valid, multiplier, points, score, words))
+    frame = pd.DataFrame(rows, columns=[f.name for f in CHAIN_OUTPUT.fields])
+    for c in ("multiplier", "points"):
+        frame[c] = frame[c].astype("Int64")
+    frame["valid"] = frame["valid"].astype("boolean")
+    yield frame
+
+
+ATTEMPT_INPUT = ["player_name", "attempt_date", "daily_seed", "event_id", "kind", "ts_us", "score", "words_used",
+                 "top_word", "top_word_score", "max_chain_multiplier", "stored_ids", "stored_done"]
+ATTEMPT_STATE = T.StructType([
+    T.StructField("event_id", T.ArrayType(T.LongType())), T.StructField("kind", T.ArrayType(T.StringType())),
+    T.StructField("ts_us", T.ArrayType(T.LongType())), T.StructField("score", T.ArrayType(T.IntegerType())),
+    T.StructField("words_used", T.ArrayType(T.IntegerType())), T.StructField("top_word", T.ArrayType(T.StringType())),
+    T.StructField("top_word_score", T.ArrayType(T.IntegerType())),
+    T.StructField("max_chain_multiplier", T.ArrayType(T.IntegerType())),
+])
+ATTEMPT_OUTPUT = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("player_name", T.StringType()), T.StructField("attempt_date", T.DateType()),
+    T.StructField("daily_seed", T.StringType()), T.StructField("outcome", T.StringType()),
+    T.StructField("attempt_id", T.LongType()), T.StructField("ts_us", T.LongType()),
+    T.StructField("score", T.IntegerType()), T.StructField("words_used", T.IntegerType()),
+    T.StructField("top_word", T.StringType()), T.StructField("top_word_score", T.IntegerType()),
+    T.StructField("max_chain_multiplier", T.IntegerType()),
+])
+
+
+def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Replay one (player, day, seed) key's start and complete calls in (ts, id) order.
+
+    The stored attempts of the key come with every call (``stored_ids``,
+    ``stored_done``, sorted by id); a stored row whose id is one of the key's
+    start calls was opened by that call and is not counted as already there.
+    """
+    player, day, seed = key
+    batches = [b for b in batches if len(b)]
+    columns = [f.name for f in ATTEMPT_STATE.fields]
+    if player is None:
+        events = pd.concat([b[columns] for b in batches], ignore_index=True).drop_duplicates(subset=["event_id"])
+        stored = []
+    else:
+        stored_ids = list(batches[0]["stored_ids"].iloc[0]) if batches[0]["stored_ids"].iloc[0] is not None else []
+        stored_done = list(batches[0]["stored_done"].iloc[0]) if batches[0]["stored_done"].iloc[0] is not None else []
+        events = _merge_events(state, iter(batches), columns, "event_id")
+        state.update(_state_values(events, ATTEMPT_STATE))
+        starts = set(events.loc[events["kind"] == "start", "event_id"].tolist())
+        stored = [(i, bool(d) if d is not None and not pd.isna(d) else False)
+                  for i, d in zip(stored_ids, stored_done) if i not in starts]
+    attempt_id, completed = (stored[0][0], stored[0][1]) if stored else (None, False)
+    rows = []
+    for r in events.sort_values(["ts_us", "event_id"], kind="stable").itertuples(index=False):
+        outcome, matched = None, None
+        if player is None:
+            outcome = "invalid"
+        elif r.kind == "start":
+            if attempt_id is not None:
+                outcome, matched = "already_attempted", attempt_id
+            else:
+                attempt_id, completed = r.event_id, False
+                outcome, matched = "started", r.event_id
+        elif pd.isna(r.score):
+            outcome = "invalid"
+        elif attempt_id is None:
+            outcome = "no_attempt"
+        elif completed:
+            outcome, matched = "already_completed", attempt_id
+        else:
+            completed = True
+            outcome, matched = "completed", attempt_id
+        rows.append((r.event_id, r.kind, player, day, seed, outcome, matched, r.ts_us, r.score, r.words_used,
+                     r.top_word, r.top_word_score, r.max_chain_multiplier))
+    frame = pd.DataFrame(rows, columns=[f.name for f in ATTEMPT_OUTPUT.fields])
+    for c in ("score", "words_used", "top_word_score", "max_chain_multiplier", "attempt_id"):
+        frame[c] = frame[c].astype("Int64")
+    yield frame
