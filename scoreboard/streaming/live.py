@@ -257,9 +257,13 @@ def stream_attempts(spark: SparkSession, source: DataFrame, attempts: DataFrame,
         F.col("id").alias("event_id"), "kind", "player_name", F.unix_micros("ts").alias("ts_us"),
         day.alias("attempt_date"), "score", "words_used", "top_word", "top_word_score", "max_chain_multiplier") \
         .withColumn("daily_seed", daily_seed("attempt_date", salt))
-    stored = attempts.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("id", "completed"))).alias("_s")) \
+    # The per-key lookup of stored attempts is built once and read back, so the
+    # stream-static join does not re-aggregate the attempts table every batch.
+    attempts.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("id", "completed"))).alias("_s")) \
         .select(*key, F.transform("_s", lambda x: x["id"]).alias("stored_ids"),
-                F.transform("_s", lambda x: x["completed"]).alias("stored_done"))
+                F.transform("_s", lambda x: x["completed"]).alias("stored_done")) \
+        .write.mode("overwrite").parquet(f"{out}/stored_attempts")
+    stored = spark.read.parquet(f"{out}/stored_attempts")
     keyed = calls.join(stored, key, "left").select(*stateful.ATTEMPT_INPUT)
     replayed = keyed.groupBy(*key).applyInPandasWithState(
         stateful.attempt_outcomes, stateful.ATTEMPT_OUTPUT, stateful.ATTEMPT_STATE, "update",
