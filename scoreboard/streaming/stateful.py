@@ -15,14 +15,21 @@ walks one key's events in order.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
 from scoreboard.operators.gameplay import CHAIN_GAP_MS, MISS_LIMIT
 
+# Python workers run these functions; shipping them by value means the
+# workers need only pandas and pyspark, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHAIN_INPUT = ["game_id", "seq", "t_ms", "kind", "valid", "base_points"]
 CHAIN_STATE = T.StructType([
     T.StructField("seq", T.ArrayType(T.LongType())), T.StructField("t_ms", T.ArrayType(T.LongType())),
@@ -37,55 +44,80 @@ CHAIN_OUTPUT = T.StructType([
 ])
 
 
-def _state_values(events: pd.DataFrame, schema: T.StructType) -> tuple:
-    """Column lists typed for the state schema (pandas keeps nullable integers as floats)."""
+def _clean(value):
+    """None for nulls of any kind (pandas hands nullable numbers over as NaN)."""
+    if value is None:
+        return None
+    if isinstance(value, float):
+        return None if math.isnan(value) else value
+    return value
+
+
+def _as_int(value):
+    value = _clean(value)
+    return None if value is None else int(value)
+
+
+def _merged(state: GroupState, batches: Iterator[pd.DataFrame], columns: list[str], key: str) -> dict:
+    """The key's stored events plus new ones as column lists, first copy of each ``key`` value kept."""
+    merged = {c: [] for c in columns}
+    seen = set()
+
+    def add(cols: dict) -> None:
+        for i, k in enumerate(cols[key]):
+            if k not in seen:
+                seen.add(k)
+                for c in columns:
+                    merged[c].append(cols[c][i])
+
+    if state.exists:
+        add(dict(zip(columns, (list(v) for v in state.get))))
+    for batch in batches:
+        add({c: batch[c].tolist() for c in columns})
+    return merged
+
+
+def _typed(merged: dict, schema: T.StructType) -> tuple:
+    """Column lists typed for the state schema."""
     out = []
     for field in schema.fields:
         element = field.dataType.elementType
-        values = events[field.name].tolist()
+        values = merged[field.name]
         if isinstance(element, (T.IntegerType, T.LongType)):
-            values = [None if pd.isna(v) else int(v) for v in values]
+            values = [_as_int(v) for v in values]
         elif isinstance(element, T.BooleanType):
-            values = [None if v is None or pd.isna(v) else bool(v) for v in values]
+            values = [None if _clean(v) is None else bool(v) for v in values]
         else:
-            values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in values]
+            values = [_clean(v) for v in values]
         out.append(values)
     return tuple(out)
 
 
-def _merge_events(state: GroupState, batches: Iterator[pd.DataFrame], columns: list[str], key: str) -> pd.DataFrame:
-    """The key's stored events plus the new ones, one row per ``key`` value (first copy kept)."""
-    stored = pd.DataFrame(dict(zip(columns, state.get)), columns=columns) if state.exists else None
-    frames = ([stored] if stored is not None else []) + [b[columns] for b in batches]
-    events = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0][columns]
-    return events.drop_duplicates(subset=[key], keep="first").reset_index(drop=True)
-
-
 def chain_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Replay one game's chain rule over all its events and emit each event's answer."""
     columns = CHAIN_INPUT[1:]
-    events = _merge_events(state, batches, columns, "seq")
-    state.update(_state_values(events, CHAIN_STATE))
-    events = events.sort_values(["t_ms", "seq"], kind="stable")
+    merged = _merged(state, batches, columns, "seq")
+    typed = _typed(merged, CHAIN_STATE)
+    state.update(typed)
+    seqs, times, kinds, valids, bases = typed
+    order = sorted(range(len(seqs)), key=lambda i: (times[i], seqs[i]))
     last_t, misses, level, score, words = None, 0, 0, 0, 0
-    rows = []
-    for seq, t, kind, valid, base in events.itertuples(index=False, name=None):
+    out = {f.name: [] for f in CHAIN_OUTPUT.fields}
+    for i in order:
         is_valid = multiplier = points = None
-        if kind == "miss":
+        if kinds[i] == "miss":
             misses += 1
-        elif kind == "word":
-            is_valid = bool(valid)
+        elif kinds[i] == "word":
+            is_valid = bool(valids[i])
             if is_valid:
+                t = times[i]
                 level = level + 1 if last_t is not None and t - last_t <= CHAIN_GAP_MS and misses < MISS_LIMIT else 1
                 last_t, misses = t, 0
-                multiplier, points = level, level * int(base)
+                multiplier, points = level, level * bases[i]
                 score, words = score + points, words + 1
-        rows.append((key[0], seq, is_valid, multiplier, points, score, words))
-    frame = pd.DataFrame(rows, columns=[f.name for f in CHAIN_OUTPUT.fields])
-    for c in ("multiplier", "points"):
-        frame[c] = frame[c].astype("Int64")
-    frame["valid"] = frame["valid"].astype("boolean")
-    yield frame
+        for name, value in zip(out, (key[0], seqs[i], is_valid, multiplier, points, score, words)):
+            out[name].append(value)
+    yield pd.DataFrame(out)
 
 
 ATTEMPT_INPUT = ["player_name", "attempt_date", "daily_seed", "event_id", "kind", "ts_us", "score", "words_used",
@@ -114,34 +146,38 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     The stored attempts of the key come with every call (``stored_ids``,
     ``stored_done``, sorted by id); a stored row whose id is one of the key's
     start calls was opened by that call and is not counted as already there.
+    Calls without a player name are answered ``invalid`` and not kept.
     """
     player, day, seed = key
     batches = [b for b in batches if len(b)]
     columns = [f.name for f in ATTEMPT_STATE.fields]
+    stored = []
     if player is None:
-        events = pd.concat([b[columns] for b in batches], ignore_index=True).drop_duplicates(subset=["event_id"])
-        stored = []
+        merged = {c: [v for b in batches for v in b[c].tolist()] for c in columns}
+        typed = _typed(merged, ATTEMPT_STATE)
     else:
-        stored_ids = list(batches[0]["stored_ids"].iloc[0]) if batches[0]["stored_ids"].iloc[0] is not None else []
-        stored_done = list(batches[0]["stored_done"].iloc[0]) if batches[0]["stored_done"].iloc[0] is not None else []
-        events = _merge_events(state, iter(batches), columns, "event_id")
-        state.update(_state_values(events, ATTEMPT_STATE))
-        starts = set(events.loc[events["kind"] == "start", "event_id"].tolist())
-        stored = [(i, bool(d) if d is not None and not pd.isna(d) else False)
-                  for i, d in zip(stored_ids, stored_done) if i not in starts]
-    attempt_id, completed = (stored[0][0], stored[0][1]) if stored else (None, False)
-    rows = []
-    for r in events.sort_values(["ts_us", "event_id"], kind="stable").itertuples(index=False):
-        outcome, matched = None, None
+        first = batches[0]
+        stored_ids = first["stored_ids"].iloc[0]
+        stored_done = first["stored_done"].iloc[0]
+        typed = _typed(_merged(state, iter(batches), columns, "event_id"), ATTEMPT_STATE)
+        state.update(typed)
+        starts = {e for e, k in zip(typed[0], typed[1]) if k == "start"}
+        if stored_ids is not None:
+            stored = [(int(i), bool(_clean(d))) for i, d in zip(stored_ids, stored_done) if int(i) not in starts]
+    event_ids, kinds, times, scores, words, top_words, top_scores, chains = typed
+    attempt_id, completed = stored[0] if stored else (None, False)
+    out = {f.name: [] for f in ATTEMPT_OUTPUT.fields}
+    for i in sorted(range(len(event_ids)), key=lambda j: (times[j], event_ids[j])):
+        matched = None
         if player is None:
             outcome = "invalid"
-        elif r.kind == "start":
+        elif kinds[i] == "start":
             if attempt_id is not None:
                 outcome, matched = "already_attempted", attempt_id
             else:
-                attempt_id, completed = r.event_id, False
-                outcome, matched = "started", r.event_id
-        elif pd.isna(r.score):
+                attempt_id, completed = event_ids[i], False
+                outcome, matched = "started", event_ids[i]
+        elif scores[i] is None:
             outcome = "invalid"
         elif attempt_id is None:
             outcome = "no_attempt"
@@ -150,9 +186,8 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         else:
             completed = True
             outcome, matched = "completed", attempt_id
-        rows.append((r.event_id, r.kind, player, day, seed, outcome, matched, r.ts_us, r.score, r.words_used,
-                     r.top_word, r.top_word_score, r.max_chain_multiplier))
-    frame = pd.DataFrame(rows, columns=[f.name for f in ATTEMPT_OUTPUT.fields])
-    for c in ("score", "words_used", "top_word_score", "max_chain_multiplier", "attempt_id"):
-        frame[c] = frame[c].astype("Int64")
-    yield frame
+        row = (event_ids[i], kinds[i], player, day, seed, outcome, matched, times[i], scores[i], words[i],
+               top_words[i], top_scores[i], chains[i])
+        for name, value in zip(out, row):
+            out[name].append(value)
+    yield pd.DataFrame(out)
