@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 from scoreboard.functions import orders
 from scoreboard.functions.expressions import (
     DAILY_MODE, FREE_PLAY_MODE, MODES, daily_seed, epoch_seed, hour_start, strip_ws, ts_literal, utc_date)
-from scoreboard.operators.ranking import first_rows
 
 # A name character outside ASCII letters, digits, whitespace, hyphen and underscore.
 BAD_NAME_CHAR = "[^A-Za-z0-9 \\t\\n\\r\\x0B\\f_-]"

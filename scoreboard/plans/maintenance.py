@@ -16,7 +16,6 @@ from scoreboard.operators import ingest, maintenance
 from scoreboard.plans.common import BOARD_DAY, SEED_SALT, load
 from scoreboard.session import fresh_output_dir
 from scoreboard.sources.store import append_scores, has_table, new_rows, partitioned_write, read_scores_store
-from scoreboard.sources.tables import read_path
 
 INGEST_SUBMISSIONS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM submissions),
@@ -178,10 +177,6 @@ def expire_tables(spark: SparkSession, scores: DataFrame, attempts: DataFrame, d
     return counts
 
 
-def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_path(spark, path, name)
-
-
 def submit_daily_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admit each player's first daily score per UTC day; append accepted rows to ``<out>/scores``.
 
