@@ -74,8 +74,12 @@ def score_events(events: DataFrame, gap_ms: int = CHAIN_GAP_MS, miss_limit: int
     multiplier = F.when(is_valid, (F.col("_vn") - F.col("_chain_start") + F.lit(1)).cast("int"))
     base = word_points("word")
     points = F.when(is_valid, (multiplier * base).cast("int"))
+    broke = is_valid & F.col("_prev_t").isNotNull() & starts
+    chain_break = F.when(broke & ((F.col("_misses") - F.col("_prev_misses")) >= miss_limit), F.lit("misses")) \
+        .when(broke, F.lit("gap"))
     step4 = step3.select("game_id", "seq", "t_ms", "kind", "word", "valid",
-                         multiplier.alias("multiplier"), points.alias("points"), base.alias("base_points"))
+                         multiplier.alias("multiplier"), points.alias("points"), base.alias("base_points"),
+                         chain_break.alias("chain_break"))
     return step4.select(
         "*",
         F.sum(F.coalesce(F.col("points"), F.lit(0))).over(upto).cast("long").alias("running_score"),
@@ -124,6 +128,23 @@ def plays_to_board(plays: DataFrame, word_list: DataFrame, k: int = 20) -> DataF
         .orderBy("position")
 
 
+def chain_statistics(plays: DataFrame, word_list: DataFrame) -> DataFrame:
+    """Per game: valid words, chains formed, the longest chain, and why chains broke.
+
+    A chain breaks when a valid word comes after the gap limit ("gap") or
+    after the miss limit was reached ("misses", checked first); a game's first
+    chain is not a break.
+    """
+    scored = score_events(with_validity(plays, word_list))
+    valid = F.coalesce(F.col("valid"), F.lit(False))
+    return scored.groupBy("game_id").agg(
+        F.count_if(valid).cast("long").alias("valid_words"),
+        F.count_if(F.col("multiplier") == 1).cast("long").alias("chains"),
+        F.coalesce(F.max("multiplier"), F.lit(0)).cast("int").alias("longest_chain"),
+        F.count_if(F.col("chain_break") == "gap").cast("long").alias("breaks_by_gap"),
+        F.count_if(F.col("chain_break") == "misses").cast("long").alias("breaks_by_misses"))
+
+
 def tap_words(taps: DataFrame) -> DataFrame:
     """Words the tap log submits: (game_id, hold_seq, word_no, word).
 

@@ -188,6 +188,25 @@ def with_epoch_seed(scores: DataFrame) -> DataFrame:
     return scores.select("id", "attempt_date", epoch_seed("attempt_date").alias("epoch_seed"))
 
 
+def seed_audit(scores: DataFrame, salt: str) -> DataFrame:
+    """Daily rows per day by the scheme their client-sent seed follows.
+
+    ``server``: the MD5 seed of the day with ``salt``; ``epoch``: the day's
+    epoch-seconds seed; ``zero``: the literal 0 the table defaults to;
+    ``empty`` and ``null``; ``other`` for anything else (e.g. a seed made
+    with an earlier salt).
+    """
+    seed = F.col("daily_seed")
+    scheme = (F.when(seed.isNull(), F.lit("null"))
+              .when(seed == "", F.lit("empty"))
+              .when(seed == "0", F.lit("zero"))
+              .when(seed == daily_seed("attempt_date", salt), F.lit("server"))
+              .when(seed == epoch_seed("attempt_date").cast("string"), F.lit("epoch"))
+              .otherwise(F.lit("other")))
+    return _daily(scores).groupBy("attempt_date", scheme.alias("scheme")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+
+
 def daily_summary(scores: DataFrame) -> DataFrame:
     """Per challenge day: rows, players, repeat (name, day) groups, and both winners.
 

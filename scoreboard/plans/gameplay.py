@@ -22,3 +22,7 @@ def plays_to_board(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def score_tap_words(spark: SparkSession, root: str) -> DataFrame:
     return gameplay.score_tap_words(load(spark, root, "taps"), load(spark, root, "word_list"))
+
+
+def chain_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return gameplay.chain_statistics(load(spark, root, "plays"), load(spark, root, "word_list"))

@@ -134,6 +134,16 @@ SELECT lower(trim(player_name, {_WS_SQL})) AS name_key, count(*) AS variants, su
 FROM n GROUP BY 1 HAVING count(*) >= 2
 """
 
+SEED_AUDIT_SQL = """
+SELECT attempt_date,
+       CASE WHEN daily_seed IS NULL THEN 'null' WHEN daily_seed = '' THEN 'empty' WHEN daily_seed = '0' THEN 'zero'
+            WHEN daily_seed = substr(md5(strftime(attempt_date, '%Y-%m-%d') || 'demo_salt'), 1, 10) THEN 'server'
+            WHEN daily_seed = CAST(CAST(epoch(CAST(attempt_date AS TIMESTAMP)) AS BIGINT) AS VARCHAR) THEN 'epoch'
+            ELSE 'other' END AS scheme,
+       count(*) AS rows
+FROM scores WHERE game_mode = 'daily_challenge' GROUP BY 1, 2
+"""
+
 FILTER_PARAMS = {"mode": "free_play", "player": VIEWER, "above": 500, "since": "2025-11-01T00:00:00Z"}
 
 
@@ -197,6 +207,10 @@ def with_epoch_seed(spark: SparkSession, root: str) -> DataFrame:
     return reports.with_epoch_seed(load(spark, root, "scores"))
 
 
+def seed_audit(spark: SparkSession, root: str, salt: str = SEED_SALT) -> DataFrame:
+    return reports.seed_audit(load(spark, root, "scores"), salt)
+
+
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_summary(load(spark, root, "scores"))
 

@@ -149,3 +149,31 @@ def daily_attempts(events, attempts, board_scores, salt):
             row[8] = len(today)
         out[eid] = tuple(row)
     return out
+
+
+def chain_statistics(plays, words, gap_ms=3000, miss_limit=5):
+    """{game_id: (game_id, valid_words, chains, longest_chain, breaks_by_gap, breaks_by_misses)}."""
+    out = {}
+    for g, events in _by_game(plays).items():
+        events.sort(key=lambda e: (e[2], e[1]))
+        last_t, misses, level = None, 0, 0
+        n = chains = longest = by_gap = by_misses = 0
+        for _, _, t, kind, word in events:
+            if kind == "miss":
+                misses += 1
+            elif kind == "word" and word is not None and word.upper() in words:
+                if last_t is not None and t - last_t <= gap_ms and misses < miss_limit:
+                    level += 1
+                else:
+                    if last_t is not None:
+                        if misses >= miss_limit:
+                            by_misses += 1
+                        else:
+                            by_gap += 1
+                    level = 1
+                    chains += 1
+                last_t, misses = t, 0
+                n += 1
+                longest = max(longest, level)
+        out[g] = (g, n, chains, longest, by_gap, by_misses)
+    return out

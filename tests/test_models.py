@@ -39,6 +39,14 @@ def test_summarize_games_and_board(spark, scale):
     assert board == [(i + 1, g[0], g[1], g[2], g[3]) for i, g in enumerate(ranked)]
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_chain_statistics(spark, scale):
+    root = data_root(scale)
+    expected = models.chain_statistics(rows(root, "plays", "game_id, seq, t_ms, kind, word"), words(root))
+    got = {r[0]: tuple(r) for r in gameplay.chain_statistics(spark, root).collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_score_tap_words(spark, scale):
     root = data_root(scale)

@@ -40,6 +40,7 @@ CASES = [
     (reports.daily_summary, reports.DAILY_SUMMARY_SQL),
     (reports.player_profiles, reports.PLAYER_PROFILES_SQL),
     (reports.name_collisions, reports.NAME_COLLISIONS_SQL),
+    (reports.seed_audit, reports.SEED_AUDIT_SQL),
     (lookups.has_daily_score, lookups.HAS_DAILY_SCORE_SQL),
     (lookups.has_started_attempt, lookups.HAS_STARTED_ATTEMPT_SQL),
     (lookups.name_taken, lookups.NAME_TAKEN_SQL),

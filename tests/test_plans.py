@@ -20,7 +20,7 @@ BATCH_JOBS = [
     lookups.has_daily_score, lookups.has_started_attempt, lookups.name_taken, lookups.rank_for_score,
     lookups.efficiency_rank, lookups.player_standing, lookups.rank_at_submission, lookups.merge_high_scores,
     lookups.flag_high_scores, lookups.answer_board_requests,
-    gameplay.running_scores, gameplay.summarize_games, gameplay.plays_to_board, gameplay.score_tap_words,
+    gameplay.running_scores, gameplay.summarize_games, gameplay.chain_statistics, reports.seed_audit, gameplay.plays_to_board, gameplay.score_tap_words,
     players.derive_player_ids, players.resolve_players,
     maintenance.migrate_legacy_scores, maintenance.export_offline_lists, maintenance.ingest_offline_scores,
     maintenance.submit_daily_scores, maintenance.run_daily_attempts,
