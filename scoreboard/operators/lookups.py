@@ -4,8 +4,9 @@ The game asks one question per call ("has this player played today?", "what
 rank would this score get?").  Here every question is a row of a probe table
 and all are answered by joins:
 
-* existence checks join against the *distinct* keys of the looked-up table,
-  so a player with thousands of rows matches once;
+* existence checks first keep only the looked-up rows whose key was asked
+  (a semi-join, map-side when the asked keys are small), then join against
+  their distinct keys, so a player with thousands of rows matches once;
 * rank questions never join probes to rows.  The rows are reduced to a
   histogram of distinct values, a running sum over the histogram gives "how
   many rows are better than this value", and probes join to that.  Only
@@ -48,8 +49,10 @@ def has_daily_score(requests: DataFrame, scores: DataFrame, storage: DataFrame |
     """Whether each asked player has a daily score on the asked day; a saved browser flag answers first."""
     day = day if day is not None else request_day()
     asked = requests.select("request_id", "player_name", day.alias("day"))
+    wanted = asked.select(F.col("player_name").alias("_bn"), F.col("day").alias("_bd")).distinct()
     played = scores.filter(F.col("game_mode") == DAILY_MODE) \
-        .select(F.col("player_name").alias("_bn"), F.col("attempt_date").alias("_bd")).distinct() \
+        .select(F.col("player_name").alias("_bn"), F.col("attempt_date").alias("_bd")) \
+        .join(wanted, ["_bn", "_bd"], "left_semi").distinct() \
         .withColumn("_on_board", F.lit(True))
     out = asked.join(played, (asked["player_name"] == played["_bn"]) & (asked["day"] == played["_bd"]), "left")
     on_board = F.coalesce(F.col("_on_board"), F.lit(False))
@@ -71,8 +74,11 @@ def has_started_attempt(requests: DataFrame, attempts: DataFrame, salt: str, day
     day = day if day is not None else request_day()
     asked = requests.select("request_id", "player_name", day.alias("day")) \
         .withColumn("seed", daily_seed("day", salt))
+    wanted = asked.select(F.col("player_name").alias("_an"), F.col("day").alias("_ad"),
+                          F.col("seed").alias("_as")).distinct()
     opened = attempts.select(F.col("player_name").alias("_an"), F.col("attempt_date").alias("_ad"),
-                             F.col("daily_seed").alias("_as")).distinct().withColumn("_hit", F.lit(True))
+                             F.col("daily_seed").alias("_as")) \
+        .join(wanted, ["_an", "_ad", "_as"], "left_semi").distinct().withColumn("_hit", F.lit(True))
     cond = (asked["player_name"] == opened["_an"]) & (asked["day"] == opened["_ad"]) & (asked["seed"] == opened["_as"])
     out = asked.join(opened, cond, "left")
     return out.select("request_id", "player_name", "day", "seed",
@@ -84,8 +90,10 @@ def name_taken(requests: DataFrame, scores: DataFrame) -> DataFrame:
     candidate = strip_ws("player_name")
     board_mode = F.when(F.col("game_mode") == DAILY_MODE, F.lit(DAILY_MODE)).otherwise(F.lit(FREE_PLAY_MODE))
     asked = requests.select("request_id", candidate.alias("candidate"), board_mode.alias("board_mode"))
+    wanted = asked.select(F.col("board_mode").alias("_m"), F.lower("candidate").alias("_k")).distinct()
     used = scores.filter(F.col("game_mode").isin(DAILY_MODE, FREE_PLAY_MODE) & F.col("player_name").isNotNull()) \
-        .select(F.col("game_mode").alias("_m"), F.lower("player_name").alias("_k")).distinct() \
+        .select(F.col("game_mode").alias("_m"), F.lower("player_name").alias("_k")) \
+        .join(wanted, ["_m", "_k"], "left_semi").distinct() \
         .withColumn("_hit", F.lit(True))
     cond = (asked["board_mode"] == used["_m"]) & (F.lower(asked["candidate"]) == used["_k"])
     out = asked.join(used, cond, "left")
@@ -220,8 +228,10 @@ def flag_high_scores(submissions: DataFrame, scores: DataFrame) -> DataFrame:
     new = submissions.dropDuplicates(["submission_id"]) \
         .filter((F.col("gameMode") == FREE_PLAY_MODE) & F.col("playerName").isNotNull() & F.col("score").isNotNull()) \
         .select("submission_id", F.col("playerName").alias("player_name"), "score")
+    names = new.select(F.col("player_name").alias("_p")).distinct()
     bests = scores.filter((F.col("game_mode") == FREE_PLAY_MODE) & F.col("player_name").isNotNull()) \
-        .groupBy(F.col("player_name").alias("_p")).agg(F.max("score").alias("_best"))
+        .select(F.col("player_name").alias("_p"), "score").join(names, "_p", "left_semi") \
+        .groupBy("_p").agg(F.max("score").alias("_best"))
     out = new.join(bests, new["player_name"] == bests["_p"], "left")
     known = F.coalesce(F.greatest(F.col("_best"), F.lit(0)), F.lit(0)).cast("int")
     return out.select("submission_id", "player_name", "score", known.alias("known_best"),
