@@ -15,7 +15,8 @@ from scoreboard.operators import attempts as attempt_ops
 from scoreboard.operators import ingest, maintenance
 from scoreboard.plans.common import BOARD_DAY, SEED_SALT, load
 from scoreboard.session import fresh_output_dir
-from scoreboard.sources.store import append_scores, has_table, new_rows, partitioned_write, read_scores_store
+from scoreboard.sources.store import (
+    append_rejects, append_scores, has_table, new_rows, partitioned_write, read_scores_store)
 
 INGEST_SUBMISSIONS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM submissions),
@@ -94,8 +95,7 @@ def ingest_submissions(spark: SparkSession, root: str, out: str | None = None) -
     stored, rejects = ingest.split_submissions(load(spark, root, "submissions"))
     append_scores(spark, stored, f"{out}/scores")
     quarantine = f"{out}/quarantine"
-    old = spark.read.parquet(quarantine) if has_table(spark, quarantine) else None
-    new_rows(rejects, old, ["submission_id"]).write.mode("append").parquet(quarantine)
+    append_rejects(spark, rejects, quarantine)
     return read_scores_store(spark, f"{out}/scores")
 
 

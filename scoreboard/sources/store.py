@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreboard import schemas
 from scoreboard.sources.tables import read_path
@@ -61,6 +62,18 @@ def append_scores(spark: SparkSession, rows: DataFrame, path: str) -> None:
     partitioned_write(fresh, ["game_mode", "attempt_date"]).mode("append").parquet(path)
 
 
+def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Append rejected submissions not yet quarantined (by id) to ``path``, partitioned by UTC day.
+
+    A re-delivered submission carries the same ``received_at``, so the
+    duplicate check only reads the days the new rejects fall on.
+    """
+    dated = rejects.withColumn("received_day", F.to_date("received_at"))
+    stored = spark.read.parquet(path) if has_table(spark, path) else None
+    fresh = new_rows(dated, stored, ["submission_id"], ["received_day"])
+    partitioned_write(fresh, ["received_day"]).mode("append").parquet(path)
+
+
 def partitioned_write(df: DataFrame, columns: Sequence[str]):
     """A writer partitioned by ``columns`` after a rebalance on them.
 

@@ -44,7 +44,7 @@ from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, daily_s
 from scoreboard.operators import attempts as attempt_ops
 from scoreboard.operators import gameplay, ingest
 from scoreboard.operators.ranking import first_rows
-from scoreboard.sources.store import append_scores, has_table, new_rows, path_exists, read_scores_store
+from scoreboard.sources.store import append_rejects, append_scores, path_exists, read_scores_store
 from scoreboard.streaming import stateful
 from scoreboard.streaming.runner import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
 
@@ -59,8 +59,7 @@ def stream_ingest_submissions(spark: SparkSession, source: DataFrame, out: str)
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored, rejects = ingest.split_submissions(batch)
         append_scores(spark, stored, store)
-        old = spark.read.parquet(quarantine) if has_table(spark, quarantine) else None
-        new_rows(rejects, old, ["submission_id"]).write.mode("append").parquet(quarantine)
+        append_rejects(spark, rejects, quarantine)
 
     run_to_end(source, handle, f"{out}/_checkpoint")
     return read_scores_store(spark, store)
