@@ -181,10 +181,12 @@ def filter_scores(scores: DataFrame, mode: str | None = None, player: str | None
 
 
 def with_daily_seed(scores: DataFrame, salt: str) -> DataFrame:
+    """Each row's server daily seed: ten hex digits of MD5 of its date and the salt."""
     return scores.select("id", "attempt_date", daily_seed("attempt_date", salt).alias("seed"))
 
 
 def with_epoch_seed(scores: DataFrame) -> DataFrame:
+    """Each row's epoch-seconds daily seed: seconds to midnight UTC of its date."""
     return scores.select("id", "attempt_date", epoch_seed("attempt_date").alias("epoch_seed"))
 
 

@@ -118,50 +118,62 @@ def daily_top(spark: SparkSession, root: str, day: str = BOARD_DAY, k: int = 10)
 
 
 def daily_board(spark: SparkSession, root: str, day: str = BOARD_DAY) -> DataFrame:
+    """Every daily row of one day in DAILY order with its position (a player may repeat)."""
     return boards.daily_board(load(spark, root, "scores"), day)
 
 
 def efficiency_top(spark: SparkSession, root: str, day: str = BOARD_DAY, k: int = 20) -> DataFrame:
+    """The on-screen daily board: fewest words first, then best top word; score is ignored."""
     return boards.efficiency_top(load(spark, root, "scores"), day, k)
 
 
 def rank_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Row number of every scored row within its stored mode label, in SCORE order."""
     return boards.rank_by_mode(load(spark, root, "scores"))
 
 
 def rank_all_time(spark: SparkSession, root: str) -> DataFrame:
+    """One SCORE ranking per board (free play, and the whole daily table across all dates)."""
     return boards.rank_all_time(load(spark, root, "scores"))
 
 
 def personal_best(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's whole best row per mode (names and modes compared exactly)."""
     return boards.personal_best(load(spark, root, "scores"))
 
 
 def daily_personal_best(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's best daily row per day, with how many daily rows they had that day."""
     return boards.daily_personal_best(load(spark, root, "scores"))
 
 
 def top_scores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ``k`` rows of each current mode in SCORE order; a player may appear several times."""
     return boards.top_scores(load(spark, root, "scores"), k)
 
 
 def top_players(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """All-time player board: every player's best free-play row, the best ``k`` players."""
     return boards.top_players(load(spark, root, "scores"), k)
 
 
 def top_players_pool(spark: SparkSession, root: str, pool: int = 50, k: int = 20) -> DataFrame:
+    """The client's board: best row per player among only the ``pool`` highest rows."""
     return boards.top_players_pool(load(spark, root, "scores"), pool, k)
 
 
 def recent_entries(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The newest ``k`` rows of any mode, newest first."""
     return boards.recent_entries(load(spark, root, "scores"), k)
 
 
 def localize_times(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The newest ``k`` rows with their instant as UTC and as ``zone`` wall-clock time."""
     return boards.localize_times(load(spark, root, "scores"), k)
 
 
 def annotate_board(spark: SparkSession, root: str, k: int = 20, viewer: str = VIEWER) -> DataFrame:
+    """Display columns for a player board: medal, flags and formatted numbers."""
     board = boards.player_board(load(spark, root, "scores"), k)
     return boards.annotate_board(board, viewer)
 
@@ -179,11 +191,13 @@ def publish_daily_boards(spark: SparkSession, root: str, k: int = 10, out: str |
 
 
 def write_daily_boards(result: DataFrame, out: str) -> None:
+    """Write boards into one folder per day, replacing only the days present in ``result``."""
     (partitioned_write(result, ["attempt_date"]).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(out))
 
 
 def read_daily_boards(spark: SparkSession, out: str) -> DataFrame:
+    """Read published daily boards back with their declared types."""
     df = spark.read.schema(
         "board string, position int, id bigint, player_name string, score int, words_used int, "
         "top_word_score int, created_at timestamp, attempt_date date").parquet(out)

@@ -9,20 +9,25 @@ from scoreboard.plans.common import load
 
 
 def running_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct word or miss event with validity, multiplier, points and running totals."""
     return gameplay.running_scores(load(spark, root, "plays"), load(spark, root, "word_list"))
 
 
 def summarize_games(spark: SparkSession, root: str) -> DataFrame:
+    """The score submission each game's log would send."""
     return gameplay.summarize_games(load(spark, root, "plays"), load(spark, root, "word_list"))
 
 
 def plays_to_board(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Score every game in the log and rank the games by final score (top ``k``)."""
     return gameplay.plays_to_board(load(spark, root, "plays"), load(spark, root, "word_list"), k)
 
 
 def score_tap_words(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted words from the tap log, checked against the word list, with base points."""
     return gameplay.score_tap_words(load(spark, root, "taps"), load(spark, root, "word_list"))
 
 
 def chain_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: valid words, chains formed, the longest chain, and why chains broke."""
     return gameplay.chain_statistics(load(spark, root, "plays"), load(spark, root, "word_list"))

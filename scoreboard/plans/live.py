@@ -57,35 +57,41 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
 
 def stream_ingest_submissions(spark: SparkSession, root: str, out: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live submission ingest: normalize, validate, quarantine and append payloads as they arrive."""
     return live.stream_ingest_submissions(spark, _source(spark, root, "submissions", max_files_per_trigger),
                                           _out(spark, "stream_ingest_submissions", out))
 
 
 def stream_daily_admission(spark: SparkSession, root: str, out: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live admission of the earliest daily score per player and UTC day, whatever the arrival order."""
     return live.stream_daily_admission(spark, _source(spark, root, "submissions", max_files_per_trigger),
                                        _out(spark, "stream_daily_admission", out))
 
 
 def stream_hourly_activity(spark: SparkSession, root: str, out: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live distinct submissions and players per UTC hour; late rows count in their own hour."""
     return live.stream_hourly_activity(spark, _source(spark, root, "submissions", max_files_per_trigger),
                                        _out(spark, "stream_hourly_activity", out))
 
 
 def stream_top_players(spark: SparkSession, root: str, out: str | None = None, k: int = 20,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live free-play top-k player board, one snapshot per batch, starting from the stored board."""
     return live.stream_top_players(spark, _source(spark, root, "submissions", max_files_per_trigger),
                                    load(spark, root, "scores"), _out(spark, "stream_top_players", out), k)
 
 
 def stream_chain_scores(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live chain scoring per game with running totals, exact under late and repeated events."""
     return live.stream_chain_scores(spark, _source(spark, root, "plays", max_files_per_trigger),
                                     load(spark, root, "word_list"), _out(spark, "stream_chain_scores", out))
 
 
 def stream_attempts(spark: SparkSession, root: str, out: str | None = None, salt: str = SEED_SALT,
                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live outcomes of daily-challenge start and complete calls, keeping the attempts table current."""
     return live.stream_attempts(spark, _source(spark, root, "attempt_events", max_files_per_trigger),
                                 load(spark, root, "attempts"), _out(spark, "stream_attempts", out), salt)

@@ -125,44 +125,54 @@ def _requests(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def has_daily_score(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each asked player has a daily score on the asked day; a saved browser flag answers first."""
     return lookups.has_daily_score(_requests(spark, root, "has_played_today"), load(spark, root, "scores"),
                                    load(spark, root, "device_storage"))
 
 
 def has_started_attempt(spark: SparkSession, root: str, salt: str = SEED_SALT) -> DataFrame:
+    """Whether each asked player opened the attempt for the asked day's seed, finished or not."""
     return lookups.has_started_attempt(_requests(spark, root, "has_attempted"), load(spark, root, "attempts"), salt)
 
 
 def name_taken(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the trimmed candidate name is used (ignoring case) on the board of the asked mode."""
     return lookups.name_taken(_requests(spark, root, "name_check"), load(spark, root, "scores"))
 
 
 def rank_for_score(spark: SparkSession, root: str) -> DataFrame:
+    """All-time rank a score would get: 1 + free-play rows with a strictly higher score."""
     asked = _requests(spark, root, "rank_for_score").filter(~F.coalesce(F.col("game_mode") == DAILY_MODE, F.lit(False)))
     return lookups.rank_for_score(asked, load(spark, root, "scores"))
 
 
 def efficiency_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rank in the on-screen order for a score: locate a row with it, count rows that beat it."""
     asked = _requests(spark, root, "rank_for_score").filter(F.col("game_mode") == DAILY_MODE)
     return lookups.efficiency_rank(asked, load(spark, root, "scores"))
 
 
 def player_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Each asked player's best row of the asked day, competition rank by score, and participants."""
     return lookups.player_standing(_requests(spark, root, "todays_standing"), load(spark, root, "scores"))
 
 
 def rank_at_submission(spark: SparkSession, root: str) -> DataFrame:
+    """For each daily row: the rank and participant count its submitter saw when it was stored."""
     return lookups.rank_at_submission(load(spark, root, "scores"))
 
 
 def merge_high_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each name's high score as the client shows it: greatest of board best, cached best and 0."""
     return lookups.merge_high_scores(load(spark, root, "scores"), load(spark, root, "device_storage"))
 
 
 def flag_high_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Flag each new free-play submission that beats the player's best on the board (0 when none)."""
     return lookups.flag_high_scores(load(spark, root, "submissions"), load(spark, root, "scores"))
 
 
 def answer_board_requests(spark: SparkSession, root: str, salt: str = SEED_SALT) -> DataFrame:
+    """Answer every request of the log by its kind, in one job; unknown kinds get null answers."""
     return lookups.answer_board_requests(load(spark, root, "board_requests"), load(spark, root, "scores"),
                                          load(spark, root, "attempts"), salt)

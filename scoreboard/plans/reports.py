@@ -148,76 +148,95 @@ FILTER_PARAMS = {"mode": "free_play", "player": VIEWER, "above": 500, "since": "
 
 
 def player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per exact name (null names together): entries, first and last time, average and best score."""
     return reports.player_stats(load(spark, root, "scores"))
 
 
 def duplicate_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """(name, day) pairs with more than one daily row: breaches of one attempt per day."""
     return reports.duplicate_attempts(load(spark, root, "scores"))
 
 
 def hourly_activity(spark: SparkSession, root: str, now: str = NOW, days: int = 7) -> DataFrame:
+    """Rows and distinct players per UTC hour from ``now`` minus ``days`` on (no upper bound)."""
     return reports.hourly_activity(load(spark, root, "scores"), now, days)
 
 
 def approx_hourly_players(spark: SparkSession, root: str) -> DataFrame:
+    """Exact rows and HyperLogLog++ distinct players per UTC hour over the whole table."""
     return reports.approx_hourly_players(load(spark, root, "scores"))
 
 
 def name_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per name length in code points, with the smallest name of that length."""
     return reports.name_length_histogram(load(spark, root, "scores"))
 
 
 def daily_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows per day (a repeat player counts twice) and distinct players."""
     return reports.daily_participants(load(spark, root, "scores"))
 
 
 def high_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Best free-play score per exact name, never below zero."""
     return reports.high_scores(load(spark, root, "scores"))
 
 
 def summary_metrics(spark: SparkSession, root: str, now: str = NOW) -> DataFrame:
+    """Six headline counts as (metric, value) rows, from one aggregate."""
     return reports.summary_metrics(load(spark, root, "scores"), now)
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One (table_name, row_count) row per table, repeated rows included."""
     return reports.table_counts({name: load(spark, root, name) for name in TABLES})
 
 
 def audit_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a missing name, a non-positive score or an unknown mode, with the first problem."""
     return reports.audit_entries(load(spark, root, "scores"))
 
 
 def audit_names(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose name has characters outside the allowed set or a length outside 1..50."""
     return reports.audit_names(load(spark, root, "scores"))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per audit rule in one pass: (check, failing), five rows."""
     return reports.quality_report(load(spark, root, "scores"))
 
 
 def filter_scores(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Rows matching every given predicate; names match exactly and nulls never match."""
     return reports.filter_scores(load(spark, root, "scores"), **(params or FILTER_PARAMS))
 
 
 def with_daily_seed(spark: SparkSession, root: str, salt: str = SEED_SALT) -> DataFrame:
+    """Each row's server daily seed: ten hex digits of MD5 of its date and the salt."""
     return reports.with_daily_seed(load(spark, root, "scores"), salt)
 
 
 def with_epoch_seed(spark: SparkSession, root: str) -> DataFrame:
+    """Each row's epoch-seconds daily seed: seconds to midnight UTC of its date."""
     return reports.with_epoch_seed(load(spark, root, "scores"))
 
 
 def seed_audit(spark: SparkSession, root: str, salt: str = SEED_SALT) -> DataFrame:
+    """Daily rows per day by the scheme their client-sent seed follows."""
     return reports.seed_audit(load(spark, root, "scores"), salt)
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per challenge day: rows, players, repeat (name, day) groups, and both winners."""
     return reports.daily_summary(load(spark, root, "scores"))
 
 
 def player_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per exact name: activity, bests per mode, days played and all-time rank."""
     return reports.player_profiles(load(spark, root, "scores"))
 
 
 def name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Name keys (trimmed, lower-cased) shared by two or more distinct exact names."""
     return reports.name_collisions(load(spark, root, "scores"))
