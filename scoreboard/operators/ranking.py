@@ -12,7 +12,7 @@ working when one mode, day or player holds a third of all rows:
     sort, and a tiny table of per-(partition, group) counts supplies the
     offset of every partition.  That table has at most partitions + groups
     rows, since each partition holds a contiguous run of groups, so it is
-    broadcast.  The numbered rows are checkpointed to the shared checkpoint
+    broadcast after a bounded count confirms its size.  The numbered rows are checkpointed to the shared checkpoint
     folder first: counts and rows must come from one and the same
     partitioning, and a second, separately planned range shuffle could pick
     other bounds.
@@ -45,6 +45,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from scoreboard.operators.sizing import broadcast_if_small
 from scoreboard.session import ensure_checkpoint_dir
 
 
@@ -120,8 +121,9 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     )
     cond = [ordered["_pid"] == offsets["_pid"]] + [
         ordered[c].eqNullSafe(offsets[f"_g{i}"]) for i, c in enumerate(group_cols)]
-    # Bounded by partitions + groups rows (see module docstring).
-    joined = ordered.join(F.broadcast(offsets), on=cond, how="inner")
+    # At most partitions + groups rows (see module docstring); broadcast once a
+    # bounded count confirms it, which holds unless groups are very many.
+    joined = ordered.join(broadcast_if_small(offsets), on=cond, how="inner")
     rank = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
     return joined.select(*[ordered[c] for c in df.columns], rank.alias(name))
 
