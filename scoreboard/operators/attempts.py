@@ -41,15 +41,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
 
 
 def board_counts_at_or_above(board: DataFrame, probes: DataFrame, group_cols: Sequence[str], code_col: str,
-                             inclusive: bool, name: str) -> DataFrame:
+                             inclusive: bool, name: str, weight_col: str | None = None) -> DataFrame:
     """For each probe: board rows of its group whose code is below (or equal to) the probe's code.
 
-    Board codes are reduced to a per-group histogram; probe codes join it with
+    Board codes are reduced to a per-group histogram (``weight_col`` gives
+    row counts when ``board`` is already a histogram); probe codes join it with
     weight 0, and a running sum over codes in each group answers every probe.
     Only distinct (group, code) pairs reach the window.
     """
     group_cols = list(group_cols)
-    hist = board.groupBy(*group_cols, code_col).agg(F.count(F.lit(1)).alias("_c"))
+    weight = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    hist = board.groupBy(*group_cols, code_col).agg(weight.cast("long").alias("_c"))
     asked = probes.select(*group_cols, code_col).distinct().withColumn("_c", F.lit(0).cast("long"))
     merged = hist.unionByName(asked).groupBy(*group_cols, code_col).agg(F.sum("_c").alias("_c"))
     frame = (Window.unboundedPreceding, Window.currentRow) if inclusive else (Window.unboundedPreceding, -1)
@@ -58,8 +60,9 @@ def board_counts_at_or_above(board: DataFrame, probes: DataFrame, group_cols: Se
     return probes.join(lookup, group_cols + [code_col], "left")
 
 
-def _day_sizes(board: DataFrame, day_col: str) -> DataFrame:
-    return board.groupBy(F.col(day_col).alias("_day")).agg(F.count(F.lit(1)).alias("_board_n"))
+def _day_sizes(board_hist: DataFrame, day_col: str) -> DataFrame:
+    """Board rows per day, from a histogram with a ``_c`` count column."""
+    return board_hist.groupBy(F.col(day_col).alias("_day")).agg(F.sum("_c").alias("_board_n"))
 
 
 # ---------------------------------------------------------------------------
@@ -96,18 +99,20 @@ def place_decisions(judged: DataFrame, scores: DataFrame) -> DataFrame:
     last) is not after this one's; participants counts both, this one
     included.
     """
-    board = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull())
+    # The board is read once, as a histogram of (day, score, words); codes, the
+    # at-or-above counts and the day sizes all come from it.
+    board_hist = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull()) \
+        .groupBy("attempt_date", "score", "words_used").agg(F.count(F.lit(1)).alias("_c"))
     accepted = judged.filter("_accepted")
-    keys = board.select("score", "words_used").unionByName(accepted.select("score", "words_used"))
+    keys = board_hist.select("score", "words_used").unionByName(accepted.select("score", "words_used"))
     codes = dense_codes(keys, [F.col("score").desc(), F.col("words_used").asc_nulls_last()],
                         ["score", "words_used"], "_code")
-    board_coded = _null_safe_join(board.select("attempt_date", "score", "words_used"), codes,
-                                  ["score", "words_used"], "inner")
+    board_coded = _null_safe_join(board_hist, codes, ["score", "words_used"], "inner")
     acc_coded = _null_safe_join(accepted, codes, ["score", "words_used"], "left")
 
     stats = order_stats(acc_coded, "received_at", "_code")
     ahead_on_board = board_counts_at_or_above(board_coded, acc_coded, ["attempt_date"], "_code",
-                                              inclusive=True, name="_board_ahead")
+                                              inclusive=True, name="_board_ahead", weight_col="_c")
     prior = count_prior_better(acc_coded, "submission_id", ["attempt_date"], "received_at", "submission_id",
                                "_code", strict=False, name="_prior_ahead", stats=stats) \
         .select("submission_id", "_prior_ahead")
@@ -115,7 +120,7 @@ def place_decisions(judged: DataFrame, scores: DataFrame) -> DataFrame:
                               "received_at", "submission_id", "_arrival", stats=stats) \
         .select("submission_id", "_arrival")
     numbered = ahead_on_board.join(prior, "submission_id").join(arrivals, "submission_id")
-    sized = numbered.join(_day_sizes(board, "attempt_date"), numbered["attempt_date"] == F.col("_day"), "left")
+    sized = numbered.join(_day_sizes(board_hist, "attempt_date"), numbered["attempt_date"] == F.col("_day"), "left")
     board_n = F.coalesce(F.col("_board_n"), F.lit(0))
     placed = sized.select(
         "submission_id",
@@ -227,21 +232,21 @@ def call_outcomes(calls: DataFrame, attempts: DataFrame) -> DataFrame:
 def completion_ranks(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
     """Rank and participants for completed calls against the board plus earlier completions."""
     completed = outcomes.filter(F.col("outcome") == "completed").select("event_id", "attempt_date", "ts", "score")
-    board = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull()) \
-        .select("attempt_date", "score")
-    codes = dense_codes(board.select("score").unionByName(completed.select("score")),
+    board_hist = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull()) \
+        .groupBy("attempt_date", "score").agg(F.count(F.lit(1)).alias("_c"))
+    codes = dense_codes(board_hist.select("score").unionByName(completed.select("score")),
                         [F.col("score").desc()], ["score"], "_code")
-    board_coded = board.join(codes, "score")
+    board_coded = board_hist.join(codes, "score")
     comp_coded = completed.join(codes, "score")
     stats = order_stats(comp_coded, "ts", "_code")
     above = board_counts_at_or_above(board_coded, comp_coded, ["attempt_date"], "_code", inclusive=False,
-                                     name="_board_higher")
+                                     name="_board_higher", weight_col="_c")
     prior = count_prior_better(comp_coded, "event_id", ["attempt_date"], "ts", "event_id", "_code", strict=True,
                                name="_prior_higher", stats=stats).select("event_id", "_prior_higher")
     arrivals = arrival_number(comp_coded.select("event_id", "attempt_date", "ts"), ["attempt_date"], "ts",
                               "event_id", "_arrival", stats=stats).select("event_id", "_arrival")
     numbered = above.join(prior, "event_id").join(arrivals, "event_id")
-    sized = numbered.join(_day_sizes(board, "attempt_date"), numbered["attempt_date"] == F.col("_day"), "left")
+    sized = numbered.join(_day_sizes(board_hist, "attempt_date"), numbered["attempt_date"] == F.col("_day"), "left")
     board_n = F.coalesce(F.col("_board_n"), F.lit(0))
     return sized.select(
         "event_id",
