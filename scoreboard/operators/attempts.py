@@ -60,6 +60,16 @@ def board_counts_at_or_above(board: DataFrame, probes: DataFrame, group_cols: Se
     return probes.join(lookup, group_cols + [code_col], "left")
 
 
+def board_histogram(scores: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """Daily board rows (non-null score) counted per (attempt_date, *value_cols) in ``_c``.
+
+    Small (days x distinct values) and the only read of the board that the
+    rank computations need; jobs may write it once and pass it around.
+    """
+    return scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull()) \
+        .groupBy("attempt_date", *value_cols).agg(F.count(F.lit(1)).alias("_c"))
+
+
 def _day_sizes(board_hist: DataFrame, day_col: str) -> DataFrame:
     """Board rows per day, from a histogram with a ``_c`` count column."""
     return board_hist.groupBy(F.col(day_col).alias("_day")).agg(F.sum("_c").alias("_board_n"))
@@ -91,7 +101,7 @@ def daily_decisions(submissions: DataFrame, scores: DataFrame) -> DataFrame:
         .withColumn("_accepted", F.coalesce(F.col("_accepted"), F.lit(False)))
 
 
-def place_decisions(judged: DataFrame, scores: DataFrame) -> DataFrame:
+def place_decisions(judged: DataFrame, board_hist: DataFrame) -> DataFrame:
     """Outcome, epoch seed, position and participants for every judged submission.
 
     Position counts board rows of the day and earlier accepted submissions of
@@ -99,10 +109,8 @@ def place_decisions(judged: DataFrame, scores: DataFrame) -> DataFrame:
     last) is not after this one's; participants counts both, this one
     included.
     """
-    # The board is read once, as a histogram of (day, score, words); codes, the
-    # at-or-above counts and the day sizes all come from it.
-    board_hist = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull()) \
-        .groupBy("attempt_date", "score", "words_used").agg(F.count(F.lit(1)).alias("_c"))
+    # ``board_hist`` is ``board_histogram(scores, ["score", "words_used"])``: codes,
+    # the at-or-above counts and the day sizes all come from it.
     accepted = judged.filter("_accepted")
     keys = board_hist.select("score", "words_used").unionByName(accepted.select("score", "words_used"))
     codes = dense_codes(keys, [F.col("score").desc(), F.col("words_used").asc_nulls_last()],
@@ -156,7 +164,7 @@ def submit_daily(submissions: DataFrame, scores: DataFrame) -> tuple[DataFrame,
     key (an equal key counts as ahead) and the participants at that moment.
     """
     judged = daily_decisions(submissions, scores)
-    return place_decisions(judged, scores), admitted_rows(judged)
+    return place_decisions(judged, board_histogram(scores, ["score", "words_used"])), admitted_rows(judged)
 
 
 # ---------------------------------------------------------------------------
@@ -229,11 +237,12 @@ def call_outcomes(calls: DataFrame, attempts: DataFrame) -> DataFrame:
                         "top_word", "top_word_score", "max_chain_multiplier")
 
 
-def completion_ranks(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
-    """Rank and participants for completed calls against the board plus earlier completions."""
+def completion_ranks(outcomes: DataFrame, board_hist: DataFrame) -> DataFrame:
+    """Rank and participants for completed calls against the board plus earlier completions.
+
+    ``board_hist`` is ``board_histogram(scores, ["score"])``.
+    """
     completed = outcomes.filter(F.col("outcome") == "completed").select("event_id", "attempt_date", "ts", "score")
-    board_hist = scores.filter((F.col("game_mode") == DAILY_MODE) & F.col("score").isNotNull()) \
-        .groupBy("attempt_date", "score").agg(F.count(F.lit(1)).alias("_c"))
     codes = dense_codes(board_hist.select("score").unionByName(completed.select("score")),
                         [F.col("score").desc()], ["score"], "_code")
     board_coded = board_hist.join(codes, "score")
@@ -279,9 +288,9 @@ def completed_board_rows(outcomes: DataFrame) -> DataFrame:
         F.col("ts").alias("updated_at"))
 
 
-def ranked_outcomes(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
+def ranked_outcomes(outcomes: DataFrame, board_hist: DataFrame) -> DataFrame:
     """The outcome table's public columns with rank and participants for completed calls."""
-    ranks = completion_ranks(outcomes, scores)
+    ranks = completion_ranks(outcomes, board_hist)
     return outcomes.join(ranks, "event_id", "left").select(
         "event_id", "kind", "player_name", "attempt_date", "daily_seed", "outcome", "attempt_id", "rank",
         "participants")
@@ -291,4 +300,5 @@ def run_attempts(events: DataFrame, attempts: DataFrame, scores: DataFrame, salt
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(outcomes with ranks, updated attempts table, board rows to append)."""
     outcomes = call_outcomes(attempt_calls(events, salt), attempts)
-    return ranked_outcomes(outcomes, scores), updated_attempts(outcomes, attempts), completed_board_rows(outcomes)
+    ranked = ranked_outcomes(outcomes, board_histogram(scores, ["score"]))
+    return ranked, updated_attempts(outcomes, attempts), completed_board_rows(outcomes)

@@ -180,8 +180,10 @@ def expire_tables(spark: SparkSession, scores: DataFrame, attempts: DataFrame, d
 def submit_daily_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admit each player's first daily score per UTC day; append accepted rows to ``<out>/scores``.
 
-    The accept/reject decisions are written once to ``<out>/decisions``; the
-    appended rows and the returned outcomes are both derived from that table.
+    The accept/reject decisions are written once to ``<out>/decisions`` and
+    the board's (day, score, words) histogram to ``<out>/board_hist``; the
+    appended rows and the returned outcomes are derived from those tables, so
+    the score table is read once for decisions and once for the histogram.
     """
     out = _out(spark, "submit_daily_scores", out)
     scores = load(spark, root, "scores")
@@ -189,7 +191,8 @@ def submit_daily_scores(spark: SparkSession, root: str, out: str | None = None)
     judged.write.mode("overwrite").parquet(f"{out}/decisions")
     judged = spark.read.parquet(f"{out}/decisions")
     append_scores(spark, attempt_ops.admitted_rows(judged), f"{out}/scores")
-    return attempt_ops.place_decisions(judged, scores)
+    attempt_ops.board_histogram(scores, ["score", "words_used"]).write.mode("overwrite").parquet(f"{out}/board_hist")
+    return attempt_ops.place_decisions(judged, spark.read.parquet(f"{out}/board_hist"))
 
 
 def run_daily_attempts(spark: SparkSession, root: str, salt: str = SEED_SALT, out: str | None = None) -> DataFrame:
@@ -205,4 +208,6 @@ def run_daily_attempts(spark: SparkSession, root: str, salt: str = SEED_SALT, ou
     outcomes = spark.read.parquet(f"{out}/outcomes")
     attempt_ops.updated_attempts(outcomes, attempts).write.mode("overwrite").parquet(f"{out}/attempts")
     append_scores(spark, attempt_ops.completed_board_rows(outcomes), f"{out}/scores")
-    return attempt_ops.ranked_outcomes(outcomes, load(spark, root, "scores"))
+    attempt_ops.board_histogram(load(spark, root, "scores"), ["score"]) \
+        .write.mode("overwrite").parquet(f"{out}/board_hist")
+    return attempt_ops.ranked_outcomes(outcomes, spark.read.parquet(f"{out}/board_hist"))
