@@ -169,9 +169,11 @@ def stream_top_players(spark: SparkSession, source: DataFrame, scores: DataFrame
                              & F.col("score").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(spark, snapshots, before=batch_id)
-        if previous is None:
-            previous = stored_board(scores, k)
+        # Batch ids are consecutive, so the previous board is exactly batch_id - 1
+        # (or the stored board before the first batch): no listing of old snapshots.
+        previous_path = f"{snapshots}/{BATCH_COL}={batch_id - 1}"
+        previous = spark.read.schema(_BOARD).parquet(previous_path) if path_exists(spark, previous_path) \
+            else stored_board(scores, k)
         rows = batch.select(F.col("playerName").alias("player_name"), F.col("score").alias("best_score"),
                             F.col("received_at").alias("achieved_at"))
         merged = previous.select("player_name", "best_score", "achieved_at").unionByName(rows)
@@ -182,9 +184,9 @@ def stream_top_players(spark: SparkSession, source: DataFrame, scores: DataFrame
     return final if final is not None else stored_board(scores, k)
 
 
-def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """The newest board snapshot (optionally the newest with batch id below ``before``)."""
-    rows = read_batches(spark, folder, _BOARD, None if before is None else before - 1)
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest board snapshot."""
+    rows = read_batches(spark, folder, _BOARD)
     if rows is None:
         return None
     newest = rows.agg(F.max(BATCH_COL).alias("m")).first()["m"]
