@@ -19,6 +19,7 @@ import math
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import types as T
@@ -58,51 +59,54 @@ def _as_int(value):
     return None if value is None else int(value)
 
 
-def _merged(state: GroupState, batches: Iterator[pd.DataFrame], columns: list[str], key: str) -> dict:
-    """The key's stored events plus new ones as column lists, first copy of each ``key`` value kept."""
-    merged = {c: [] for c in columns}
-    seen = set()
+def _merged(state: GroupState, batches: Iterator[pd.DataFrame], columns: list[str], key: str) -> list:
+    """The key's stored events plus new ones as row lists, first copy of each ``key`` value kept."""
+    at = columns.index(key)
+    seen, rows = set(), []
 
-    def add(cols: dict) -> None:
-        for i, k in enumerate(cols[key]):
-            if k not in seen:
-                seen.add(k)
-                for c in columns:
-                    merged[c].append(cols[c][i])
+    def add(row) -> None:
+        if row[at] not in seen:
+            seen.add(row[at])
+            rows.append(row)
 
     if state.exists:
-        add(dict(zip(columns, (list(v) for v in state.get))))
+        for row in zip(*(list(v) for v in state.get)):
+            add(row)
     for batch in batches:
-        add({c: batch[c].tolist() for c in columns})
-    return merged
+        picks = [batch.columns.get_loc(c) for c in columns]
+        for full in batch.to_numpy(dtype=object):
+            add([full[i] for i in picks])
+    return rows
 
 
-def _typed(merged: dict, schema: T.StructType) -> tuple:
-    """Column lists typed for the state schema."""
+def _typed(rows: list, schema: T.StructType) -> tuple:
+    """Column lists typed for the state schema (pandas hands nullable numbers over as NaN)."""
     out = []
-    for field in schema.fields:
+    for j, field in enumerate(schema.fields):
         element = field.dataType.elementType
-        values = merged[field.name]
         if isinstance(element, (T.IntegerType, T.LongType)):
-            values = [_as_int(v) for v in values]
+            out.append([_as_int(r[j]) for r in rows])
         elif isinstance(element, T.BooleanType):
-            values = [None if _clean(v) is None else bool(v) for v in values]
+            out.append([None if _clean(r[j]) is None else bool(r[j]) for r in rows])
         else:
-            values = [_clean(v) for v in values]
-        out.append(values)
+            out.append([_clean(r[j]) for r in rows])
     return tuple(out)
 
 
+def _frame(rows: list, schema: T.StructType) -> pd.DataFrame:
+    """Output rows as one object-typed frame; Arrow converts each column to the declared type."""
+    names = [f.name for f in schema.fields]
+    return pd.DataFrame(np.array(rows, dtype=object).reshape(len(rows), len(names)), columns=names)
+
+
 def chain_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Replay one game's chain rule over all its events and emit each event's answer."""
-    columns = CHAIN_INPUT[1:]
-    merged = _merged(state, batches, columns, "seq")
-    typed = _typed(merged, CHAIN_STATE)
+    typed = _typed(_merged(state, batches, CHAIN_INPUT[1:], "seq"), CHAIN_STATE)
     state.update(typed)
     seqs, times, kinds, valids, bases = typed
     order = sorted(range(len(seqs)), key=lambda i: (times[i], seqs[i]))
     last_t, misses, level, score, words = None, 0, 0, 0, 0
-    out = {f.name: [] for f in CHAIN_OUTPUT.fields}
+    rows = []
     for i in order:
         is_valid = multiplier = points = None
         if kinds[i] == "miss":
@@ -115,9 +119,8 @@ def chain_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                 last_t, misses = t, 0
                 multiplier, points = level, level * bases[i]
                 score, words = score + points, words + 1
-        for name, value in zip(out, (key[0], seqs[i], is_valid, multiplier, points, score, words)):
-            out[name].append(value)
-    yield pd.DataFrame(out)
+        rows.append((key[0], seqs[i], is_valid, multiplier, points, score, words))
+    yield _frame(rows, CHAIN_OUTPUT)
 
 
 ATTEMPT_INPUT = ["player_name", "attempt_date", "daily_seed", "event_id", "kind", "ts_us", "score", "words_used",
@@ -140,6 +143,15 @@ ATTEMPT_OUTPUT = T.StructType([
 ])
 
 
+class _EmptyState:
+    """Stands in for the state of keys whose calls are answered without keeping them."""
+
+    exists = False
+
+
+_NO_STATE = _EmptyState()
+
+
 def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Replay one (player, day, seed) key's start and complete calls in (ts, id) order.
 
@@ -153,12 +165,11 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     columns = [f.name for f in ATTEMPT_STATE.fields]
     stored = []
     if player is None:
-        merged = {c: [v for b in batches for v in b[c].tolist()] for c in columns}
-        typed = _typed(merged, ATTEMPT_STATE)
+        typed = _typed(_merged(_NO_STATE, iter(batches), columns, "event_id"), ATTEMPT_STATE)
     else:
         first = batches[0]
-        stored_ids = first["stored_ids"].iloc[0]
-        stored_done = first["stored_done"].iloc[0]
+        stored_ids = first.iat[0, first.columns.get_loc("stored_ids")]
+        stored_done = first.iat[0, first.columns.get_loc("stored_done")]
         typed = _typed(_merged(state, iter(batches), columns, "event_id"), ATTEMPT_STATE)
         state.update(typed)
         starts = {e for e, k in zip(typed[0], typed[1]) if k == "start"}
@@ -166,7 +177,7 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
             stored = [(int(i), bool(_clean(d))) for i, d in zip(stored_ids, stored_done) if int(i) not in starts]
     event_ids, kinds, times, scores, words, top_words, top_scores, chains = typed
     attempt_id, completed = stored[0] if stored else (None, False)
-    out = {f.name: [] for f in ATTEMPT_OUTPUT.fields}
+    rows = []
     for i in sorted(range(len(event_ids)), key=lambda j: (times[j], event_ids[j])):
         matched = None
         if player is None:
@@ -186,8 +197,6 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         else:
             completed = True
             outcome, matched = "completed", attempt_id
-        row = (event_ids[i], kinds[i], player, day, seed, outcome, matched, times[i], scores[i], words[i],
-               top_words[i], top_scores[i], chains[i])
-        for name, value in zip(out, row):
-            out[name].append(value)
-    yield pd.DataFrame(out)
+        rows.append((event_ids[i], kinds[i], player, day, seed, outcome, matched, times[i], scores[i], words[i],
+                     top_words[i], top_scores[i], chains[i]))
+    yield _frame(rows, ATTEMPT_OUTPUT)
