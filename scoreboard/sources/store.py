@@ -63,15 +63,16 @@ def append_scores(spark: SparkSession, rows: DataFrame, path: str) -> None:
 
 
 def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
-    """Append rejected submissions not yet quarantined (by id) to ``path``, partitioned by UTC day.
+    """Append rejected submissions not yet quarantined (by id) to ``path``, partitioned by UTC month.
 
     A re-delivered submission carries the same ``received_at``, so the
-    duplicate check only reads the days the new rejects fall on.
+    duplicate check only reads the months the new rejects fall in.  Rejects
+    are few, so months keep the folder count low.
     """
-    dated = rejects.withColumn("received_day", F.to_date("received_at"))
+    dated = rejects.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
     stored = spark.read.parquet(path) if has_table(spark, path) else None
-    fresh = new_rows(dated, stored, ["submission_id"], ["received_day"])
-    partitioned_write(fresh, ["received_day"]).mode("append").parquet(path)
+    fresh = new_rows(dated, stored, ["submission_id"], ["received_month"])
+    partitioned_write(fresh, ["received_month"]).mode("append").parquet(path)
 
 
 def partitioned_write(df: DataFrame, columns: Sequence[str]):
