@@ -62,3 +62,15 @@ def test_scan_and_views(spark):
     assert df.columns == ["id", "score"]
     register_views(spark, root, ["scores"])
     assert spark.sql("SELECT count(*) FROM scores").first()[0] == df.count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path):
+    from scoreboard.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"daily_top", "run_daily_attempts", "stream_attempts", "seed_audit"} <= set(jobs)
+    assert "load" not in jobs and "write_daily_boards" not in jobs
+    main(["daily_top", data_root("sf0.001"), "--out", str(tmp_path / "top")])
+    from pyspark.sql import SparkSession
+
+    assert SparkSession.getActiveSession().read.parquet(str(tmp_path / "top")).count() > 0
