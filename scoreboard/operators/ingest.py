@@ -95,6 +95,35 @@ def _int_field(c: Column) -> Column:
     return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("int"))
 
 
+def offline_entries(lists: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
+    """Typed entries of JSON score arrays in ``value_col`` (one row per element, with its position).
+
+    Null, blank or unreadable values and non-arrays give no entries.
+    """
+    value = F.col(value_col)
+    parsed = F.from_json(value, T.ArrayType(schemas.OFFLINE_ENTRY), {"mode": "PERMISSIVE"})
+    readable = value.isNotNull() & (F.trim(value) != "") & F.ltrim(value).startswith("[")
+    exploded = lists.filter(readable).select(*keep, F.posexplode(parsed).alias("pos", "e"))
+    e = F.col("e")
+    return exploded.select(
+        *keep, F.col("pos").cast("int"), e["id"].alias("entry_id"), e["player_name"].alias("player_name"),
+        _int_field(e["score"]).alias("score"), _int_field(e["words_used"]).alias("words_used"),
+        e["top_word"].alias("top_word"), _int_field(e["top_word_score"]).alias("top_word_score"),
+        e["game_mode"].alias("game_mode"), _int_field(e["game_duration_seconds"]).alias("game_duration_seconds"),
+        _int_field(e["max_chain_multiplier"]).alias("max_chain_multiplier"),
+        e["created_at"].try_cast("timestamp").alias("created_at"))
+
+
+def read_offline_export(spark, path: str) -> DataFrame:
+    """Entries of offline lists written one JSON array per line (as ``offline_lists`` produces).
+
+    A missing list is an empty one: a line that is blank or not an array
+    contributes nothing.
+    """
+    lines = spark.read.text(path)
+    return offline_entries(lines, "value", [])
+
+
 def parse_offline_lists(storage: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(entries, unreadable) from browser storage rows holding offline score lists.
 
@@ -111,16 +140,10 @@ def parse_offline_lists(storage: DataFrame) -> tuple[DataFrame, DataFrame]:
                          F.when(~blank & is_array, parsed).alias("_entries"), blank.alias("_blank"))
     unreadable = staged.filter(~F.col("_blank") & F.col("_entries").isNull()) \
         .select("device_id", "captured_at", "raw")
-    exploded = staged.filter(F.col("_entries").isNotNull()) \
-        .select("device_id", "captured_at", F.posexplode("_entries").alias("pos", "e"))
-    e = F.col("e")
-    entries = exploded.select(
-        "device_id", F.col("pos").cast("int"), e["id"].alias("entry_id"), e["player_name"].alias("player_name"),
-        _int_field(e["score"]).alias("score"), _int_field(e["words_used"]).alias("words_used"),
-        e["top_word"].alias("top_word"), _int_field(e["top_word_score"]).alias("top_word_score"),
-        e["game_mode"].alias("game_mode"), _int_field(e["game_duration_seconds"]).alias("game_duration_seconds"),
-        _int_field(e["max_chain_multiplier"]).alias("max_chain_multiplier"),
-        e["created_at"].try_cast("timestamp").alias("created_at"), "captured_at")
+    readable = staged.filter(F.col("_entries").isNotNull()).select("device_id", "captured_at", "raw")
+    entries = offline_entries(readable, "raw", ["device_id", "captured_at"]).select(
+        "device_id", "pos", "entry_id", "player_name", "score", "words_used", "top_word", "top_word_score",
+        "game_mode", "game_duration_seconds", "max_chain_multiplier", "created_at", "captured_at")
     return entries, unreadable
 
 

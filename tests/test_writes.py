@@ -121,3 +121,19 @@ def test_publish_rerun_replaces_a_day(spark, scratch_dir):
     again = boards.read_daily_boards(spark, scratch_dir)
     assert again.count() == n
     assert sorted(map(tuple, again.filter(F.col("attempt_date") == "2025-11-30").collect())) == one_day
+
+
+def test_offline_export_reads_back_exactly(spark, scratch_dir):
+    from scoreboard.operators.ingest import read_offline_export
+
+    root = data_root(ROOT_SCALE)
+    maintenance.export_offline_lists(spark, root, out=scratch_dir)
+    entries = read_offline_export(spark, os.path.join(scratch_dir, "lists"))
+    got = sorted(tuple(r) for r in entries.select(
+        F.col("entry_id").cast("long"), "player_name", "score", "words_used", "top_word", "top_word_score",
+        "game_mode", "game_duration_seconds", "max_chain_multiplier", "created_at").collect())
+    want = sorted(tuple(r) for r in load(spark, root, "scores").filter(F.col("player_name").isNotNull()).select(
+        "id", "player_name", "score", "words_used", F.coalesce("top_word", F.lit("")),
+        F.coalesce("top_word_score", F.lit(0)), "game_mode", F.coalesce("game_duration_seconds", F.lit(0)),
+        F.coalesce("max_chain_multiplier", F.lit(0)), F.date_trunc("millisecond", "created_at")).collect())
+    assert got == want
