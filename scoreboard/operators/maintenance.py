@@ -48,6 +48,22 @@ def expire_daily(scores: DataFrame, attempts: DataFrame, day: str, keep: int = 3
     return kept_scores, kept_attempts, counts
 
 
+def retention_preview(scores: DataFrame, attempts: DataFrame, day: str, keep: int = 30) -> DataFrame:
+    """Per expiring day: daily-board and attempts rows the retention rule would remove.
+
+    Both tables are reduced to per-day counts first; the two small count
+    tables are then combined with a union and one more aggregate.
+    """
+    board = scores.filter((F.col("game_mode") == DAILY_MODE) & expired(day, keep)) \
+        .groupBy("attempt_date").agg(F.count(F.lit(1)).alias("board_rows"),
+                                     F.lit(0).cast("long").alias("attempt_rows"))
+    tried = attempts.filter(expired(day, keep)) \
+        .groupBy("attempt_date").agg(F.lit(0).cast("long").alias("board_rows"),
+                                     F.count(F.lit(1)).alias("attempt_rows"))
+    return board.unionByName(tried).groupBy("attempt_date").agg(
+        F.sum("board_rows").cast("long").alias("board_rows"), F.sum("attempt_rows").cast("long").alias("attempt_rows"))
+
+
 def route_legacy(legacy: DataFrame) -> DataFrame:
     """One row per distinct legacy id with its target table (null when it cannot be routed).
 

@@ -57,6 +57,15 @@ FROM (SELECT count(*) AS n FROM scores WHERE game_mode = 'daily_challenge' AND a
      (SELECT count(*) AS n FROM attempts WHERE attempt_date < DATE '2025-10-31') a
 """
 
+RETENTION_PREVIEW_SQL = """
+WITH b AS (SELECT attempt_date, count(*) AS n FROM scores
+           WHERE game_mode = 'daily_challenge' AND attempt_date < DATE '2025-10-31' GROUP BY 1),
+a AS (SELECT attempt_date, count(*) AS n FROM attempts WHERE attempt_date < DATE '2025-10-31' GROUP BY 1)
+SELECT coalesce(b.attempt_date, a.attempt_date) AS attempt_date, coalesce(b.n, 0) AS board_rows,
+       coalesce(a.n, 0) AS attempt_rows
+FROM b FULL OUTER JOIN a ON b.attempt_date = a.attempt_date
+"""
+
 SUBMIT_DAILY_SCORES_SQL = """
 WITH s AS (SELECT DISTINCT submission_id, playerName AS player_name, score, wordsUsed AS w, received_at,
                   CAST(received_at AS DATE) AS d
@@ -168,6 +177,11 @@ def expire_daily_data(spark: SparkSession, root: str, day: str = BOARD_DAY, keep
     return counts
 
 
+def retention_preview(spark: SparkSession, root: str, day: str = BOARD_DAY, keep: int = 30) -> DataFrame:
+    """Per expiring day: daily-board and attempts rows the retention rule would remove (nothing is written)."""
+    return maintenance.retention_preview(load(spark, root, "scores"), load(spark, root, "attempts"), day, keep)
+
+
 def expire_tables(spark: SparkSession, scores: DataFrame, attempts: DataFrame, day: str, keep: int,
                   out: str) -> DataFrame:
     """Write ``<out>/scores`` and ``<out>/attempts`` without expired rows; return the removal counts."""

@@ -53,6 +53,7 @@ CASES = [
     (maintenance.ingest_submissions, maintenance.INGEST_SUBMISSIONS_SQL),
     (maintenance.migrate_legacy_scores, maintenance.MIGRATE_LEGACY_SCORES_SQL),
     (maintenance.expire_daily_data, maintenance.EXPIRE_DAILY_DATA_SQL),
+    (maintenance.retention_preview, maintenance.RETENTION_PREVIEW_SQL),
     (maintenance.submit_daily_scores, maintenance.SUBMIT_DAILY_SCORES_SQL),
     (live.stream_ingest_submissions, maintenance.INGEST_SUBMISSIONS_SQL),
     (live.stream_daily_admission, live.STREAM_DAILY_ADMISSION_SQL),

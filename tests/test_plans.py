@@ -23,7 +23,7 @@ BATCH_JOBS = [
     gameplay.running_scores, gameplay.summarize_games, gameplay.chain_statistics, reports.seed_audit, gameplay.plays_to_board, gameplay.score_tap_words,
     players.derive_player_ids, players.resolve_players,
     maintenance.migrate_legacy_scores, maintenance.export_offline_lists, maintenance.ingest_offline_scores,
-    maintenance.submit_daily_scores, maintenance.run_daily_attempts,
+    maintenance.submit_daily_scores, maintenance.run_daily_attempts, maintenance.retention_preview,
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
