@@ -36,6 +36,8 @@ PARTS = 16
 MAX_SHARED = 4
 #: Cost of verifying a candidate, in entries read from the lists of shingles.
 VERIFY_COST = 20
+#: Share of a set's prefix that a hub must have to be worth verifying.
+HUB_SHARE = 0.3
 
 COUNTS = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 PREFIX = T.StructType([T.StructField("set", T.LongType()), T.StructField("n_shingles", T.LongType()),
@@ -152,13 +154,15 @@ def _to_hubs(entries: DataFrame, percent: int) -> DataFrame:
     """Each set with the hub it shares most shingles with.
 
     The hub of a shingle and size range is the set whose own shingles are the most frequent.  Among near copies
-    that is the one with the fewest changes, which is the closest to all others.
+    that is the one with the fewest changes, which is the closest to all others.  Hubs that share less than
+    ``HUB_SHARE`` of the set's prefix are passed over, as the second pass finds what this one leaves.
     """
     banded = entries.withColumn("band", F.floor(F.log("n") / -F.log(F.lit(percent / 100))))
     hubs = banded.groupBy("shingle", "band").agg(F.max_by("set", F.struct("common", "set")).alias("hub"), F.count(F.lit(1)).alias("members")) \
         .filter("members > 1").drop("members")
-    return banded.join(hubs, ["shingle", "band"]).filter("set != hub").groupBy("set", "hub").count() \
-        .groupBy("set").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")) \
+    return banded.join(hubs, ["shingle", "band"]).filter("set != hub") \
+        .groupBy("set", "hub").agg(F.count(F.lit(1)).alias("count"), F.first("length").alias("length")) \
+        .filter(F.col("count") >= HUB_SHARE * F.col("length")).groupBy("set").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")) \
         .select(F.col("set").alias("a"), F.col("hub").alias("b"))
 
 
@@ -166,7 +170,8 @@ def _across(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different components whose prefixes share enough shingles.
 
     Of a shingle's sets, those outside its commonest component are held against all of its sets.  The smaller
-    set of a linked pair lacks fewer shingles, so only the early ones of its prefix count.
+    set of a linked pair lacks fewer shingles, so only the early ones of its prefix count.  Shingles behind the
+    compared ones can add no more than their number, which rules out most pairs that fall short.
     """
     sizes = entries.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
@@ -174,13 +179,21 @@ def _across(entries: DataFrame, percent: int) -> DataFrame:
     marked = entries.join(main.drop("components"), "shingle")
     few, every = marked.filter("component != main").alias("x"), marked.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set") < F.col("y.set"))
-    smaller = F.struct("x.n", "x.set") < F.struct("y.n", "y.set")
+
+    def of(side: str) -> Column:
+        """Compared entries of one side: the early ones of the smaller set, all of the other's prefix."""
+        other = "y" if side == "x" else "x"
+        small = F.struct(f"{side}.n", f"{side}.set") < F.struct(f"{other}.n", f"{other}.set")
+        return F.when(small, F.col(f"{side}.early")).otherwise(F.col(f"{side}.length"))
+
+    common = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
+    behind = F.greatest(F.col("x.n") - of("x"), F.col("y.n") - of("y"))
     return few.join(every, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                    & once & F.when(smaller, F.col("x.early")).otherwise(F.col("y.early"))
+                    & once & (F.col("x.at") < of("x")) & (F.col("y.at") < of("y"))
                     & _near_size("x.n", "y.n", percent)) \
         .groupBy(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("met"), F.min(F.least("x.shared", "y.shared")).alias("shared")) \
-        .filter("met >= shared").select("a", "b")
+        .agg(F.count(F.lit(1)).alias("met"), F.min(F.greatest(F.least("x.shared", "y.shared"), common - behind)).alias("least")) \
+        .filter("met >= least").select("a", "b")
 
 
 def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -197,8 +210,8 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     sets = rows.filter("set is not null").groupBy("set").agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("shared").alias("shared"),
         F.first("common").alias("common"), F.first("prefix").alias("prefix"))
-    entries = stored(sets.select("set", "n", "shared", "common", F.posexplode("prefix").alias("at", "shingle"))
-                     .withColumn("early", F.col("at") < _unlike(F.col("n"), percent) + F.col("shared")).drop("at"))
+    entries = stored(sets.select("set", "n", "shared", "common", F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "shingle"))
+                     .withColumn("early", F.least("length", _unlike(F.col("n"), percent) + F.col("shared"))))
     tied = _verified(stored(_to_hubs(entries, percent)), texts, sets, size, percent)
     links = stored(tied)
     found = connected_components(links)
