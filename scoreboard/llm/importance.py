@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard.llm.tables import read, row_key, share_code
-from scoreboard.llm.words import WORDS_AND_SIGNS, Words, combine, split_words, text_bytes, with_computed
+from scoreboard.llm.words import WORDS_AND_SIGNS, Words, combine, in_small_parts, split_words, text_bytes, with_computed
 from scoreboard.operators.ranking import rank_rows
 from scoreboard.operators.sizing import broadcast_if_small
 
@@ -47,7 +47,7 @@ def count_features(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in in_small_parts(batches):
             feature, text = _features(split_words(text_bytes(batch.column("text")), WORDS_AND_SIGNS), buckets)
             trusted = np.array([bool(x) for x in batch.column("trusted").to_pylist()], bool)
             raw += np.bincount(feature, minlength=buckets)

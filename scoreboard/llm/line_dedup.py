@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scoreboard.llm.tables import read, row_key, stored
 from scoreboard.operators.sizing import broadcast_if_small
@@ -25,43 +26,47 @@ MIN_WORDS = 5
 MIN_WORDS_EDITED = 10
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(F.lower(line)), r"\s+")
+def _word_count(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Rows (line, words, place) of all lines long enough; ``place`` orders them by document and position."""
+    """Rows (line, content, n, place) of all lines long enough; ``place`` orders them by document and position."""
     return docs.select("doc_id", row_key("doc_id", "text").alias("row"),
-                       F.posexplode(F.split("text", "\n")).alias("at", "_text")) \
-        .select(F.struct("doc_id", "row", "at").alias("place"), _words(F.col("_text")).alias("words")) \
-        .filter(F.size("words") >= min_words) \
-        .select(F.xxhash64("words").alias("line"), "words", "place")
+                       F.posexplode(F.split("text", "\n")).alias("at", "whole")) \
+        .select("doc_id", "row", "at", F.trim("whole").alias("content")) \
+        .withColumn("n", _word_count(F.col("content"))).filter(F.col("n") >= min_words) \
+        .select(F.xxhash64("content").alias("line"), "content", "n", F.struct("doc_id", "row", "at").alias("place"))
 
 
-def _halves(words: Column) -> Column:
+def _halves() -> Column:
     """Keys of a line's first and last half, such that lines one edit apart share one of them."""
-    n = F.size(words)
-    even, odd = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    first = [F.xxhash64(F.lit(1), F.slice(words, F.lit(1), size)) for size in (even, odd)]
-    last = [F.xxhash64(F.lit(2), F.slice(words, n - size + 1, size)) for size in (n - even, n - 1 - odd)]
-    return F.array_distinct(F.array(*first, *last))
+    sizes = ["n div 2", "(n - 1) div 2", "-(n - n div 2)", "-(n - 1 - (n - 1) div 2)"]
+    return F.array_distinct(F.array(*[F.xxhash64(F.lit(k // 2), F.expr(f"substring_index(content, ' ', int({size}))"))
+                                      for k, size in enumerate(sizes)]))
 
 
-def _variants(words: Column) -> Column:
-    """Keys of a line and of its variants, as structs (key, role).
+def _variants(lines: DataFrame) -> DataFrame:
+    """Rows (line, place, key, role) for each line and each of its variants.
 
     Role 0: one word deleted, with its position, to meet lines with another word there.  Role 1: one word
-    deleted, to meet lines that lack it, which are the same key's role 2.
+    deleted, to meet lines that lack it, which are the same key's role 2.  A sequence's key combines hashes of
+    its words and their positions by exclusive or, so running totals give all variants of a line at once.
     """
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    places = F.sequence(F.lit(1), F.size(words))
+    words = lines.select("line", "place", F.posexplode("words").alias("i", "word")) \
+        .select("line", "place", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+    whole = Window.partitionBy("line")
+    so_far = whole.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rest = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here")) \
+        .bitwiseXOR(F.bit_xor("moved").over(whole)).bitwiseXOR(F.bit_xor("moved").over(so_far))
 
-    def key(role: int, value: Column) -> Column:
-        return F.struct(value.alias("key"), F.lit(role).alias("role"))
+    def entry(role: int, key: Column) -> Column:
+        return F.struct(key.alias("key"), F.lit(role).alias("role"))
 
-    rest = F.transform(places, lambda i: F.xxhash64(F.slice(hashed, F.lit(1), i - 1), F.slice(hashed, i + 1, F.size(hashed))))
-    return F.concat(F.transform(rest, lambda r, i: key(0, F.xxhash64(r, i))), F.transform(rest, lambda r: key(1, r)),
-                    F.array(key(2, F.xxhash64(hashed, F.array().cast("array<bigint>")))))
+    entries = F.array(entry(0, F.xxhash64("rest", "i")), entry(1, F.col("rest")),
+                      F.when(F.col("i") == 0, entry(2, F.col("all"))))
+    return words.select("line", "place", "i", rest.alias("rest"), F.bit_xor("here").over(whole).alias("all")) \
+        .select("line", "place", F.inline(F.array_compact(entries)))
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -76,7 +81,7 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
     """Rows (line, place) of the lines that stay, of those with ``min_words`` words or more."""
     lines = _lines(docs, min_words)
-    halves = F.when(F.size("words") >= min_words_edited, _halves(F.col("words")))
+    halves = F.when(F.col("n") >= min_words_edited, _halves())
     distinct = stored(lines.select("line", "place", halves.alias("halves"))
                       .groupBy("line").agg(F.min("place").alias("place"), F.first("halves").alias("halves")))
     half = distinct.select("line", F.explode("halves").alias("half"))
@@ -84,9 +89,8 @@ def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: i
     near = stored(half.join(shared, "half", "left_semi").select("line").distinct())
 
     words = stored(lines.join(broadcast_if_small(near), "line", "left_semi")
-                   .groupBy("line").agg(F.min("place").alias("place"), F.first("words").alias("words")))
-    variants = words.select("line", "place", F.explode(_variants(F.col("words"))).alias("v")) \
-        .select("line", "place", "v.key", "v.role")
+                   .groupBy("line").agg(F.min("place").alias("place"), F.split(F.first("content"), " ").alias("words")))
+    variants = stored(_variants(words))
     entry = F.struct("place", "line")
     earliest = variants.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), *[F.min(F.when(F.col("role") == r, entry)).alias(f"e{r}") for r in range(3)]) \
@@ -104,7 +108,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
                           min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
     """``docs`` with every line cut from ``text`` that an earlier line of the corpus repeats, plus ``lines_cut``.
 
-    Lines are compared without regard to case and spacing.  Of equal lines the first stays, by document id
+    Lines are compared without the spaces around them; single spaces part words.  Of equal lines the first stays, by document id
     and position; a line of ``min_words_edited`` words or more also goes when an earlier line is one word edit
     away, whether that one stays or not.  Lines under ``min_words`` words stay.  Null and empty texts stay as
     they are, and rows equal in id and text are treated alike.  A column named ``lines_cut`` is replaced.
@@ -112,7 +116,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     kept = first_lines(docs, min_words, min_words_edited) \
         .groupBy(F.col("place.row").alias("_row")).agg(F.collect_set("place.at").alias("_kept"))
     lines = F.split("text", "\n")
-    places = F.transform(lines, lambda line, i: F.when(F.size(_words(line)) < min_words, i))
+    places = F.transform(lines, lambda line, i: F.when(_word_count(F.trim(line)) < min_words, i))
     stay = F.array_sort(F.array_union(F.array_compact(places), F.coalesce("_kept", F.array().cast("array<int>"))))
     columns = [c for c in docs.columns if c != "lines_cut"]
     return docs.withColumn("_key", row_key("doc_id", "text")) \

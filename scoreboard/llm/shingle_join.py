@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from scoreboard.llm.components import connected_components
 from scoreboard.llm.tables import read, row_key, share_code, stored
-from scoreboard.llm.words import SPACED, combine, mix, split_words, text_bytes, with_computed
+from scoreboard.llm.words import SPACED, combine, in_small_parts, mix, split_words, text_bytes, with_computed
 from scoreboard.operators.sizing import broadcast_if_small
 
 #: Cells that shingles are counted in.  Sharing a cell only blurs the order, which any order would serve.
@@ -64,7 +64,7 @@ def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents' shingles fall in each cell, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
-        for batch in batches:
+        for batch in in_small_parts(batches):
             sets = _shingles(text_bytes(batch.column("text")), size)
             total += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in np.split(total, PARTS)])],
@@ -196,6 +196,15 @@ def _across(entries: DataFrame, percent: int) -> DataFrame:
         .filter("met >= least").select("a", "b")
 
 
+def _shared_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each shingle of each prefix, of those shingles that several prefixes hold."""
+    entries = sets.select("set", F.posexplode("prefix").alias("at", "shingle"))
+    several = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1").select("shingle")
+    about = sets.select("set", "n", "shared", "common", F.size("prefix").alias("length")) \
+        .withColumn("early", F.least("length", _unlike(F.col("n"), percent) + F.col("shared")))
+    return entries.join(several, "shingle").join(about, "set")
+
+
 def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, row, n_shingles, component_id): the groups of documents linked by similar shingle sets.
 
@@ -210,8 +219,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     sets = rows.filter("set is not null").groupBy("set").agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("shared").alias("shared"),
         F.first("common").alias("common"), F.first("prefix").alias("prefix"))
-    entries = stored(sets.select("set", "n", "shared", "common", F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "shingle"))
-                     .withColumn("early", F.least("length", _unlike(F.col("n"), percent) + F.col("shared"))))
+    entries = stored(_shared_entries(sets, percent))
     tied = _verified(stored(_to_hubs(entries, percent)), texts, sets, size, percent)
     links = stored(tied)
     found = connected_components(links)
@@ -231,7 +239,7 @@ def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     Texts without words all stay, and so do rows repeated whole with the id that stays.
     """
     kept = group_similar(docs, size, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row").distinct()
-    return docs.withColumn("_row", row_key("doc_id", "text")).join(kept, F.col("_row") == F.col("row"), "left_semi").drop("_row")
+    return docs.withColumn("_row", row_key("doc_id", "text")).join(broadcast_if_small(kept), F.col("_row") == F.col("row"), "left_semi").drop("_row")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -150,6 +150,14 @@ def text_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(kind).to_pylist()
 
 
+def in_small_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, since hashing takes many times the memory of a text."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(size, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def with_computed(df: DataFrame, added: StructType,
                   compute: Callable[[], Callable[[pa.RecordBatch], Sequence[pa.Array]]]) -> DataFrame:
     """``df`` plus the columns ``added``, which ``compute()`` returns for each Arrow batch.
@@ -162,7 +170,7 @@ def with_computed(df: DataFrame, added: StructType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_batch = compute()
-        for batch in batches:
+        for batch in in_small_parts(batches):
             new = of_batch(batch)
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *new], [*names, *added.names])
 
