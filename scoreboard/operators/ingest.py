@@ -40,14 +40,17 @@ def normalize_submissions(submissions: DataFrame) -> DataFrame:
     free_chain = F.coalesce(round_half_up(chain), F.lit(0))
     free_duration = F.coalesce(round_half_up(F.col("gameDurationSeconds")), F.lit(0))
     is_daily = mode == DAILY_MODE
+    sent_chain = F.when(is_daily, daily_chain).otherwise(free_chain)
+    too_large = (sent_chain.isNotNull() & sent_chain.try_cast("int").isNull()) \
+        | (~F.coalesce(is_daily, F.lit(False)) & free_duration.try_cast("int").isNull())
     return subs.select(
         F.col("submission_id").alias("id"),
         F.col("playerName").alias("player_name"),
         "score",
         F.col("wordsUsed").alias("words_used"),
         mode.alias("game_mode"),
-        F.when(is_daily, F.lit(None).cast("int")).otherwise(free_duration.cast("int")).alias("game_duration_seconds"),
-        F.when(is_daily, daily_chain.try_cast("int")).otherwise(free_chain.cast("int")).alias("max_chain_multiplier"),
+        F.when(is_daily, F.lit(None).cast("int")).otherwise(free_duration.try_cast("int")).alias("game_duration_seconds"),
+        F.when(is_daily, daily_chain.try_cast("int")).otherwise(free_chain.try_cast("int")).alias("max_chain_multiplier"),
         F.coalesce(F.col("topWord"), F.lit("")).alias("top_word"),
         F.coalesce(F.col("topWordScore"), F.lit(0)).alias("top_word_score"),
         utc_date("received_at").alias("attempt_date"),
@@ -56,6 +59,7 @@ def normalize_submissions(submissions: DataFrame) -> DataFrame:
         F.col("received_at").alias("updated_at"),
         # Kept for validation only.
         (is_daily & daily_chain.isNotNull() & (daily_chain != F.floor(daily_chain))).alias("_fractional_chain"),
+        too_large.alias("_out_of_range"),
     )
 
 
@@ -70,6 +74,7 @@ def rejection_reasons() -> Column:
         (F.char_length("top_word") > MAX_TOP_WORD, "top_word_too_long"),
         (F.char_length("daily_seed") > MAX_SEED, "daily_seed_too_long"),
         (F.col("_fractional_chain"), "fractional_daily_chain"),
+        (F.col("_out_of_range"), "number_out_of_range"),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(label)) for cond, label in checks]))
 
@@ -95,15 +100,20 @@ def _int_field(c: Column) -> Column:
     return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("int"))
 
 
+def _offline_objects(value: Column) -> Column:
+    """The elements of a JSON array as texts; null unless the whole value is a readable array."""
+    whole = value.rlike(r"(?s)^\s*\[.*\]\s*$")
+    return F.when(whole, F.from_json(value, T.ArrayType(T.StringType()), {"mode": "PERMISSIVE"}))
+
+
 def offline_entries(lists: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
-    """Typed entries of JSON score arrays in ``value_col`` (one row per element, with its position).
+    """Typed entries of JSON score arrays in ``value_col`` (one row per object, with its position).
 
-    Null, blank or unreadable values and non-arrays give no entries.
+    Elements that are no objects are passed over; null, blank or unreadable values and non-arrays give no entries.
     """
-    value = F.col(value_col)
-    parsed = F.from_json(value, T.ArrayType(schemas.OFFLINE_ENTRY), {"mode": "PERMISSIVE"})
-    readable = value.isNotNull() & (F.trim(value) != "") & F.ltrim(value).startswith("[")
-    exploded = lists.filter(readable).select(*keep, F.posexplode(parsed).alias("pos", "e"))
+    elements = lists.select(*keep, F.posexplode(_offline_objects(F.col(value_col))).alias("pos", "_element"))
+    exploded = elements.filter(F.col("_element").startswith("{")) \
+        .withColumn("e", F.from_json("_element", schemas.OFFLINE_ENTRY))
     e = F.col("e")
     return exploded.select(
         *keep, F.col("pos").cast("int"), e["id"].alias("entry_id"), e["player_name"].alias("player_name"),
@@ -124,29 +134,53 @@ def read_offline_export(spark, path: str) -> DataFrame:
     return offline_entries(lines, "value", [])
 
 
+def offline_list_rows(storage: DataFrame) -> DataFrame:
+    """Every captured offline list once: (device_id, captured_at, raw, latest).
+
+    ``latest`` marks the list that a device captured last; a device may have been captured several times.
+    """
+    rows = storage.filter(F.col("storage_key") == OFFLINE_KEY) \
+        .select("device_id", "captured_at", F.col("storage_value").alias("raw")).distinct()
+    last = rows.groupBy(F.col("device_id").alias("_device")).agg(
+        F.max(F.struct("captured_at", "raw")).alias("_last"))
+    return rows.join(last, F.col("device_id").eqNullSafe(F.col("_device"))).select(
+        "device_id", "captured_at", "raw", F.struct("captured_at", "raw").eqNullSafe(F.col("_last")).alias("latest"))
+
+
 def parse_offline_lists(storage: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(entries, unreadable) from browser storage rows holding offline score lists.
 
-    Entries carry device_id, captured_at and their 0-based position in the
-    list.  Null or blank values hold no list; values that are not a readable
-    JSON array are returned as unreadable with device_id and captured_at.
+    Entries carry device_id, captured_at, their 0-based position in the list and whether the list is the
+    device's ``latest``.  Null or blank values hold no list; values that are not a readable JSON array are
+    returned as unreadable with device_id and captured_at.
     """
-    rows = storage.filter(F.col("storage_key") == OFFLINE_KEY).dropDuplicates(["device_id", "storage_key"])
-    value = F.col("storage_value")
-    parsed = F.from_json(value, T.ArrayType(schemas.OFFLINE_ENTRY), {"mode": "PERMISSIVE"})
-    blank = value.isNull() | (F.trim(value) == "")
-    is_array = F.ltrim(value).startswith("[")
-    staged = rows.select("device_id", "captured_at", value.alias("raw"),
-                         F.when(~blank & is_array, parsed).alias("_entries"), blank.alias("_blank"))
-    unreadable = staged.filter(~F.col("_blank") & F.col("_entries").isNull()) \
-        .select("device_id", "captured_at", "raw")
-    readable = staged.filter(F.col("_entries").isNotNull()).select("device_id", "captured_at", "raw")
-    entries = offline_entries(readable, "raw", ["device_id", "captured_at"]).select(
+    lists = offline_list_rows(storage)
+    blank = F.col("raw").isNull() | F.col("raw").rlike(r"^\s*$")
+    unreadable = lists.filter(~blank & _offline_objects(F.col("raw")).isNull()).drop("latest")
+    entries = offline_entries(lists, "raw", ["device_id", "captured_at", "latest"]).select(
         "device_id", "pos", "entry_id", "player_name", "score", "words_used", "top_word", "top_word_score",
-        "game_mode", "game_duration_seconds", "max_chain_multiplier", "created_at", "captured_at")
+        "game_mode", "game_duration_seconds", "max_chain_multiplier", "created_at", "captured_at", "latest")
     return entries, unreadable
 
 
+def entry_key() -> Column:
+    """What makes an offline entry one: its device and id, or its place in a captured list if it has no id."""
+    own = F.when(F.col("entry_id").isNotNull(), F.struct(F.col("entry_id").alias("id"), F.lit(None).cast("timestamp").alias("at"),
+                                                         F.lit(None).cast("int").alias("pos"))) \
+        .otherwise(F.struct(F.lit(None).cast("string").alias("id"), F.col("captured_at").alias("at"), F.col("pos").alias("pos")))
+    return F.sha2(F.to_json(F.struct("device_id", own.alias("own"))), 256)
+
+
+def offline_scores(entries: DataFrame) -> DataFrame:
+    """Offline entries with ``entry_key`` as rows of the score table; those that break its rules are left out."""
+    created = F.coalesce("created_at", "captured_at")
+    rows = entries.withColumns({
+        "id": F.xxhash64("entry_key"), "created_at": created, "updated_at": created,
+        "daily_seed": F.lit(""), "_fractional_chain": F.lit(False), "_out_of_range": F.lit(False)})
+    return rows.withColumn("attempt_date", utc_date("created_at")).filter(F.size(rejection_reasons()) == 0) \
+        .select(*schemas.SCORE_COLUMNS)
+
+
 def offline_lists(scores: DataFrame) -> DataFrame:
     """One compact JSON array per (exact name, UTC day of created_at), entries in time order.
 

@@ -16,7 +16,9 @@ from scoreboard.operators import ingest, maintenance
 from scoreboard.plans.common import BOARD_DAY, SEED_SALT, load
 from scoreboard.session import fresh_output_dir
 from scoreboard.sources.store import (
-    append_rejects, append_scores, has_table, new_rows, partitioned_write, read_scores_store)
+    append_rejects, append_scores, has_table, new_rows, partitioned_write, read_scores_store, subfolders,
+)
+from scoreboard.sources.tables import read_path
 
 INGEST_SUBMISSIONS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM submissions),
@@ -116,20 +118,22 @@ OFFLINE_ENTRY_COLUMNS = ["device_id", "pos", "entry_id", "player_name", "score",
 def ingest_offline_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse saved offline lists into typed entries, quarantine unreadable lists, merge new entries.
 
-    Entries go to ``<out>/offline_entries`` keyed by (device_id, entry_id);
-    an entry already stored is skipped, so a rerun adds nothing.
+    Entries of all captured lists go to ``<out>/offline_entries``, once each, and those that keep the score
+    table's rules to ``<out>/scores``; what is stored already is skipped, so a rerun adds nothing.  Returns the
+    entries of each device's latest list.
     """
     out = _out(spark, "ingest_offline_scores", out)
     entries, unreadable = ingest.parse_offline_lists(load(spark, root, "device_storage"))
-    entries = entries.select(*OFFLINE_ENTRY_COLUMNS)
     store = f"{out}/offline_entries"
-    firsts = entries.dropDuplicates(["device_id", "entry_id"])
+    firsts = entries.select(*OFFLINE_ENTRY_COLUMNS, ingest.entry_key().alias("entry_key")).dropDuplicates(["entry_key"])
     old = spark.read.parquet(store) if has_table(spark, store) else None
-    new_rows(firsts, old, ["device_id", "entry_id"]).write.mode("append").parquet(store)
+    new_rows(firsts, old, ["entry_key"]).write.mode("append").parquet(store)
+    append_scores(spark, ingest.offline_scores(spark.read.parquet(store)), f"{out}/scores")
     quarantine = f"{out}/quarantine"
+    keyed = unreadable.withColumn("list_key", F.sha2(F.to_json(F.struct("device_id", "captured_at", "raw")), 256))
     old_q = spark.read.parquet(quarantine) if has_table(spark, quarantine) else None
-    new_rows(unreadable, old_q, ["device_id", "captured_at"]).write.mode("append").parquet(quarantine)
-    return entries
+    new_rows(keyed, old_q, ["list_key"]).write.mode("append").parquet(quarantine)
+    return entries.filter("latest").select(*OFFLINE_ENTRY_COLUMNS)
 
 
 def export_offline_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -171,10 +175,20 @@ def migrate_legacy_scores(spark: SparkSession, root: str, out: str | None = None
 
 def expire_daily_data(spark: SparkSession, root: str, day: str = BOARD_DAY, keep: int = 30,
                       out: str | None = None) -> DataFrame:
-    """Apply the retention rule and write new snapshots of the score and attempts tables."""
+    """Apply the retention rule and write new snapshots of the score and attempts tables.
+
+    Snapshots go to ``<out>/<day>``.  When ``out`` holds one already, the rule applies to the latest of them, so
+    a second run removes nothing and leaves that snapshot as it is.
+    """
     out = _out(spark, "expire_daily_data", out)
-    counts = expire_tables(spark, load(spark, root, "scores"), load(spark, root, "attempts"), day, keep, out)
-    return counts
+    done = [d for d in subfolders(spark, out) if has_table(spark, f"{out}/{d}/attempts/_SUCCESS")]
+    if not done:
+        return expire_tables(spark, load(spark, root, "scores"), load(spark, root, "attempts"), day, keep, f"{out}/{day}")
+    latest = f"{out}/{max(done)}"
+    scores, attempts = read_scores_store(spark, f"{latest}/scores"), read_path(spark, f"{latest}/attempts", "attempts")
+    if max(done) >= day:
+        return maintenance.expire_daily(scores, attempts, day, keep)[2]
+    return expire_tables(spark, scores, attempts, day, keep, f"{out}/{day}")
 
 
 def retention_preview(spark: SparkSession, root: str, day: str = BOARD_DAY, keep: int = 30) -> DataFrame:
@@ -186,8 +200,10 @@ def expire_tables(spark: SparkSession, scores: DataFrame, attempts: DataFrame, d
                   out: str) -> DataFrame:
     """Write ``<out>/scores`` and ``<out>/attempts`` without expired rows; return the removal counts."""
     kept_scores, kept_attempts, counts = maintenance.expire_daily(scores, attempts, day, keep)
-    partitioned_write(kept_scores, ["attempt_date"]).mode("overwrite").parquet(f"{out}/scores")
-    partitioned_write(kept_attempts, ["attempt_date"]).mode("overwrite").parquet(f"{out}/attempts")
+    partitioned_write(kept_scores, ["attempt_date"]).mode("overwrite") \
+        .option("partitionOverwriteMode", "static").parquet(f"{out}/scores")
+    partitioned_write(kept_attempts, ["attempt_date"]).mode("overwrite") \
+        .option("partitionOverwriteMode", "static").parquet(f"{out}/attempts")
     return counts
 
 
@@ -197,15 +213,18 @@ def submit_daily_scores(spark: SparkSession, root: str, out: str | None = None)
     The accept/reject decisions are written once to ``<out>/decisions`` and
     the board's (day, score, words) histogram to ``<out>/board_hist``; the
     appended rows and the returned outcomes are derived from those tables, so
-    the score table is read once for decisions and once for the histogram.
+    the score table is read once for decisions and once for the histogram.  Rows
+    that earlier runs appended count as part of the board, so a rerun accepts nothing.
     """
     out = _out(spark, "submit_daily_scores", out)
     scores = load(spark, root, "scores")
+    if has_table(spark, f"{out}/scores"):
+        scores = scores.unionByName(read_scores_store(spark, f"{out}/scores"))
     judged = attempt_ops.daily_decisions(load(spark, root, "submissions"), scores)
     judged.write.mode("overwrite").parquet(f"{out}/decisions")
     judged = spark.read.parquet(f"{out}/decisions")
-    append_scores(spark, attempt_ops.admitted_rows(judged), f"{out}/scores")
     attempt_ops.board_histogram(scores, ["score", "words_used"]).write.mode("overwrite").parquet(f"{out}/board_hist")
+    append_scores(spark, attempt_ops.admitted_rows(judged), f"{out}/scores")
     return attempt_ops.place_decisions(judged, spark.read.parquet(f"{out}/board_hist"))
 
 

@@ -16,25 +16,33 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.scoreboard.outputDir"
 
 
-def build_session(master: str = "local[*]", app: str = "scoreboard", shuffle_partitions: int = 8,
+def session_settings(master: str | None = None, shuffle_partitions: int | None = None) -> dict[str, str]:
+    """The settings every job here expects; master and shuffle partitions only if given, else the cluster's hold."""
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    if master:
+        settings["spark.master"] = master
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return settings
+
+
+def build_session(master: str | None = None, app: str = "scoreboard", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way every job here expects."""
-    builder = (
-        SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    )
-    for key, value in (extra or {}).items():
+    builder = SparkSession.builder.appName(app)
+    for key, value in (session_settings(master, shuffle_partitions) | (extra or {})).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark):
@@ -64,6 +72,8 @@ def output_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/scoreboard"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("/", "file:")):
+        raise ValueError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder that the whole cluster shares")
     return warehouse.rstrip("/") + "/scoreboard"
 
 

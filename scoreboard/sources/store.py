@@ -35,6 +35,13 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def new_rows(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str],
              prune_cols: Sequence[str] = ()) -> DataFrame:
     """The rows of ``rows`` whose ``keys`` are not yet in ``stored``.

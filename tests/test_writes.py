@@ -2,11 +2,13 @@
 
 import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from scoreboard import schemas
 from scoreboard.operators import boards as board_ops
-from scoreboard.operators.attempts import run_attempts, submit_daily
+from scoreboard.operators.attempts import run_attempts
 from scoreboard.plans import boards, maintenance
 from scoreboard.plans.common import load
 from scoreboard.sources.store import read_scores_store
@@ -30,13 +32,14 @@ def test_ingest_rerun_stores_nothing_twice(spark, scratch_dir):
 
 def test_expire_second_run_removes_nothing(spark, scratch_dir):
     root = data_root(ROOT_SCALE)
-    first = maintenance.expire_daily_data(spark, root, out=os.path.join(scratch_dir, "a")).first()
+    first = maintenance.expire_daily_data(spark, root, day="2025-11-29", out=scratch_dir).first()
     assert first.removed_total == first.removed_board + first.removed_attempts > 0
-    scores = read_path(spark, os.path.join(scratch_dir, "a", "scores"), "scores")
-    attempts = read_path(spark, os.path.join(scratch_dir, "a", "attempts"), "attempts")
-    assert scores.count() == load(spark, root, "scores").count() - first.removed_board
-    again = maintenance.expire_tables(spark, scores, attempts, "2025-11-30", 30, os.path.join(scratch_dir, "b"))
-    assert tuple(again.first()) == (0, 0, 0)
+    assert tuple(maintenance.expire_daily_data(spark, root, day="2025-11-29", out=scratch_dir).first()) == (0, 0, 0)
+    next_day = maintenance.expire_daily_data(spark, root, out=scratch_dir).first()
+    assert tuple(maintenance.expire_daily_data(spark, root, out=scratch_dir).first()) == (0, 0, 0)
+    scores = read_path(spark, os.path.join(scratch_dir, "2025-11-30", "scores"), "scores")
+    assert scores.count() == load(spark, root, "scores").count() - first.removed_board - next_day.removed_board
+    assert scores.filter("game_mode = 'daily_challenge' and attempt_date < '2025-10-31'").count() == 0
 
 
 def test_migration_twice_gives_same_tables(spark, scratch_dir):
@@ -90,13 +93,39 @@ def test_offline_ingest_rerun_adds_nothing(spark, scratch_dir):
 
 def test_submit_rerun_accepts_nothing(spark, scratch_dir):
     root = data_root(ROOT_SCALE)
-    outcomes = maintenance.submit_daily_scores(spark, root, out=scratch_dir)
-    accepted = outcomes.filter("outcome = 'accepted'").count()
-    appended = read_scores_store(spark, os.path.join(scratch_dir, "scores"))
-    assert appended.count() == accepted > 0
-    board = load(spark, root, "scores").unionByName(appended)
-    again, _ = submit_daily(load(spark, root, "submissions"), board)
+    accepted = maintenance.submit_daily_scores(spark, root, out=scratch_dir).filter("outcome = 'accepted'").count()
+    assert read_scores_store(spark, os.path.join(scratch_dir, "scores")).count() == accepted > 0
+    again = maintenance.submit_daily_scores(spark, root, out=scratch_dir)
     assert again.filter("outcome = 'accepted'").count() == 0
+    assert read_scores_store(spark, os.path.join(scratch_dir, "scores")).count() == accepted
+
+
+def test_every_offline_entry_is_stored_once(spark, scratch_dir):
+    # Storage rows made up for the test: repeated captures, missing ids and damaged lists.
+    entry = '{"id": %s, "player_name": "Ann", "score": 5, "words_used": 2, "game_mode": "free_play"}'
+    values = [(1, 1, f"[{entry % 7}, {entry % 'null'}]"), (1, 2, f"\n[{entry % 8}, null, 3]"),
+              (None, 1, f"[{entry % 7}]"), (None, 2, f"[{entry % 9}]"), (2, 1, f"[{entry % 7}] more"), (3, 1, '[{"id": 1')]
+    rows = [(device, "offline_scores", value, datetime(2025, 11, day)) for device, day, value in values]
+    root, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    spark.createDataFrame(rows, schemas.TABLES["device_storage"]).write.parquet(f"{root}/device_storage.parquet")
+    for _ in range(2):
+        latest = maintenance.ingest_offline_scores(spark, root, out=out)
+        assert sorted((r.device_id or 0, r.pos, r.entry_id) for r in latest.collect()) == [(0, 0, "9"), (1, 0, "8")]
+        assert spark.read.parquet(f"{out}/offline_entries").count() == 5
+        assert read_scores_store(spark, f"{out}/scores").count() == 5
+        assert sorted(r.device_id for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 3]
+
+
+def test_numbers_out_of_range_are_rejected(spark):
+    from scoreboard.operators.ingest import split_submissions
+
+    row = {"submission_id": 1, "received_at": datetime(2025, 11, 1), "playerName": "Ann", "score": 5, "wordsUsed": 2,
+           "gameMode": "free_play", "maxChainMultiplier": 1.0, "gameDurationSeconds": 60.0}
+    rows = [row, row | {"submission_id": 2, "gameDurationSeconds": 1e12}, row | {"submission_id": 3, "maxChainMultiplier": 1e12},
+            row | {"submission_id": 4, "gameMode": "daily_challenge", "maxChainMultiplier": 1e12}]
+    stored, rejects = split_submissions(spark.createDataFrame(rows, schemas.TABLES["submissions"]))
+    assert [r.id for r in stored.collect()] == [1]
+    assert sorted((r.submission_id, *r.reasons) for r in rejects.collect()) == [(i, "number_out_of_range") for i in (2, 3, 4)]
 
 
 def test_attempts_rerun_changes_no_table(spark, scratch_dir):
@@ -137,3 +166,10 @@ def test_offline_export_reads_back_exactly(spark, scratch_dir):
         F.coalesce("top_word_score", F.lit(0)), "game_mode", F.coalesce("game_duration_seconds", F.lit(0)),
         F.coalesce("max_chain_multiplier", F.lit(0)), F.date_trunc("millisecond", "created_at")).collect())
     assert got == want
+
+
+def test_configured_session_settings_survive():
+    from scoreboard.session import session_settings
+
+    assert not {"spark.master", "spark.sql.shuffle.partitions"} & set(session_settings())
+    assert session_settings("local[2]", 3)["spark.sql.shuffle.partitions"] == "3"
