@@ -178,7 +178,7 @@ def _item_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[
     yield block
 
 
-def _find(docs: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
+def _find(docs: DataFrame, items: list[tuple[str | None, str]], window: int, cut: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
     earlier = set(FOUND.names) <= set(docs.columns)
 
@@ -198,12 +198,16 @@ def _find(docs: DataFrame, items: list[tuple[str | None, str]], window: int) ->
             n = len(words.offsets) - 1
             spans = [_ranges(hit[words.offsets[k]:words.offsets[k + 1]]) if k in found else [] for k in range(n)]
             ids = [sorted(i for i in found.get(k, ()) if i is not None) for k in range(n)]
-            return [pa.array(np.diff(words.offsets), pa.int64()), pa.array(spans, pa.list_(pa.int64())),
-                    pa.array(ids, pa.list_(pa.string()))]
+            out = [pa.array(np.diff(words.offsets), pa.int64()), pa.array(spans, pa.list_(pa.int64())),
+                   pa.array(ids, pa.list_(pa.string()))]
+            if cut:
+                texts = text_bytes(batch.column("text"))
+                out.append(pa.array([_cut(t, s) if s else t for t, s in zip(texts, spans)], pa.binary()).cast(pa.string()))
+            return out
 
         return of_batch
 
-    return with_computed(docs, FOUND, compute)
+    return with_computed(docs, T.StructType([*FOUND, *([docs.schema["text"]] if cut else [])]), compute)
 
 
 def _ranges(hit: np.ndarray) -> list[int]:
@@ -211,19 +215,20 @@ def _ranges(hit: np.ndarray) -> list[int]:
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                        block_words: int = BLOCK_WORDS) -> DataFrame:
+                        block_words: int = BLOCK_WORDS, cut: bool = False) -> DataFrame:
     """``docs`` plus ``n_words``, ``spans`` and ``item_ids``: what of ``benchmark`` each whole text holds.
 
     ``spans`` lists the hit word ranges, flattened: start, end, start, end and so on, ends exclusive.
     ``item_ids`` are the items with a window in the text, as sorted strings; an item without an id still hits.
     Null and empty texts have no words; repeated rows each get their answer; an empty benchmark hits nothing.
     Columns of ``docs`` named like the new ones are replaced.  Items beyond ``block_words`` are searched in
-    further passes over the same rows.
+    further passes over the same rows.  With ``cut``, the hit ranges are cut from ``text``.
     """
-    out = docs.drop(*FOUND.names)
-    for items in _item_blocks(benchmark, block_words):
-        out = _find(out, items, window)
-    return out
+    out, block = docs.drop(*FOUND.names), []
+    for following in _item_blocks(benchmark, block_words):
+        out = _find(out, block, window, cut=False) if block else out
+        block = following
+    return _find(out, block, window, cut)
 
 
 def hit_words() -> Column:
@@ -242,29 +247,17 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = W
 
     Rows without a hit stay exactly as they are; see ``find_benchmark_text`` for nulls, repeats and empty tables.
     """
-    found = find_benchmark_text(docs, benchmark, window).filter(~contaminated(max_share))
-    text = T.StructType([docs.schema["text"]])
-
-    def compute():
-        def of_batch(batch: pa.RecordBatch) -> list[pa.Array]:
-            texts = batch.column("text").to_pylist()
-            for k, spans in enumerate(batch.column("spans").to_pylist()):
-                if spans:
-                    texts[k] = _cut(texts[k].encode(), spans)
-            return [pa.array(texts, pa.string())]
-
-        return of_batch
-
-    return with_computed(found, text, compute).select(*docs.columns)
+    found = find_benchmark_text(docs, benchmark, window, cut=True)
+    return found.filter(~contaminated(max_share)).select(*docs.columns)
 
 
-def _cut(text: bytes, spans: list[int]) -> str:
+def _cut(text: bytes, spans: list[int]) -> bytes:
     words = split_words([text], ALPHANUMERIC)
     kept, at = [], 0
     for start, end in zip(spans[0::2], spans[1::2]):
         kept.append(text[at:words.starts[start]])
         at = int(words.ends[end - 1])
-    return b"".join([*kept, text[at:]]).decode()
+    return b"".join([*kept, text[at:]])
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:

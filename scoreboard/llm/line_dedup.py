@@ -90,7 +90,7 @@ def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: i
 
     words = stored(lines.join(broadcast_if_small(near), "line", "left_semi")
                    .groupBy("line").agg(F.min("place").alias("place"), F.split(F.first("content"), " ").alias("words")))
-    variants = stored(_variants(words))
+    variants = _variants(words)
     entry = F.struct("place", "line")
     earliest = variants.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), *[F.min(F.when(F.col("role") == r, entry)).alias(f"e{r}") for r in range(3)]) \

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from scoreboard.llm.tables import share_code
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -150,7 +150,7 @@ def text_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(kind).to_pylist()
 
 
-def in_small_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def in_small_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes, since hashing takes many times the memory of a text."""
     for batch in batches:
         rows = max(1, batch.num_rows * size // max(size, batch.nbytes))
