@@ -140,13 +140,13 @@ def test_resampling_drops_what_good_documents_never_hold(spark, docs):
 
 
 def test_urls_follow_rules_and_then_the_model(spark):
-    urls = [f"https://{w}.example.{t}/{p}/{i}" for t, p in (("com", "fr"), ("com", "de"), ("net", "fr"), ("net", "de")) for i, w in enumerate(WORDS * 3)]
+    urls = [f"https://{w}.example.{t}/{p}/{i}" for t, p in (("com", "fr"), ("com", "de"), ("net", "fr"), ("net", "de")) for i, w in enumerate(WORDS * 10)]
     odd = [None, "", "no scheme", "http://EXAMPLE.org/en/12?x", "http://a.org", "http://notexample.org/es/1"]
     pages = spark.createDataFrame(list(enumerate(urls + odd)), "page_id long, url string")
     got = {r.page_id: r for r in url_model.judge(pages).collect()}
     verdicts = [got[i].verdict for i in range(len(urls))]
-    assert verdicts[:120] == ["allow"] * 60 + ["block"] * 60
-    assert verdicts[120:180].count("allow") >= 54 and verdicts[180:].count("block") >= 54
+    assert verdicts[:400] == ["allow"] * 200 + ["block"] * 200
+    assert verdicts[400:600].count("allow") >= 180 and verdicts[600:].count("block") >= 180
     assert [(got[i].host, got[i].path, got[i].rule) for i in range(len(urls), len(got))] == [
         ("", "", None), ("", "", None), ("", "", None), ("example.org", "/en/12", "example.org/en/1"), ("a.org", "", None), ("notexample.org", "/es/1", "org/")]
 
