@@ -4,10 +4,11 @@ The network reads windows of words.  A word comes in as three numbers: how much
 often toxic than clean training texts hold the word, its first characters and its
 last ones.  One recurrent layer reads the window forwards, one backwards; attention
 decides which words count, and a logistic output scores the window.  A text's score
-comes from its worst window.
+comes from its worst window, the mean of all and their number: a long clean text has
+a bad window by chance, a toxic one has many or a very bad one.
 
-Training takes a bounded sample of labelled rows; the words' numbers are learnt on
-one half of it for the other, so that the network sees them as they are on new texts.
+Training takes a bounded sample of labelled rows; the words' numbers for each part of
+it are learnt on the other parts, so that the network sees them as they are on new texts.
 Scoring covers all windows of every text.
 """
 
@@ -34,6 +35,8 @@ UNITS = 8
 #: Most labelled texts that training takes of each kind.
 MAX_TOXIC = 2000
 MAX_CLEAN = 6000
+#: Parts of the training texts.
+FOLDS = 4
 #: Batches that training takes, however few the texts.
 STEPS = 1500
 
@@ -48,7 +51,12 @@ class Lexicon:
     """Log odds of words, word starts and word ends, toxic to clean, by hash bucket."""
 
     def __init__(self, texts: Words, toxic: np.ndarray) -> None:
-        text = np.repeat(np.arange(len(toxic)), np.diff(texts.offsets))
+        # Pieces of equal length are counted, not texts, or long clean ones would excuse every rare word.
+        sizes = np.diff(texts.offsets)
+        pieces = -(-sizes // WINDOW)
+        at = np.arange(len(texts.hashes)) - np.repeat(texts.offsets[:-1], sizes)
+        text = np.repeat(np.cumsum(pieces) - pieces, sizes) + at // WINDOW
+        toxic = np.repeat(toxic, pieces)
         self.tables = []
         for hashes in (texts.hashes, texts.heads, texts.tails):
             cells = np.unique(text * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64))
@@ -175,49 +183,54 @@ class Scorer:
 
     def __init__(self, texts: Sequence[str | None], toxic: Sequence[int]) -> None:
         toxic = np.array(toxic, bool)
-        self.slope, self.shift = 0.0, -20.0
+        self.weights = np.array([0, 0, 0, -20.0])
         self.network = Network()
-        parts = [np.arange(len(toxic)) % 2 == k for k in (0, 1)]
         raw = [(t or "").encode() for t in texts]
-        words = [split_words([raw[i] for i in np.flatnonzero(p)], ALPHANUMERIC, EDGE) for p in parts]
         self.lexicon = Lexicon(split_words(raw, ALPHANUMERIC, EDGE), toxic)
         if not toxic.any():
             return
         chosen, folds = [], []
-        for own, other in ((0, 1), (1, 0)):
-            features = Lexicon(words[other], toxic[parts[other]])(words[own])
-            start, size, text = windows(words[own].offsets)
+        for fold in range(FOLDS):
+            own = np.arange(len(toxic)) % FOLDS == fold
+            if not own.any():
+                continue
+            words, others = (split_words([raw[i] for i in np.flatnonzero(p)], ALPHANUMERIC, EDGE) for p in (own, ~own))
+            features = Lexicon(others, toxic[~own])(words)
+            start, size, text = windows(words.offsets)
             sums = np.concatenate([[0], np.cumsum(features[:, 0], dtype=np.float64)])
             worst = np.lexsort((-(sums[start + size] - sums[start]), text))
             first = worst[np.concatenate([[True], np.diff(text[worst]) > 0])]
-            any_clean = np.flatnonzero(~toxic[parts[own]][text])[::7]
+            any_clean = np.flatnonzero(~toxic[own][text])[::7]
             pick = np.unique(np.concatenate([first, any_clean[:len(toxic)]]))
-            chosen.append((*_inputs(features, start[pick], size[pick]), toxic[parts[own]][text[pick]]))
-            folds.append((features, words[own].offsets, toxic[parts[own]]))
+            chosen.append((*_inputs(features, start[pick], size[pick]), toxic[own][text[pick]]))
+            folds.append((features, words.offsets, toxic[own]))
         self.network.fit(*(np.concatenate(x, axis=-1 if k == 2 else 1) for k, x in enumerate(zip(*chosen))))
-        worst = np.concatenate([self._worst(f, o) for f, o, _ in folds])
-        self._calibrate(worst, np.concatenate([t for *_, t in folds]))
+        self._calibrate(np.concatenate([self._summary(f, o) for f, o, _ in folds]), np.concatenate([t for *_, t in folds]))
 
-    def _worst(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _summary(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each text, the highest and the mean log odds of its windows, the logarithm of their number, and 1."""
         start, size, text = windows(offsets)
         logits = np.concatenate([self.network.score(*_inputs(features, start[a:a + 2048], size[a:a + 2048]))
                                  for a in range(0, len(start), 2048)])
-        return np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(offsets) - 1)))
-
-    def _calibrate(self, logits: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression of the label on the worst window's log odds, by Newton steps."""
-        x = np.stack([logits, np.ones_like(logits)], axis=1).astype(np.float64)
-        w = np.zeros(2)
+        first, count = np.searchsorted(text, np.arange(len(offsets) - 1)), np.bincount(text)
+        logits = logits.astype(np.float64)
+        return np.stack([np.maximum.reduceat(logits, first), np.add.reduceat(logits, first) / count, np.log(count),
+                         np.ones(len(count))], axis=1)
+
+    def _calibrate(self, x: np.ndarray, toxic: np.ndarray) -> None:
+        """Logistic regression of the label on the texts' summaries, by Newton steps."""
+        w = np.zeros(x.shape[1])
         for _ in range(30):
             p = _sigmoid(x @ w)
-            w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (toxic - p) - 1e-3 * w)
-        self.slope, self.shift = max(w[0], 1e-6), w[1]
+            w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (toxic - p) - 0.1 * w)
+        self.weights = w
 
     def score(self, texts: Sequence[bytes | None]) -> np.ndarray:
         if not len(texts):
             return np.zeros(0)
         words = split_words(texts, ALPHANUMERIC, EDGE)
-        return _sigmoid(self.slope * self._worst(self.lexicon(words), words.offsets).astype(np.float64) + self.shift)
+        scores = _sigmoid(self._summary(self.lexicon(words), words.offsets) @ self.weights)
+        return np.where(np.diff(words.offsets) > 0, scores, 0.0)
 
 
 def held_out() -> Column:
@@ -239,7 +252,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_cl
 def with_toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """``docs`` plus ``score``, the chance from 0 to 1 that the whole text is toxic.
 
-    Null and empty texts get the score of a text that shows nothing.  A column named ``score`` is replaced.
+    Texts that are null or hold no words score 0.  A column named ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 

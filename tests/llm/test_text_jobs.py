@@ -161,6 +161,8 @@ def test_toxicity_on_held_out_rows(spark):
     unseen = [r for r in scored if r.held_out and r.doc_id < 300]
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 == 0) for r in unseen]) > 0.9
     assert all(0 <= r.score <= 1 for r in scored)
+    assert {r.score for r in scored if r.doc_id >= 300} == {0}
+    assert 0 <= toxicity.Scorer(["grunk"], [1]).score([b"grunk"])[0] <= 1
 
 
 def test_network_gradient_equals_differences():
