@@ -50,20 +50,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Lexicon:
     """Log odds of words, word starts and word ends, toxic to clean, by hash bucket."""
 
-    def __init__(self, texts: Words, toxic: np.ndarray) -> None:
+    def __init__(self, texts: Sequence[bytes], toxic: np.ndarray) -> None:
         # Pieces of equal length are counted, not texts, or long clean ones would excuse every rare word.
-        sizes = np.diff(texts.offsets)
-        pieces = -(-sizes // WINDOW)
-        at = np.arange(len(texts.hashes)) - np.repeat(texts.offsets[:-1], sizes)
-        text = np.repeat(np.cumsum(pieces) - pieces, sizes) + at // WINDOW
-        toxic = np.repeat(toxic, pieces)
-        self.tables = []
-        for hashes in (texts.hashes, texts.heads, texts.tails):
-            cells = np.unique(text * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64))
-            bad = toxic[cells // BUCKETS]
-            yes, no = (np.bincount(cells[x] % BUCKETS, minlength=BUCKETS) for x in (bad, ~bad))
-            odds = np.log((yes + 0.5) / (toxic.sum() + 1)) - np.log((no + 0.5) / ((~toxic).sum() + 1))
-            self.tables.append(np.where(yes + no > 0, odds, 0).astype(np.float32))
+        held, total = np.zeros((3, 2, BUCKETS)), np.zeros(2)
+        for first in range(0, len(texts), 500):
+            words = split_words(texts[first:first + 500], ALPHANUMERIC, EDGE)
+            sizes = np.diff(words.offsets)
+            pieces = -(-sizes // WINDOW)
+            at = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], sizes)
+            piece = np.repeat(np.cumsum(pieces) - pieces, sizes) + at // WINDOW
+            clean = np.repeat(~toxic[first:first + 500], pieces).astype(np.int64)
+            total += np.bincount(clean, minlength=2)
+            for counts, hashes in zip(held, (words.hashes, words.heads, words.tails)):
+                cells = np.unique(piece * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64))
+                counts += np.bincount(clean[cells // BUCKETS] * BUCKETS + cells % BUCKETS, minlength=2 * BUCKETS).reshape(2, -1)
+        odds = np.log((held + 0.5) / (total[:, None] + 1))
+        self.tables = np.where(held.sum(axis=1) > 0, odds[:, 0] - odds[:, 1], 0).astype(np.float32)
 
     def __call__(self, words: Words) -> np.ndarray:
         return np.stack([table[(h % np.uint64(BUCKETS)).astype(np.int64)]
@@ -186,7 +188,7 @@ class Scorer:
         self.weights = np.array([0, 0, 0, -20.0])
         self.network = Network()
         raw = [(t or "").encode() for t in texts]
-        self.lexicon = Lexicon(split_words(raw, ALPHANUMERIC, EDGE), toxic)
+        self.lexicon = Lexicon(raw, toxic)
         if not toxic.any():
             return
         chosen, folds = [], []
@@ -194,8 +196,8 @@ class Scorer:
             own = np.arange(len(toxic)) % FOLDS == fold
             if not own.any():
                 continue
-            words, others = (split_words([raw[i] for i in np.flatnonzero(p)], ALPHANUMERIC, EDGE) for p in (own, ~own))
-            features = Lexicon(others, toxic[~own])(words)
+            words = split_words([raw[i] for i in np.flatnonzero(own)], ALPHANUMERIC, EDGE)
+            features = Lexicon([raw[i] for i in np.flatnonzero(~own)], toxic[~own])(words)
             start, size, text = windows(words.offsets)
             sums = np.concatenate([[0], np.cumsum(features[:, 0], dtype=np.float64)])
             worst = np.lexsort((-(sums[start + size] - sums[start]), text))
