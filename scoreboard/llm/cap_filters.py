@@ -3,21 +3,21 @@
 A filter is a direction; a vector passes it when their cosine reaches a bound.
 Near-equal vectors pass mostly the same filters, so only vectors that share a
 filter are compared.  The directions form product codes: after a random rotation,
-each half of the dimensions has its own random code words, and every combination of
-two words is a filter.  A vector's filters are decoded from its products with the
+the dimensions are dealt into two halves, each half has its own random code words,
+and every combination of two words is a filter.  A vector's filters are decoded from its products with the
 words of both halves, never from the whole list.  Several codes are used side by
 side, so that hardly any vector passes few filters.
 
-The bound and the number of code words follow from the number of vectors, so that
-a vector passes about ``FILTERS`` filters and meets few unrelated vectors in each,
-whatever the size of the table.
+The bound follows from the number of vectors, so that a vector meets few unrelated
+ones in each filter.  The number of code words follows from the bound, so that two
+vectors just near enough to link share ``SHARED`` filters on average, whatever the size
+of the table.  In larger tables a vector therefore passes more filters.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,12 @@ from scoreboard.llm.tables import read, share_code, stored
 from scoreboard.operators.sizing import broadcast_if_small
 
 MIN_COSINE = 0.93
-#: Filters that a vector passes, at most on average.  Two vectors at a cosine of 0.93 share about a third of so
-#: many; in trials with 3,000 random pairs at that cosine, each pair shared one.
-FILTERS = 96
+#: Filters that two vectors at the least cosine share on average.  The fewer, the more pairs share none.
+SHARED = 48
 #: Product codes that the filters come from.
-CODES = 8
+CODES = 16
+#: Shorter vectors are filled up with zeros, which changes no cosine: few dimensions have too few directions.
+MIN_SIZE = 32
 #: Unrelated vectors that share a filter with a vector, on average.
 STRANGERS = 4
 #: Vectors of one filter that are compared in one piece; fuller filters are split into pairs of blocks.
@@ -48,26 +49,49 @@ LINKS = T.StructType([T.StructField("id", T.LongType()), T.StructField("links",
                       T.StructField("root", T.LongType())])
 
 
+def _chance(size: int, cosine: float, bound: float) -> float:
+    """Chance that a random direction has a cosine of ``bound`` or more with both of two vectors at ``cosine``.
+
+    In the plane of the two vectors a direction's part is longer than r with a chance of (1 - r^2)^(size / 2 - 1),
+    and its angle is even.
+    """
+    angles, step = np.linspace(math.acos(min(cosine, 1.0)) / 2, math.pi / 2, 20_000, endpoint=False, retstep=True)
+    longer = np.maximum(0, 1 - (bound / np.cos(angles + step / 2)) ** 2) ** (size / 2 - 1)
+    return float(longer.sum() * step / math.pi)
+
+
+def _bound(size: int, chance: float) -> float:
+    """The cosine that a random direction reaches with a vector at ``chance``."""
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chance(size, 1, middle) > chance else (low, middle)
+    return low
+
+
 class Filters:
-    """Random filters for vectors of ``size`` dimensions, the same for equal arguments."""
+    """Random filters for vectors of ``size`` dimensions that link at a cosine of ``least``, the same for equal arguments."""
 
-    def __init__(self, size: int, vectors: int, filters: int = FILTERS, codes: int = CODES, seed: int = 7) -> None:
-        chance = min(1e-2, STRANGERS / max(vectors, 1))
-        self.words = max(2, math.ceil(math.sqrt(filters / codes / chance)))
+    def __init__(self, size: int, vectors: int, least: float = MIN_COSINE, shared: int = SHARED, codes: int = CODES,
+                 seed: int = 7) -> None:
+        self.size = max(size, MIN_SIZE)
+        bound = _bound(self.size, min(1e-2, STRANGERS / max(vectors, 1)))
+        self.words = max(2, math.ceil(math.sqrt(shared / codes / _chance(self.size, least, bound))))
         rng = np.random.default_rng(seed)
-        self.half = size // 2
-        self.codes = [(np.linalg.qr(rng.standard_normal((size, size)))[0],
-                       *(_unit(rng.standard_normal((self.words, n))).T for n in (self.half, size - self.half)))
+        half = self.size // 2
+        self.turn = np.linalg.qr(rng.standard_normal((self.size, self.size)))[0]
+        self.codes = [(*np.split(rng.permutation(self.size), [half]),
+                       *(_unit(rng.standard_normal((self.words, n))).T for n in (half, self.size - half)))
                       for _ in range(codes)]
         #: Bound on the sum of both products; the cosine with the filter's direction is this by the root of 2.
-        self.bound = math.sqrt(2 / size) * NormalDist().inv_cdf(1 - chance)
+        self.bound = math.sqrt(2) * bound
 
     def passed(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The filters that each unit vector passes, in rising order."""
         found: list[list[np.ndarray]] = [[] for _ in vectors]
-        for number, (turn, first_words, second_words) in enumerate(self.codes):
-            turned = vectors @ turn
-            first, second = turned[:, :self.half] @ first_words, turned[:, self.half:] @ second_words
+        turned = vectors @ self.turn[:vectors.shape[1]]
+        for number, (one, other, first_words, second_words) in enumerate(self.codes):
+            first, second = turned[:, one] @ first_words, turned[:, other] @ second_words
             for out, a, b in zip(found, first, second):
                 i, j = np.flatnonzero(a >= self.bound - b.max()), np.flatnonzero(b >= self.bound - a.max())
                 k, m = np.nonzero(a[i, None] + b[None, j] >= self.bound)
@@ -194,7 +218,7 @@ def _whole_pieces(table: pa.Table, known: _Known, width: str, least: float, last
     return table.slice(bounds[-1])
 
 
-def link_vectors(vectors: DataFrame, least: float = MIN_COSINE, filters: int = FILTERS, block: int = BLOCK) -> DataFrame:
+def link_vectors(vectors: DataFrame, least: float = MIN_COSINE, block: int = BLOCK) -> DataFrame:
     """Rows (vec_id, n_links, component_id, kept) for ``vectors`` with vec_id, embedding and label.
 
     Vectors of one label link at a cosine of ``least`` or more.  ``n_links`` counts the other vectors linked
@@ -216,7 +240,7 @@ def link_vectors(vectors: DataFrame, least: float = MIN_COSINE, filters: int = F
     size = lengths["size"] if lengths else 2
     usable = distinct.filter(F.size("embedding") == size)
     context = vectors.sparkSession.sparkContext
-    shared = context.broadcast(Filters(size, most or 0, filters))
+    shared = context.broadcast(Filters(size, most or 0, least))
     passed = _with_filters(usable.repartition(context.defaultParallelism * 2), shared)
     links = stored(_links(_in_blocks(passed, block), shared, _width(vectors), least))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))

@@ -111,6 +111,17 @@ def test_vectors_link_as_by_all_cosines(spark):
     assert cap_filters.link_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size, vectors", [(64, 3_000), (64, 1_000_000), (64, 5_000_000), (3, 1_000_000), (16, 1_000_000), (384, 1_000_000)])
+def test_near_vectors_share_filters_in_tables_of_any_size(size, vectors):
+    rng = np.random.default_rng(2)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 1_000, size)))
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.93 * a + np.sqrt(1 - 0.93 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    filters = cap_filters.Filters(size, vectors)
+    shared = [len(np.intersect1d(x, y)) for x, y in zip(filters.passed(a), filters.passed(b))]
+    assert min(shared) > 0 and np.mean(shared) == pytest.approx(cap_filters.SHARED, rel=0.1)
+
+
 def test_personal_data_in_standard_forms_and_by_context(spark):
     # All addresses and numbers are made up for the test.
     known = [(i, f"please ring +1 (555) 010-{1000 + i} today {w}") for i, w in enumerate(WORDS[:12])]
