@@ -70,13 +70,17 @@ def _bound(size: int, chance: float) -> float:
 
 
 class Filters:
-    """Random filters for vectors of ``size`` dimensions that link at a cosine of ``least``, the same for equal arguments."""
+    """Random filters for vectors of ``size`` dimensions that link at a cosine of ``least``, the same for equal arguments.
+
+    They are numbered from ``start`` up to ``end``.
+    """
 
     def __init__(self, size: int, vectors: int, least: float = MIN_COSINE, shared: int = SHARED, codes: int = CODES,
-                 seed: int = 7) -> None:
+                 seed: int = 7, start: int = 0) -> None:
         self.size = max(size, MIN_SIZE)
         bound = _bound(self.size, min(1e-2, STRANGERS / max(vectors, 1)))
         self.words = max(2, math.ceil(math.sqrt(shared / codes / _chance(self.size, least, bound))))
+        self.start, self.end = start, start + codes * self.words ** 2
         rng = np.random.default_rng(seed)
         half = self.size // 2
         self.turn = np.linalg.qr(rng.standard_normal((self.size, self.size)))[0]
@@ -95,10 +99,23 @@ class Filters:
             for out, a, b in zip(found, first, second):
                 i, j = np.flatnonzero(a >= self.bound - b.max()), np.flatnonzero(b >= self.bound - a.max())
                 k, m = np.nonzero(a[i, None] + b[None, j] >= self.bound)
-                out.append((number * self.words + i[k]) * self.words + j[m])
+                out.append(self.start + (number * self.words + i[k]) * self.words + j[m])
         return [np.concatenate(x) for x in found]
 
 
+def _filters_by_length(most: dict[int, int], least: float) -> dict[int, Filters]:
+    """Filters for each length of vectors, numbered apart so that only vectors of one length share any.
+
+    ``most`` has the number of vectors in the largest label by length.
+    """
+    filters: dict[int, Filters] = {}
+    start = 0
+    for size, vectors in sorted(most.items()):
+        filters[size] = Filters(size, vectors, least, start=start)
+        start = filters[size].end
+    return filters
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -117,8 +134,13 @@ def _with_filters(distinct: DataFrame, shared: Broadcast) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                vectors = np.array(part.column("embedding").to_pylist(), np.float64)
-                found = shared.value.passed(_unit(vectors))
+                vectors = [np.array(v, np.float64) for v in part.column("embedding").to_pylist()]
+                sizes = np.array([len(v) for v in vectors])
+                found = [np.empty(0, np.int64)] * len(vectors)
+                for size in np.unique(sizes).tolist():
+                    own = np.flatnonzero(sizes == size).tolist()
+                    for k, passed in zip(own, shared.value[size].passed(_unit(np.stack([vectors[k] for k in own])))):
+                        found[k] = passed
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 columns = [part.column(c).take(pa.array(row)) for c in ("id", "label", "copies")]
                 columns += [pa.array([v.astype(width).tobytes() for v in vectors], pa.binary()).take(pa.array(row)),
@@ -146,7 +168,7 @@ def _in_blocks(passed: DataFrame, block: int) -> DataFrame:
 class _Known:
     """Filters of the linked vectors that a task has met, so that each vector is decoded once."""
 
-    def __init__(self, filters: Filters, most: int = 100_000) -> None:
+    def __init__(self, filters: dict[int, Filters], most: int = 100_000) -> None:
         self.filters, self.most, self.lists = filters, most, {}
 
     def lists_of(self, ids: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
@@ -154,7 +176,7 @@ class _Known:
             self.lists = {}
         new = [k for k, i in enumerate(ids.tolist()) if i not in self.lists]
         if new:
-            self.lists.update(zip(ids[new].tolist(), self.filters.passed(vectors[new])))
+            self.lists.update(zip(ids[new].tolist(), self.filters[vectors.shape[1]].passed(vectors[new])))
         return [self.lists[i] for i in ids.tolist()]
 
 
@@ -224,7 +246,7 @@ def link_vectors(vectors: DataFrame, least: float = MIN_COSINE, block: int = BLO
     Vectors of one label link at a cosine of ``least`` or more.  ``n_links`` counts the other vectors linked
     directly, copies included; ``component_id`` is the smallest vec_id reachable, and ``kept`` marks the vectors
     that bear it.  Vectors that are null or zero, hold null or non-finite components or have no label link with
-    nothing, nor do vectors of another length than most.  Rows repeated whole count as copies.
+    nothing, and only vectors of equal length link.  Rows repeated whole count as copies.
     """
     share_code(vectors.sparkSession)
     e = F.col("embedding")
@@ -235,12 +257,12 @@ def link_vectors(vectors: DataFrame, least: float = MIN_COSINE, block: int = BLO
     distinct = stored(rows.filter("same is not null").groupBy("same").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
         .select("id", "same.label", "copies", "embedding", "same"))
-    lengths = distinct.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
-    size = lengths["size"] if lengths else 2
-    usable = distinct.filter(F.size("embedding") == size)
+    size = F.size("embedding").alias("size")
+    lengths = distinct.groupBy("label", size).count().groupBy("size").agg(F.max("count").alias("most")).filter("most > 1")
+    most = {r["size"]: r["most"] for r in lengths.collect()}
+    usable = distinct.filter(size.isin(list(most)))
     context = vectors.sparkSession.sparkContext
-    shared = context.broadcast(Filters(size, most or 0, least))
+    shared = context.broadcast(_filters_by_length(most, least))
     passed = _with_filters(usable.repartition(context.defaultParallelism * 2), shared)
     links = stored(_links(_in_blocks(passed, block), shared, _width(vectors), least))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))

@@ -111,6 +111,13 @@ def test_vectors_link_as_by_all_cosines(spark):
     assert cap_filters.link_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_link(spark):
+    vectors = [[1.0, 2.0, 3.0]] * 2 + [[1.0, 2.0, 3.1], [1.0, 2.0, 3.0, 0.0], [1.0, 2.0, 3.1, 0.0], [5.0], [1.0, 0.0], [0.0, 1.0]]
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in cap_filters.link_vectors(table).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6), 7: (0, 7)}
+
+
 @pytest.mark.parametrize("size, vectors", [(64, 3_000), (64, 1_000_000), (64, 5_000_000), (3, 1_000_000), (16, 1_000_000), (384, 1_000_000)])
 def test_near_vectors_share_filters_in_tables_of_any_size(size, vectors):
     rng = np.random.default_rng(2)
