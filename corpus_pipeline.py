@@ -28,7 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that an earlier one holds; those left without any text go."""
-    cut = line_dedup.remove_repeated_lines(docs).filter("lines_cut = 0 or trim(text) != ''")
+    cut = line_dedup.remove_repeated_lines(docs, short_lines=True) \
+        .filter((F.col("lines_cut") == 0) | F.col("text").rlike(r"(?U)\S"))
     return _same_columns(docs, cut)
 
 

@@ -9,6 +9,9 @@ comes first in the corpus stays.
 Only lines that share their first or last half with another line can be one edit
 apart, so only those send out variants.  No step forms pairs within a group: every
 line is held against the earliest line of each key, found by an aggregate.
+
+A short line, such as a heading, says little by repeating.  It can go with the text it
+belongs to, so that nothing is left of a copied document.
 """
 
 from __future__ import annotations
@@ -20,10 +23,13 @@ from pyspark.sql.window import Window
 from scoreboard.llm.tables import read, row_key, stored
 from scoreboard.operators.sizing import broadcast_if_small
 
-#: Shorter lines, such as headings and list marks, always stay.
+#: Shorter lines, such as headings and list marks, never go on their own.
 MIN_WORDS = 5
 #: Shorter lines must repeat exactly to be removed: one word is too much of them.
 MIN_WORDS_EDITED = 10
+#: A repeated short line (s) in a row of such lines between removed lines (x) or a removed line and an end of the text.
+#: The first of a row looks ahead to its end; the others follow a match.
+_LEFT_OVER = r"(?:(?<=x)(?=s++(?:x|\z))|\A(?=s++x)|(?!\A)\G)s"
 
 
 def _word_count(line: Column) -> Column:
@@ -79,7 +85,7 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 
 
 def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
-    """Rows (line, place) of the lines that stay, of those with ``min_words`` words or more."""
+    """Rows (line, place) of the lines that no earlier line repeats, of those with ``min_words`` words or more."""
     lines = _lines(docs, min_words)
     halves = F.when(F.col("n") >= min_words_edited, _halves())
     distinct = stored(lines.select("line", "place", halves.alias("halves"))
@@ -88,7 +94,7 @@ def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: i
     shared = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b").select("half")
     near = stored(half.join(shared, "half", "left_semi").select("line").distinct())
 
-    words = stored(lines.join(broadcast_if_small(near), "line", "left_semi")
+    words = stored(lines.filter(F.col("n") >= min_words_edited).join(broadcast_if_small(near), "line", "left_semi")
                    .groupBy("line").agg(F.min("place").alias("place"), F.split(F.first("content"), " ").alias("words")))
     variants = _variants(words)
     entry = F.struct("place", "line")
@@ -104,29 +110,38 @@ def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: i
     return distinct.join(edited, "line", "left_anti").select("line", "place")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
-                          min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: int = MIN_WORDS_EDITED,
+                          short_lines: bool = False) -> DataFrame:
     """``docs`` with every line cut from ``text`` that an earlier line of the corpus repeats, plus ``lines_cut``.
 
     Lines are compared without the spaces around them; single spaces part words.  Of equal lines the first stays, by document id
     and position; a line of ``min_words_edited`` words or more also goes when an earlier line is one word edit
-    away, whether that one stays or not.  Lines under ``min_words`` words stay.  Null and empty texts stay as
+    away, whether that one stays or not.  Lines under ``min_words`` words stay; with ``short_lines``, those that
+    equal an earlier line go too where the longer lines around them went, at a higher cost.  Null and empty texts stay as
     they are, and rows equal in id and text are treated alike.  A column named ``lines_cut`` is replaced.
     """
-    kept = first_lines(docs, min_words, min_words_edited) \
-        .groupBy(F.col("place.row").alias("_row")).agg(F.collect_set("place.at").alias("_kept"))
+    first = first_lines(docs, 0 if short_lines else min_words, min_words_edited) \
+        .groupBy(F.col("place.row").alias("_row")).agg(F.collect_set("place.at").alias("_first"))
     lines = F.split("text", "\n")
-    places = F.transform(lines, lambda line, i: F.when(_word_count(F.trim(line)) < min_words, i))
-    stay = F.array_sort(F.array_union(F.array_compact(places), F.coalesce("_kept", F.array().cast("array<int>"))))
+    # A letter for each line: f for the first of its kind, else s for a short line and x for a longer one.
+    long = F.transform(lines, lambda line: _word_count(F.trim(line)) >= min_words)
+    marks = F.concat(
+        F.transform(long, lambda x, i: F.struct(i.alias("at"), F.when(x, "x").otherwise("s").alias("mark"))),
+        F.transform(F.coalesce("_first", F.array().cast("array<int>")),
+                    lambda i: F.struct(i.alias("at"), F.lit("f").alias("mark"))))
+    marks = F.regexp_replace(F.array_join(F.transform(F.sort_array(marks), lambda m: m["mark"]), ""), "f[sx]", "f")
+    if short_lines:
+        marks = F.regexp_replace(marks, _LEFT_OVER, "x")
     columns = [c for c in docs.columns if c != "lines_cut"]
     return docs.withColumn("_key", row_key("doc_id", "text")) \
-        .join(kept, F.col("_key") == F.col("_row"), "left") \
-        .withColumn("_stay", stay).withColumn("lines_cut", F.coalesce(F.size(lines) - F.size("_stay"), F.lit(0))) \
+        .join(first, F.col("_key") == F.col("_row"), "left") \
+        .withColumn("_marks", marks) \
+        .withColumn("lines_cut", F.coalesce(F.length("_marks") - F.length(F.replace("_marks", F.lit("x"), F.lit(""))), F.lit(0))) \
         .withColumn("text", F.when(F.col("lines_cut") == 0, F.col("text")).otherwise(
-            F.array_join(F.transform("_stay", lambda i: F.get(lines, i)), "\n"))) \
+            F.array_join(F.zip_with(lines, F.split("_marks", ""), lambda line, mark: F.when(mark != "x", line)), "\n"))) \
         .select(*columns, "lines_cut")
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document of the corpus without the lines that an earlier one holds."""
-    return remove_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(read(spark, root, "documents").select("doc_id", "text"), short_lines=True)

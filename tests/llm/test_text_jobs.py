@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scoreboard.llm import (cap_filters, contamination, importance, line_dedup, personal_data, shingle_join, source_mix,
                             toxicity, url_model)
 from scoreboard.llm.html_text import extract_text, main_text
@@ -81,6 +82,17 @@ def test_repeated_lines_go(spark, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_nothing_is_left_of_a_copied_document(spark):
+    a, b, c, new = (prose(seed, 12) for seed in (11, 12, 13, 14))
+    page = f"Heading\n\n{a}\nPart two\nby me\n{b}\n\n{c}\nThe end\n"
+    texts = [page, page, page.replace(a, a + " more"), f"Heading\n{a}\n\n{new}\nThe end", f"{a}\nonly here\nThe end", "Heading\nby me", f"\t\n{a}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.lines_cut) for r in line_dedup.remove_repeated_lines(docs, short_lines=True).collect()}
+    assert out == {0: (page, 0), 1: ("", 10), 2: ("", 10), 3: (f"\n{new}\nThe end", 2), 4: ("only here\nThe end", 1),
+                   5: (texts[5], 0), 6: ("\t", 1)}
+    assert {r.doc_id for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()} == {0, 3, 4, 5}
+
+
 def test_similar_documents_equal_all_pairs(docs, nothing):
     rows = docs.select("doc_id", "text").collect()
     sets = [{tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if (w := (r.text or "").split()) else set() for r in rows]
