@@ -6,7 +6,8 @@ The element whose children have the largest sum of densities holds the core of t
 article.  It grows to the article or main element around it, or else to the elements
 that stay dense enough on the way up to the page's body.  Parts that
 their tag, class, id or role marks as menus, adverts, comments and the like count
-for nothing and are left out.
+for nothing and are left out.  A class, id or role is only a hint, though: a part with
+most of the page's text outside links stays, whatever its labels say.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from scoreboard.llm.words import with_computed
 
 #: An element around the core belongs to the article down to this share of the core's density.
 MIN_SHARE = 0.5
+#: A part with more than this share of the page's text stays despite its labels.
+MOST = 0.5
+#: The same where the article may be shorter: for comments, and for parts outside the page's article or main element.
+MOST_BESIDE = 0.8
 
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)
                          |(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z))""", re.S | re.X)
@@ -47,6 +52,8 @@ ASIDE_LABELS = frozenset("""ad ads adsense advert adverts advertisement advertis
     recommended recommendations widget widgets footer contentinfo complementary masthead toolbar pagination pager
     search""".split())
 COMMENT_LABELS = frozenset("comment comments commentlist disqus respond reply replies".split())
+#: How an element is marked as beside the article: by a label, by a label of comments, or for good.
+LABELLED, COMMENTS, OUT = 1, 2, 3
 #: Elements that end an open element of the same group, as their end tags may be left out.
 SIBLINGS = {t: g for g in (frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["td", "th"]), frozenset(["tr"]),
                            frozenset(["option"])) for t in g}
@@ -59,7 +66,7 @@ class _Page:
 
     def __init__(self, source: str) -> None:
         self.parent, self.tag = [-1], ["html"]
-        self.aside: list[int] = [0]  # 1: marked by a label, 2: for good
+        self.aside: list[int] = [0]
         self.pieces: list[tuple[int, str | None]] = []  # (element, text); a null text ends a block
         self.open = [0]
         self.count: Counter[str] = Counter()
@@ -101,9 +108,9 @@ class _Page:
         self.parent.append(above)
         self.tag.append(tag)
         self.aside.append(self._beside(tag, attributes, above))
-        if tag in ("article", "main") and not self.aside[element]:
+        if tag in ("article", "main") and not self.aside[element] and all(self.aside[e] != COMMENTS for e in self.open):
             for outer in self.open:  # a label such as no-sidebar on a wrapper says nothing about the article in it
-                self.aside[outer] = self.aside[outer] if self.aside[outer] == 2 else 0
+                self.aside[outer] = 0
         if tag == "br":
             self.pieces.append((above, " "))
         elif tag not in INLINE:
@@ -113,18 +120,19 @@ class _Page:
             self.count[tag] += 1
 
     def _beside(self, tag: str, attributes: str, above: int) -> int:
-        if tag in ASIDE or self.aside[above] == 2:
-            return 2
+        if tag in ASIDE or self.aside[above] == OUT:
+            return OUT
         if tag == "header":
-            return 0 if any(self.tag[e] in ("article", "main") for e in self.open) else 2
+            return 0 if any(self.tag[e] in ("article", "main") for e in self.open) else OUT
         if not attributes.strip() or tag in ("html", "body"):
             return 0
         if _HIDDEN.search(attributes):
-            return 2
+            return OUT
         labels = {w.lower() for x in _LABELS.findall(attributes) for w in _LABEL_WORD.findall(x)}
-        if labels & COMMENT_LABELS:
-            return 2
-        return int(bool(labels & ASIDE_LABELS) and tag not in ("article", "main"))
+        if tag in ("article", "main"):  # an article within another one or among comments can be a comment
+            inner = self.count["article"] or any(self.aside[e] == COMMENTS for e in self.open)
+            return COMMENTS if labels & COMMENT_LABELS and inner else 0
+        return COMMENTS if labels & COMMENT_LABELS else LABELLED if labels & ASIDE_LABELS else 0
 
     def _close(self, tag: str) -> None:
         if self.count[tag]:
@@ -133,15 +141,37 @@ class _Page:
                 depth -= 1
             self._pop_to(depth)
 
-    def core(self) -> tuple[int, int]:
-        """First and last element of the article."""
+    def _left_out(self) -> list[bool]:
+        """Whether each element is beside the article; labels do not count against most of the page's text."""
         n = len(self.tag)
-        beside = [bool(x) for x in self.aside]
-        linked = [False] * n
+        linked, article = [False] * n, [0] * n  # article: the outermost article or main element around
         for e in range(1, n):
-            beside[e] |= beside[self.parent[e]]
             linked[e] = self.tag[e] == "a" or linked[self.parent[e]]
-        self.beside = beside
+            article[e] = article[self.parent[e]] or e * (self.tag[e] in ("article", "main") and not self.aside[e])
+        self.linked = linked
+        held = [0] * n
+        for element, text in self.pieces:
+            if text and self.aside[element] != OUT and not linked[element]:
+                held[element] += len(text.strip())
+        for e in range(n - 1, 0, -1):
+            held[self.parent[e]] += held[e]
+        articles = set(article) - {0}
+        if len(articles) == 1:  # what is around the page's only article is not beside it
+            around = self.parent[max(articles)]
+            while around > 0:
+                self.aside[around], around = 0, self.parent[around]
+        beside = [False] * n
+        for e in range(1, n):
+            sure = self.aside[e] == LABELLED and (article[e] or not articles)
+            stays = self.aside[e] != OUT and held[e] > (MOST if sure else MOST_BESIDE) * held[0]
+            beside[e] = beside[self.parent[e]] or bool(self.aside[e]) and not stays
+        return beside
+
+    def core(self) -> tuple[int, int]:
+        """First and last element of the article."""
+        n = len(self.tag)
+        beside = self.beside = self._left_out()
+        linked = self.linked
         chars, tags, last = [0] * n, [0] * n, list(range(n))
         for element, text in self.pieces:
             if text and not beside[element] and not linked[element]:

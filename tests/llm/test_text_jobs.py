@@ -43,6 +43,22 @@ def test_main_text_leaves_out_what_is_no_article():
     assert [main_text(x) for x in (None, "", "<nav>x</nav>", "plain")] == ["", "", "", "plain"]
 
 
+def test_labels_do_not_remove_the_article():
+    first, second, aside = prose(21, 40), prose(22, 40), prose(23, 8)
+    text = f"<p>{first}</p><p>{second}</p>"
+    beside = f'<div class="sidebar"><p>{aside}</p></div>'
+    comments = f'<section class="comments"><article class="comment"><p>{aside}</p></article></section>'
+    replies = f"<div class=replies><article><p>{aside}</p></article></div>"
+    pages = [f'<article class="post comments-open">{text}</article>{beside}',
+             f'<main><article class="post comments-open">{text}{comments}{replies}</article></main>',
+             f'<div class="layout with-sidebar"><div>{text}</div>{beside}</div>',
+             f'<body><div id="post-with-comments">{text}{comments}</div>{beside}</body>',
+             f'<div class="comments-open"><article>{text}</article></div><div><p>{prose(24, 30)}</p></div>',
+             f'<main><div class="entry share">{text}</div>{comments}</main>',
+             f'<main>{text}<div id="comments"><p>{prose(25, 100)}</p></div></main>']
+    assert [main_text(page) for page in pages] == [f"{first}\n{second}"] * len(pages)
+
+
 def test_extracting_replaces_the_page(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "x"), (2, "")]
