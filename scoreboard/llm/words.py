@@ -44,6 +44,8 @@ _ALNUM = [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]
 _SIGNS = [b for b in range(0x80) if b not in _ALNUM]
 #: Words between white space, ASCII letters in lower case.
 SPACED = _splitter(_SPACE)
+#: Words between white space as they are.
+UNCHANGED = _splitter(_SPACE, fold_case=False)
 #: Runs of digits, letters and non-ASCII characters, ASCII letters in lower case.
 ALPHANUMERIC = _splitter(_SIGNS)
 #: Runs of word characters and runs of signs, both as words, case kept.
@@ -65,7 +67,7 @@ class Words(NamedTuple):
     tails: np.ndarray
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base: int) -> np.ndarray:
         factors = np.full(n + 1, base, np.uint64)
@@ -99,6 +101,14 @@ def combine(first: np.ndarray, *rest: np.ndarray) -> np.ndarray:
     return out
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Hashes of runs of words, given the hashes of all words: one for each start and number of words."""
+    up, down = _powers(max(1 << 16, 1 << len(words).bit_length()))
+    with np.errstate(over="ignore"):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)])])
+        return mix((sums[starts + sizes] - sums[starts]) * down[starts] + np.asarray(sizes, np.uint64))
+
+
 def _hash_slice(data: np.ndarray, splitter: Splitter, edge: int) -> tuple[np.ndarray, ...]:
     kinds = splitter.kinds[data]
     change = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
