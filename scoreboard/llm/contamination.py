@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoreboard.llm.tables import read
+from scoreboard.llm.tables import keeping_columns, read
 from scoreboard.llm.words import ALPHANUMERIC, combine, split_words, text_bytes, with_computed
 
 WINDOW = 13
@@ -245,10 +245,9 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = W
                           max_share: float = MAX_SHARE) -> DataFrame:
     """``docs`` without contaminated rows, and with the hit ranges cut from the texts of all others.
 
-    Rows without a hit stay exactly as they are; see ``find_benchmark_text`` for nulls, repeats and empty tables.
+    Rows without a hit stay exactly as they are, and so do all other columns; see ``find_benchmark_text`` for nulls, repeats and empty tables.
     """
-    found = find_benchmark_text(docs, benchmark, window, cut=True)
-    return found.filter(~contaminated(max_share)).select(*docs.columns)
+    return keeping_columns(docs, lambda rows: find_benchmark_text(rows, benchmark, window, cut=True).filter(~contaminated(max_share)))
 
 
 def _cut(text: bytes, spans: list[int]) -> bytes:

@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoreboard.llm.tables import read, share_code, stored
+from scoreboard.llm.tables import keeping_columns, read, share_code, stored
 from scoreboard.llm.words import UNCHANGED, in_small_parts, run_hashes, split_words, text_bytes, with_computed
 from scoreboard.operators.sizing import broadcast_if_small
 
 #: Words whose least hash marks a block.  Longer ones meet by chance less often, shorter ones give larger blocks.
 ANCHOR = 8
-CLEANED = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+CLEANED = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
+                        T.StructField("n_removed", T.LongType())])
 
 
 class Blocks(NamedTuple):
@@ -158,10 +159,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     texts with one id, one always comes before the other.  Rows equal in id and text count as one text.  An empty table gives an
     empty one.  Input columns named ``n_words`` or ``n_removed`` are replaced; all others stay.
     """
-    docs = docs.drop("n_words", "n_removed")
-    # Other columns take new names on the way, so that none clashes with those added here.
-    names = [c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(docs.columns)]
-    texts = docs.toDF(*names).withColumn("row", F.hash("text"))
+    return keeping_columns(docs, lambda rows: _cleaned(rows, size), added=("n_words", "n_removed"))
+
+
+def _cleaned(docs: DataFrame, size: int) -> DataFrame:
+    texts = docs.withColumn("row", F.hash("text"))
     place, several = F.col("place"), F.col("one") != F.col("other")
 
     blocks = _all_blocks(texts, size)
@@ -174,8 +176,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
 
     known = _joined(_joined(texts, first.drop("anchors"), "left"), _per_text(windows, windows=place["at"]), "left")
     none = F.array().cast("array<int>")
-    cleaned = _without_repeats(known.withColumns({c: F.coalesce(c, none) for c in ("blocks", "windows")}), size)
-    return cleaned.select(*names, "n_words", "n_removed").toDF(*docs.columns, "n_words", "n_removed")
+    return _without_repeats(known.withColumns({c: F.coalesce(c, none) for c in ("blocks", "windows")}), size)
 
 
 def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,12 @@ shingles are.
 
 Groups of copies must not turn into all their pairs.  Documents with equal sets
 count as one.  Among the rest, a first pass verifies each document only against a
-hub of its shingles, which ties large groups together.  The second pass looks at
-pairs that no earlier link connects, so it finds every connection that is left
-without listing the pairs within a group.
+hub of its shingles, which ties large groups together.  Documents that resemble the
+same hub, but not all enough to link, share most of their shingles with each other.
+They are told apart by how they differ from the hub: two of them can only link if they have
+most of these differences in common.  The last pass looks at the other pairs that no
+earlier link connects, so it finds every connection that is left without listing the
+pairs within a group.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard.llm.components import connected_components
-from scoreboard.llm.tables import read, row_key, share_code, stored
+from scoreboard.llm.tables import keeping_columns, read, row_key, share_code, stored
 from scoreboard.llm.words import SPACED, combine, in_small_parts, mix, split_words, text_bytes, with_computed
 from scoreboard.operators.sizing import broadcast_if_small
 
@@ -37,7 +40,7 @@ MAX_SHARED = 4
 #: Cost of verifying a candidate, in entries read from the lists of shingles.
 VERIFY_COST = 20
 #: Share of a set's prefix that a hub must have to be worth verifying.
-HUB_SHARE = 0.3
+HUB_SHARE = 0.1
 
 COUNTS = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 PREFIX = T.StructType([T.StructField("set", T.LongType()), T.StructField("n_shingles", T.LongType()),
@@ -117,8 +120,11 @@ def _with_prefix(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return with_computed(docs, PREFIX, compute)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that reach the similarity, by exact intersection."""
+def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of sets, whether they reach the similarity, and ``apart``, the shingles of only one of them.
+
+    ``apart`` is null where it holds more than half as many shingles as the sets on average.
+    """
     needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets.select("set", "row"), "set")
 
     def compute():
@@ -127,18 +133,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
     texts = docs.select("row", "text").join(broadcast_if_small(needed), "row")
     full = with_computed(texts, SHINGLES, compute).select("set", "shingles")
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            similar, apart = [], []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                differ = np.setxor1d(x, y, assume_unique=True)
+                both = (len(x) + len(y) - len(differ)) // 2
+                similar.append(100 * both >= percent * (both + len(differ)))
+                apart.append(differ.view(np.int64) if 4 * len(differ) <= len(x) + len(y) else None)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_()),
+                                              pa.array(apart, pa.list_(pa.int64()))], ["a", "b", "similar", "apart"])
 
     return pairs.select("a", "b").join(full.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(full.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b") \
-        .mapInArrow(similar, "a long, b long")
+        .mapInArrow(compare, "a long, b long, similar boolean, apart array<long>")
 
 
 def _unlike(n: Column, percent: int) -> Column:
@@ -166,8 +175,34 @@ def _to_hubs(entries: DataFrame, percent: int) -> DataFrame:
         .select(F.col("set").alias("a"), F.col("hub").alias("b"))
 
 
+def _beside(near: DataFrame, percent: int) -> DataFrame:
+    """The linked pairs among sets that resemble the same hub, but belong to different components.
+
+    ``near`` has rows (set, hub, n, component, main, apart), with the hub's own component as ``main``.  Two sets differ in
+    the shingles that tell just one of them from the hub.  So those that link have enough of ``apart`` in common, and
+    one of these stands early when the rare ones come first.
+    """
+    near = near.withColumn("gap", F.size("apart"))
+    each = near.select("set", "hub", F.explode("apart").alias("shingle"))
+    several = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    order = each.join(several, ["hub", "shingle"]).groupBy("set").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("order"))
+    early = near.drop("apart").join(order, "set").select("*", F.posexplode("order").alias("place", "entry")) \
+        .select("set", "hub", "n", "component", "main", "gap", F.col("entry.shingle").alias("shingle"),
+                (F.col("place") + F.col("gap") - F.size("order")).alias("at"))
+    x, y = early.filter("component != main").alias("x"), early.alias("y")
+    common = F.ceil((F.col("x.gap") + F.col("y.gap") - F.lit(100 - percent) * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent)) / 2)
+    pairs = x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set") < F.col("y.set")))
+                   & (F.col("x.at") <= F.col("x.gap") - common) & (F.col("y.at") <= F.col("y.gap") - common)) \
+        .select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), common.alias("common")).distinct()
+    return pairs.join(near.select(F.col("set").alias("a"), F.col("apart").alias("p")), "a") \
+        .join(near.select(F.col("set").alias("b"), F.col("apart").alias("q")), "b") \
+        .filter(F.size(F.array_intersect("p", "q")) >= F.col("common")).select("a", "b")
+
+
 def _across(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different components whose prefixes share enough shingles.
+    """Pairs of sets from different components, not resembling the same hub, whose prefixes share enough shingles.
 
     Of a shingle's sets, those outside its commonest component are held against all of its sets.  The smaller
     set of a linked pair lacks fewer shingles, so only the early ones of its prefix count.  Shingles behind the
@@ -189,7 +224,7 @@ def _across(entries: DataFrame, percent: int) -> DataFrame:
     common = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
     behind = F.greatest(F.col("x.n") - of("x"), F.col("y.n") - of("y"))
     return few.join(every, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                    & once & (F.col("x.at") < of("x")) & (F.col("y.at") < of("y"))
+                    & ~F.coalesce(F.col("x.hub") == F.col("y.hub"), F.lit(False)) & once & (F.col("x.at") < of("x")) & (F.col("y.at") < of("y"))
                     & _near_size("x.n", "y.n", percent)) \
         .groupBy(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")) \
         .agg(F.count(F.lit(1)).alias("met"), F.min(F.greatest(F.least("x.shared", "y.shared"), common - behind)).alias("least")) \
@@ -205,6 +240,12 @@ def _shared_entries(sets: DataFrame, percent: int) -> DataFrame:
     return entries.join(several, "shingle").join(about, "set")
 
 
+def _placed(sets: DataFrame, found: DataFrame, column: str, name: str) -> DataFrame:
+    """``sets`` with the component of the set in ``column``, itself if it is linked with nothing."""
+    return sets.join(found.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left") \
+        .withColumn(name, F.coalesce(name, column))
+
+
 def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, row, n_shingles, component_id): the groups of documents linked by similar shingle sets.
 
@@ -220,11 +261,15 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
         F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("shared").alias("shared"),
         F.first("common").alias("common"), F.first("prefix").alias("prefix"))
     entries = stored(_shared_entries(sets, percent))
-    tied = _verified(stored(_to_hubs(entries, percent)), texts, sets, size, percent)
-    links = stored(tied)
+    tied = stored(_compared(stored(_to_hubs(entries, percent)), texts, sets, size, percent))
+    links = tied.filter("similar").select("a", "b")
+    found = stored(connected_components(links))
+    near = tied.filter("apart is not null").select(F.col("a").alias("set"), F.col("b").alias("hub"), "apart") \
+        .join(sets.select("set", "n"), "set")
+    links = stored(links.union(_beside(_placed(_placed(near, found, "set", "component"), found, "hub", "main"), percent)))
     found = connected_components(links)
-    placed = entries.join(found, F.col("set") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set"))
-    rest = _verified(stored(_across(placed, percent)), texts, sets, size, percent)
+    placed = _placed(entries, found, "set", "component").join(near.select("set", "hub"), "set", "left")
+    rest = _compared(stored(_across(placed, percent)), texts, sets, size, percent).filter("similar").select("a", "b")
     parts = connected_components(links.union(rest))
     grouped = rows.join(parts, F.col("set") == F.col("node"), "left") \
         .select("doc_id", "row", "n_shingles", F.coalesce("component", "set").alias("component"))
@@ -236,10 +281,15 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of ``group_similar``: the one with the smallest id.
 
-    Texts without words all stay, and so do rows repeated whole with the id that stays.
+    Texts without words all stay, and so do rows repeated whole with the id that stays.  An empty table gives an empty one,
+    and no column of ``docs`` changes.
     """
-    kept = group_similar(docs, size, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row").distinct()
-    return docs.withColumn("_row", row_key("doc_id", "text")).join(broadcast_if_small(kept), F.col("_row") == F.col("row"), "left_semi").drop("_row")
+    def first_ones(docs: DataFrame) -> DataFrame:
+        groups = group_similar(docs, size, percent)
+        kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row").distinct()
+        return docs.withColumn("key", row_key("doc_id", "text")).join(broadcast_if_small(kept), F.col("key") == F.col("row"), "left_semi")
+
+    return keeping_columns(docs, first_ones)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keeping_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame], used: Sequence[str] = ("doc_id", "text"),
+                    added: Sequence[str] = ()) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs`` and those ``added``, whatever other columns ``change`` makes.
+
+    All but the columns ``used`` go by other names meanwhile, so none can clash with a name that ``change`` uses.
+    """
+    docs = docs.drop(*added)
+    names = [c if c in used else f"kept column {i}" for i, c in enumerate(docs.columns)]
+    return change(docs.toDF(*names)).select(*names, *added).toDF(*docs.columns, *added)
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's content: rows equal in ``columns``, nulls included, share it."""
     return F.xxhash64(*[x for c in columns for x in (F.col(c), F.col(c).isNull())])
