@@ -6,8 +6,8 @@ The element whose children have the largest sum of densities holds the core of t
 article.  It grows to the article or main element around it, or else to the elements
 that stay dense enough on the way up to the page's body.  Parts that
 their tag, class, id or role marks as menus, adverts, comments and the like count
-for nothing and are left out.  A class, id or role is only a hint, though: a part with
-most of the page's text outside links stays, whatever its labels say.
+for nothing and are left out, however much text they hold.  Only where a page has no
+other text is the fullest part with such a label searched too, unless it holds comments.
 """
 
 from __future__ import annotations
@@ -26,11 +26,6 @@ from scoreboard.llm.words import with_computed
 
 #: An element around the core belongs to the article down to this share of the core's density.
 MIN_SHARE = 0.5
-#: A part with more than this share of the page's text stays despite its labels.
-MOST = 0.5
-#: The same where the article may be shorter: for comments, and for parts outside the page's article or main element.
-MOST_BESIDE = 0.8
-
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)
                          |(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z))""", re.S | re.X)
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -52,6 +47,10 @@ ASIDE_LABELS = frozenset("""ad ads adsense advert adverts advertisement advertis
     recommended recommendations widget widgets footer contentinfo complementary masthead toolbar pagination pager
     search""".split())
 COMMENT_LABELS = frozenset("comment comments commentlist disqus respond reply replies".split())
+#: Words that make a name such as with-sidebar or comments-open tell what else is there.
+LAYOUT_WORDS = frozenset("with has no without open closed enabled".split())
+#: Names of articles, which outweigh other labels than those of comments.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 #: How an element is marked as beside the article: by a label, by a label of comments, or for good.
 LABELLED, COMMENTS, OUT = 1, 2, 3
 #: Elements that end an open element of the same group, as their end tags may be left out.
@@ -108,9 +107,9 @@ class _Page:
         self.parent.append(above)
         self.tag.append(tag)
         self.aside.append(self._beside(tag, attributes, above))
-        if tag in ("article", "main") and not self.aside[element] and all(self.aside[e] != COMMENTS for e in self.open):
-            for outer in self.open:  # a label such as no-sidebar on a wrapper says nothing about the article in it
-                self.aside[outer] = 0
+        if tag == "main" or tag == "article" and not self.aside[element] and all(self.aside[e] != COMMENTS for e in self.open):
+            for outer in self.open:  # a wrapper's label says nothing about the article in it
+                self.aside[outer] = self.aside[outer] if self.aside[outer] == OUT else 0
         if tag == "br":
             self.pieces.append((above, " "))
         elif tag not in INLINE:
@@ -128,11 +127,14 @@ class _Page:
             return 0
         if _HIDDEN.search(attributes):
             return OUT
-        labels = {w.lower() for x in _LABELS.findall(attributes) for w in _LABEL_WORD.findall(x)}
+        names = [{w.lower() for w in _LABEL_WORD.findall(name)} for x in _LABELS.findall(attributes) for name in x.split()]
+        labels = {word for words in names if not words & LAYOUT_WORDS for word in words}
         if tag in ("article", "main"):  # an article within another one or among comments can be a comment
             inner = self.count["article"] or any(self.aside[e] == COMMENTS for e in self.open)
             return COMMENTS if labels & COMMENT_LABELS and inner else 0
-        return COMMENTS if labels & COMMENT_LABELS else LABELLED if labels & ASIDE_LABELS else 0
+        if labels & COMMENT_LABELS:
+            return COMMENTS
+        return LABELLED if labels & ASIDE_LABELS and not any(len(words) == 1 and words <= ARTICLE_NAMES for words in names) else 0
 
     def _close(self, tag: str) -> None:
         if self.count[tag]:
@@ -142,30 +144,26 @@ class _Page:
             self._pop_to(depth)
 
     def _left_out(self) -> list[bool]:
-        """Whether each element is beside the article; labels do not count against most of the page's text."""
+        """Whether each element is beside the article."""
         n = len(self.tag)
-        linked, article = [False] * n, [0] * n  # article: the outermost article or main element around
+        self.linked, never, held = [False] * n, [False] * n, [0] * n
         for e in range(1, n):
-            linked[e] = self.tag[e] == "a" or linked[self.parent[e]]
-            article[e] = article[self.parent[e]] or e * (self.tag[e] in ("article", "main") and not self.aside[e])
-        self.linked = linked
-        held = [0] * n
+            self.linked[e] = self.tag[e] == "a" or self.linked[self.parent[e]]
+            never[e] = never[self.parent[e]] or self.aside[e] in (COMMENTS, OUT)
         for element, text in self.pieces:
-            if text and self.aside[element] != OUT and not linked[element]:
+            if text and not never[element] and not self.linked[element]:
                 held[element] += len(text.strip())
+        own = [e for e in range(n) if held[e]]
         for e in range(n - 1, 0, -1):
             held[self.parent[e]] += held[e]
-        articles = set(article) - {0}
-        if len(articles) == 1:  # what is around the page's only article is not beside it
-            around = self.parent[max(articles)]
-            while around > 0:
-                self.aside[around], around = 0, self.parent[around]
-        beside = [False] * n
-        for e in range(1, n):
-            sure = self.aside[e] == LABELLED and (article[e] or not articles)
-            stays = self.aside[e] != OUT and held[e] > (MOST if sure else MOST_BESIDE) * held[0]
-            beside[e] = beside[self.parent[e]] or bool(self.aside[e]) and not stays
-        return beside
+        while True:
+            beside = [False] * n
+            for e in range(1, n):
+                beside[e] = beside[self.parent[e]] or self.aside[e] != 0
+            if not own or not all(beside[e] for e in own):
+                return beside
+            labelled = [e for e in range(1, n) if self.aside[e] == LABELLED and not beside[self.parent[e]]]
+            self.aside[max(labelled, key=held.__getitem__)] = 0
 
     def core(self) -> tuple[int, int]:
         """First and last element of the article."""

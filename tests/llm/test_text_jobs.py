@@ -59,6 +59,27 @@ def test_labels_do_not_remove_the_article():
     assert [main_text(page) for page in pages] == [f"{first}\n{second}"] * len(pages)
 
 
+def test_no_amount_of_comments_or_notices_is_taken_for_the_article():
+    first, second, long = prose(26, 25), prose(27, 15), prose(28, 400)
+    text = f"<p>{first}</p><p>{second}</p>"
+    comments = "".join(f'<div class="comment"><p>{prose(i, 80)}</p></div>' for i in range(5))
+    pages = [f'<div>{text}</div><div id="comments">{comments}</div>',
+             f'<article>{text}</article><section class="comments">{comments}</section>',
+             f'<div>{text}</div><div class="cookie-notice"><p>{long}</p></div>',
+             f'<div>{text}</div><div class="comments"><article><p>{long}</p></article></div>',
+             f'<div class="sidebar-layout"><div>{text}</div><div class="sidebar"><p>{prose(29, 9)}</p></div></div><div id="comments">{comments}</div>',
+             f'<div id="respond"><main>{text}</main></div>']
+    assert [main_text(page) for page in pages] == [f"{first}\n{second}"] * len(pages)
+    assert main_text(f'<div id="comments">{comments}</div>') == ""
+
+
+def test_density_finds_the_article_among_plain_parts():
+    links = "".join(f"<li><a href=x>{w} page</a> new</li>" for w in WORDS)
+    text = "".join(f"<p>{prose(i, 40)}</p>" for i in range(4))
+    page = f"<div><ul>{links}</ul></div><div><div><h1>Title</h1>{text}</div></div><div><ul>{links}</ul></div>"
+    assert main_text(page) == "\n".join(["Title", *(prose(i, 40) for i in range(4))])
+
+
 def test_extracting_replaces_the_page(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "x"), (2, "")]
