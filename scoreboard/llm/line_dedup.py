@@ -87,14 +87,16 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
     """Rows (line, place) of the lines that no earlier line repeats, of those with ``min_words`` words or more."""
     lines = _lines(docs, min_words)
-    halves = F.when(F.col("n") >= min_words_edited, _halves())
+    # An earlier line may lack a word of the shortest lines that can go.
+    compared = F.col("n") >= min_words_edited - 1
+    halves = F.when(compared, _halves())
     distinct = stored(lines.select("line", "place", halves.alias("halves"))
                       .groupBy("line").agg(F.min("place").alias("place"), F.first("halves").alias("halves")))
     half = distinct.select("line", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b").select("half")
     near = stored(half.join(shared, "half", "left_semi").select("line").distinct())
 
-    words = stored(lines.filter(F.col("n") >= min_words_edited).join(broadcast_if_small(near), "line", "left_semi")
+    words = stored(lines.filter(compared).join(broadcast_if_small(near), "line", "left_semi")
                    .groupBy("line").agg(F.min("place").alias("place"), F.split(F.first("content"), " ").alias("words")))
     variants = _variants(words)
     entry = F.struct("place", "line")
@@ -102,11 +104,12 @@ def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: i
         F.count(F.lit(1)).alias("n"), *[F.min(F.when(F.col("role") == r, entry)).alias(f"e{r}") for r in range(3)]) \
         .filter("n > 1")
     partner = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
-    met = variants.join(earliest, "key").select("line", "place", partner.alias("partner")) \
-        .filter(F.col("partner.place") < F.col("place")).select("line", F.col("partner.line").alias("earlier")).distinct()
-    edited = met.join(words.select("line", F.col("words").alias("a")), "line") \
-        .join(words.select(F.col("line").alias("earlier"), F.col("words").alias("b")), "earlier") \
-        .filter(_one_edit_apart(F.col("a"), F.col("b"))).select("line").distinct()
+    # Variants travel without their places, which take more room than all the rest; the lines met bring them.
+    met = variants.select("key", "role", "line").join(earliest, "key").select("line", partner.alias("partner")) \
+        .filter(F.col("partner.line") != F.col("line")).distinct()
+    edited = met.join(words.select("line", "place", F.col("words").alias("a")), "line").filter(F.col("partner.place") < F.col("place")) \
+        .join(words.select(F.col("line").alias("earlier"), F.col("words").alias("b")), F.col("partner.line") == F.col("earlier")) \
+        .filter((F.size("a") >= min_words_edited) & _one_edit_apart(F.col("a"), F.col("b"))).select("line").distinct()
     return distinct.join(edited, "line", "left_anti").select("line", "place")
 
 
@@ -116,7 +119,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words
 
     Lines are compared without the spaces around them; single spaces part words.  Of equal lines the first stays, by document id
     and position; a line of ``min_words_edited`` words or more also goes when an earlier line is one word edit
-    away, whether that one stays or not.  Lines under ``min_words`` words stay; with ``short_lines``, those that
+    away, whether that one stays or not, and even if it is one word shorter than that.  Lines under ``min_words`` words stay; with ``short_lines``, those that
     equal an earlier line go too where the longer lines around them went, at a higher cost.  Null and empty texts stay as
     they are, and rows equal in id and text are treated alike.  A column named ``lines_cut`` is replaced.
     """
