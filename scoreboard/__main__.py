@@ -14,7 +14,7 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ["boards", "reports", "lookups", "gameplay", "players", "maintenance", "live"]
+PLAN_MODULES = ["boards", "engagement", "reports", "lookups", "gameplay", "players", "maintenance", "live"]
 
 
 def available_jobs() -> dict:

@@ -183,16 +183,9 @@ def attempt_calls(events: DataFrame, salt: str) -> DataFrame:
         .withColumn("daily_seed", daily_seed("attempt_date", salt))
 
 
-def preexisting(attempts: DataFrame, calls: DataFrame) -> DataFrame:
-    """Stored attempts that no start call of this replay opened.
-
-    A start that opens an attempt stores it under the call's own id.  When the
-    same calls are replayed against the table they produced, those rows are
-    re-derived from their start instead of counting as already there, so a
-    rerun reproduces the first run and changes no table.
-    """
-    opened_by_calls = calls.filter(F.col("kind") == "start").select(F.col("event_id").alias("id"))
-    return attempts.join(opened_by_calls, "id", "left_anti")
+def opened_by(calls: DataFrame) -> DataFrame:
+    """The attempts that start calls can have opened: a start stores its attempt under its own id."""
+    return calls.filter((F.col("kind") == "start") & F.col("player_name").isNotNull()).select(F.col("event_id").alias("id"), *ATTEMPT_KEY)
 
 
 def call_outcomes(calls: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -201,10 +194,18 @@ def call_outcomes(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     An attempt exists for a key when the table holds it (smallest id) or an
     earlier start opened it.  The first valid complete after that succeeds
     unless the stored attempt is already completed.
+
+    A stored attempt that one of the starts opened (same id, player, day and seed) only exists after that
+    start.  So when calls are replayed against the table they produced, they open the same attempts again and
+    complete none twice: a rerun changes no table.
     """
-    stored = first_rows(preexisting(attempts, calls), ATTEMPT_KEY, F.col("id"), ["id", "completed"]) \
+    opened = opened_by(calls)
+    own_key = ["id", *ATTEMPT_KEY]
+    stored = first_rows(attempts.join(opened, own_key, "left_anti"), ATTEMPT_KEY, F.col("id"), ["id", "completed"]) \
         .select(*ATTEMPT_KEY, F.col("id").alias("_stored_id"), F.col("completed").alias("_stored_done"))
-    keyed = calls.join(stored, ATTEMPT_KEY, "left")
+    own = attempts.join(opened, own_key, "left_semi").groupBy(F.col("id").alias("event_id")) \
+        .agg(F.bool_or("completed").alias("_own_done"))
+    keyed = calls.join(stored, ATTEMPT_KEY, "left").join(own, "event_id", "left")
     w = Window.partitionBy(*ATTEMPT_KEY).orderBy("ts", "event_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_start = F.col("kind") == "start"
@@ -212,14 +213,15 @@ def call_outcomes(calls: DataFrame, attempts: DataFrame) -> DataFrame:
     step1 = keyed.select(
         "*",
         F.coalesce(F.sum(F.when(is_start & named, 1).otherwise(0)).over(before), F.lit(0)).alias("_starts_before"),
-        F.first(F.when(is_start & named, F.col("event_id")), ignorenulls=True).over(before).alias("_opener"))
+        F.first(F.when(is_start & named, F.struct("event_id", "_own_done")), ignorenulls=True).over(before).alias("_opener"))
     exists = F.col("_stored_id").isNotNull() | (F.col("_starts_before") > 0)
     valid_complete = (F.col("kind") == "complete") & named & F.col("score").isNotNull()
     step2 = step1.withColumn("_eligible", valid_complete & exists)
     step3 = step2.withColumn("_eligible_before",
                              F.coalesce(F.sum(F.when(F.col("_eligible"), 1).otherwise(0)).over(before), F.lit(0)))
-    matched = F.coalesce(F.col("_stored_id"), F.col("_opener"))
-    done_already = F.coalesce(F.col("_stored_done"), F.lit(False)) | (F.col("_eligible_before") > 0)
+    matched = F.coalesce(F.col("_stored_id"), F.col("_opener.event_id"))
+    matched_done = F.when(F.col("_stored_id").isNotNull(), F.col("_stored_done")).otherwise(F.col("_opener._own_done"))
+    done_already = F.coalesce(matched_done, F.lit(False)) | (F.col("_eligible_before") > 0)
     outcome = (F.when(~named, F.lit("invalid"))
                .when(is_start & exists, F.lit("already_attempted"))
                .when(is_start, F.lit("started"))
@@ -272,11 +274,12 @@ def updated_attempts(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("max_chain_multiplier"), F.lit(False).alias("completed"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
     stored = attempts.select(*[f.name for f in schemas.ATTEMPTS.fields])
-    everything = stored.unionByName(opened.join(stored.select("id"), "id", "left_anti"))
+    own_key = ["id", *ATTEMPT_KEY]
+    everything = stored.unionByName(opened.join(stored.select(*own_key), own_key, "left_anti"))
     results = outcomes.filter(F.col("outcome") == "completed").select(
-        F.col("attempt_id").alias("id"), "score", "words_used", "top_word", "top_word_score",
+        F.col("attempt_id").alias("id"), *ATTEMPT_KEY, "score", "words_used", "top_word", "top_word_score",
         "max_chain_multiplier", F.lit(True).alias("completed"), F.col("ts").alias("updated_at"))
-    return apply_updates(everything, results, "id")
+    return apply_updates(everything, results, own_key)
 
 
 def completed_board_rows(outcomes: DataFrame) -> DataFrame:

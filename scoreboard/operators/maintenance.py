@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreboard import schemas
 from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, date_literal, utc_date
-from scoreboard.operators.tables import conform
+from scoreboard.operators.tables import add_columns, conform, inserted
 
 # Legacy mode labels and where their rows go; a null label is an all-time row.
 LEGACY_ROUTES = {
@@ -87,3 +87,24 @@ def widened(routed: DataFrame) -> DataFrame:
         F.col("target").alias("game_mode"), "game_duration_seconds", "max_chain_multiplier",
         F.lit(None).cast("string").alias("top_word"), F.lit(0).alias("top_word_score"), "attempt_date",
         F.lit("0").alias("daily_seed"), "created_at", F.col("created_at").alias("updated_at"))
+
+
+def legacy_outcomes(legacy: DataFrame, scores: DataFrame) -> DataFrame:
+    """``route_legacy`` rows with ``outcome``: inserted, conflict or unrouted.
+
+    The score table holds one daily row per player and day.  A legacy daily row conflicts when the table, or an earlier legacy
+    row (by time, then id), holds its player and day already.  Free-play rows never conflict.
+    """
+    routed = route_legacy(legacy).withColumnRenamed("target", "game_mode")
+    daily = F.col("game_mode") == DAILY_MODE
+    passed = inserted(scores, routed.filter("game_mode is not null"), ["player_name", "attempt_date"], daily,
+                      F.struct("created_at", "legacy_id")).select("legacy_id", F.lit(True).alias("_passed"))
+    outcome = F.when(F.col("game_mode").isNull(), "unrouted").when(F.col("_passed"), "inserted").otherwise("conflict")
+    return routed.join(passed, "legacy_id", "left").withColumn("outcome", outcome).drop("_passed")
+
+
+def legacy_score_rows(rows: DataFrame) -> DataFrame:
+    """Legacy rows with their new ``id`` under the current score schema; columns they lack get their defaults."""
+    return add_columns(rows, {
+        "daily_seed": F.lit("0"), "top_word": F.lit(None).cast("string"), "top_word_score": F.lit(0),
+        "updated_at": F.col("created_at")}).select(*schemas.SCORE_COLUMNS)

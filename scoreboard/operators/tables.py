@@ -44,7 +44,7 @@ def insert_ignore(target: DataFrame, rows: DataFrame, keys: Sequence[str], where
     """``target`` plus the rows of ``rows`` whose key is not taken, as ON CONFLICT DO NOTHING.
 
     Only rows matching ``where`` are subject to the key (a key unique only for
-    daily rows, say); other rows always pass.  Among incoming rows with the
+    daily rows, say); other rows always pass, and so do rows with a null in the key, which equals no other key.  Among incoming rows with the
     same key the one with the smallest ``order_key`` wins (e.g. the first to
     arrive); without one, an arbitrary one.  ``inserted(...)`` gives only the
     rows that went in.
@@ -62,6 +62,8 @@ def inserted(target: DataFrame, rows: DataFrame, keys: Sequence[str], where: Col
     """
     keys = list(keys)
     scoped = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
+    for c in keys:
+        scoped = scoped & F.col(c).isNotNull()
     incoming = rows.withColumn("_scoped", scoped)
     free = incoming.filter(~F.col("_scoped")).drop("_scoped")
     keyed = incoming.filter(F.col("_scoped")).drop("_scoped")
@@ -74,18 +76,18 @@ def inserted(target: DataFrame, rows: DataFrame, keys: Sequence[str], where: Col
     return firsts.join(taken, keys, "left_anti").select(*rows.columns).unionByName(free)
 
 
-def apply_updates(target: DataFrame, changes: DataFrame, key: str, now: Column | None = None,
+def apply_updates(target: DataFrame, changes: DataFrame, keys: str | Sequence[str], now: Column | None = None,
                   stamp: str = "updated_at") -> DataFrame:
-    """``target`` with the columns in ``changes`` replaced on matching ``key`` rows.
+    """``target`` with the columns in ``changes`` replaced on rows that match in all ``keys``.
 
     Matched rows get ``stamp`` = ``now`` (or the change's own ``stamp``
     column when it has one); unmatched rows are unchanged.  Each key may
     appear once in ``changes``.
     """
-    changed_cols = [c for c in changes.columns if c != key]
-    renamed = changes.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_new_{c}") for c in changed_cols]) \
-        .withColumn("_hit", F.lit(True))
-    joined = target.join(renamed, target[key] == renamed["_k"], "left")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    changed_cols = [c for c in changes.columns if c not in keys]
+    renamed = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in changed_cols]).withColumn("_hit", F.lit(True))
+    joined = target.join(renamed, keys, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     out = []
     for c in target.columns:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.operators import attempts as attempt_ops
 from scoreboard.operators import ingest, maintenance
+from scoreboard.operators.ranking import rank_rows
 from scoreboard.plans.common import BOARD_DAY, SEED_SALT, load
 from scoreboard.session import fresh_output_dir
 from scoreboard.sources.store import (
@@ -53,6 +54,21 @@ SELECT DISTINCT legacy_id,
 FROM legacy_scores
 """
 
+IMPORT_LEGACY_SCORES_SQL = """
+WITH l AS (SELECT DISTINCT legacy_id, player_name, created_at, CAST(created_at AS DATE) AS attempt_date,
+                  CASE WHEN game_mode IN ('daily', 'daily_challenge') THEN 'daily_challenge'
+                       WHEN game_mode IS NULL OR game_mode IN ('taptile', 'free_play') THEN 'free_play' END AS game_mode
+           FROM legacy_scores),
+n AS (SELECT *, row_number() OVER (PARTITION BY player_name, attempt_date, game_mode ORDER BY created_at, legacy_id) AS k FROM l)
+SELECT legacy_id, player_name, game_mode, attempt_date,
+       CASE WHEN game_mode IS NULL THEN 'unrouted'
+            WHEN game_mode = 'daily_challenge' AND (k > 1 OR EXISTS (
+                SELECT 1 FROM scores s WHERE s.game_mode = 'daily_challenge' AND s.player_name = n.player_name
+                AND s.attempt_date = n.attempt_date)) THEN 'conflict'
+            ELSE 'inserted' END AS outcome
+FROM n
+"""
+
 EXPIRE_DAILY_DATA_SQL = """
 SELECT b.n AS removed_board, a.n AS removed_attempts, b.n + a.n AS removed_total
 FROM (SELECT count(*) AS n FROM scores WHERE game_mode = 'daily_challenge' AND attempt_date < DATE '2025-10-31') b,
@@ -173,6 +189,31 @@ def migrate_legacy_scores(spark: SparkSession, root: str, out: str | None = None
     return routed
 
 
+def import_legacy_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add the scores from before the mode split to the score store, one daily row per player and day.
+
+    Inserted rows get new ids after the greatest one in use, and ``<out>/legacy_ids`` keeps the legacy id of each.
+    A run first gives ids to rows that have none and then appends the rows not stored yet to ``<out>/scores``, so
+    a rerun adds nothing and completes a run that broke off.
+    """
+    out = _out(spark, "import_legacy_scores", out)
+    scores = load(spark, root, "scores")
+    judged = maintenance.legacy_outcomes(load(spark, root, "legacy_scores"), scores)
+    judged.write.mode("overwrite").parquet(f"{out}/outcomes")
+    judged = spark.read.parquet(f"{out}/outcomes")
+    kept = judged.filter("outcome = 'inserted'").drop("outcome")
+
+    ids, known = f"{out}/legacy_ids", None
+    last = scores.agg(F.max("id")).first()[0] or 0
+    if has_table(spark, ids):
+        known = spark.read.parquet(ids)
+        last = max(last, known.agg(F.max("id")).first()[0] or 0)
+    fresh = rank_rows(new_rows(kept.select("legacy_id"), known, ["legacy_id"]), [], [F.col("legacy_id")], name="position")
+    fresh.select("legacy_id", (F.col("position") + F.lit(last)).cast("long").alias("id")).write.mode("append").parquet(ids)
+    append_scores(spark, maintenance.legacy_score_rows(kept.join(spark.read.parquet(ids), "legacy_id")), f"{out}/scores")
+    return judged.select("legacy_id", "player_name", "game_mode", "attempt_date", "outcome")
+
+
 def expire_daily_data(spark: SparkSession, root: str, day: str = BOARD_DAY, keep: int = 30,
                       out: str | None = None) -> DataFrame:
     """Apply the retention rule and write new snapshots of the score and attempts tables.

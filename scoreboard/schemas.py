@@ -41,6 +41,8 @@ SUBMISSIONS = _struct(
     ("dailySeed", _S),
 )
 
+SUBMISSION_GAMES = _struct(("submission_id", _L), ("game_id", _L), ("ended_at", _TS))
+
 PLAYS = _struct(("game_id", _L), ("seq", _L), ("t_ms", _L), ("kind", _S), ("word", _S))
 
 TAPS = _struct(("game_id", _L), ("seq", _L), ("kind", _S), ("tile_id", _I), ("letter", _S))
@@ -90,4 +92,7 @@ TABLES: dict[str, T.StructType] = {
     "board_requests": BOARD_REQUESTS,
 }
 
+#: Tables that only add details to rows of the others.
+DETAIL_TABLES: dict[str, T.StructType] = {"submission_games": SUBMISSION_GAMES}
+
 SCORE_COLUMNS = [f.name for f in SCORES.fields]

@@ -18,7 +18,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
-    schema = schemas.TABLES[name]
+    schema = (schemas.TABLES | schemas.DETAIL_TABLES)[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 

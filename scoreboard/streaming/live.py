@@ -287,10 +287,15 @@ def stream_attempts(spark: SparkSession, source: DataFrame, attempts: DataFrame,
 
 
 def current_attempts(spark: SparkSession, attempts: DataFrame, out: str) -> DataFrame:
-    """The attempts table as the stream has left it: stored rows overridden by the latest changes."""
+    """The attempts table as the stream has left it.
+
+    Each batch writes all attempts of the keys (player, day, seed) it touches, so a key's rows from its latest batch replace
+    everything known of it before.  An attempt that a late, earlier start made invalid goes that way.
+    """
+    columns, key = [f.name for f in schemas.ATTEMPTS.fields], attempt_ops.ATTEMPT_KEY
     rows = read_batches(spark, f"{out}/attempt_changes", schemas.ATTEMPTS)
-    base = attempts.withColumn(BATCH_COL, F.lit(-1).cast("long"))
-    if rows is not None:
-        base = base.unionByName(rows)
-    return latest_per_key(base, ["id"], [f.name for f in schemas.ATTEMPTS.fields if f.name != "id"]) \
-        .select(*[f.name for f in schemas.ATTEMPTS.fields])
+    if rows is None:
+        return attempts.select(*columns)
+    latest = rows.groupBy(*key).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    untouched = attempts.join(latest, key, "left_anti")
+    return untouched.select(*columns).unionByName(rows.join(latest, [*key, BATCH_COL], "left_semi").select(*columns))

@@ -157,13 +157,13 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
 
     The stored attempts of the key come with every call (``stored_ids``,
     ``stored_done``, sorted by id); a stored row whose id is one of the key's
-    start calls was opened by that call and is not counted as already there.
+    start calls was opened by that call and only exists after it.
     Calls without a player name are answered ``invalid`` and not kept.
     """
     player, day, seed = key
     batches = [b for b in batches if len(b)]
     columns = [f.name for f in ATTEMPT_STATE.fields]
-    stored = []
+    stored, opened = [], {}
     if player is None:
         typed = _typed(_merged(_NO_STATE, iter(batches), columns, "event_id"), ATTEMPT_STATE)
     else:
@@ -174,7 +174,9 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         state.update(typed)
         starts = {e for e, k in zip(typed[0], typed[1]) if k == "start"}
         if stored_ids is not None:
-            stored = [(int(i), bool(_clean(d))) for i, d in zip(stored_ids, stored_done) if int(i) not in starts]
+            known = [(int(i), bool(_clean(d))) for i, d in zip(stored_ids, stored_done)]
+            stored = [(i, done) for i, done in known if i not in starts]
+            opened = {i: done for i, done in known if i in starts}
     event_ids, kinds, times, scores, words, top_words, top_scores, chains = typed
     attempt_id, completed = stored[0] if stored else (None, False)
     rows = []
@@ -186,7 +188,7 @@ def attempt_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
             if attempt_id is not None:
                 outcome, matched = "already_attempted", attempt_id
             else:
-                attempt_id, completed = event_ids[i], False
+                attempt_id, completed = event_ids[i], opened.get(event_ids[i], False)
                 outcome, matched = "started", event_ids[i]
         elif scores[i] is None:
             outcome = "invalid"

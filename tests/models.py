@@ -115,9 +115,14 @@ def daily_attempts(events, attempts, board_scores, salt):
     daily_seed, completed); board_scores: (attempt_date, score).  Returns {event_id: outcome row}.
     """
     calls = {e[0]: e for e in events if e[3] in ("start", "complete")}
-    att = {}
+    att, opened = {}, {}
     for aid, name, day, sd, done in sorted(attempts, key=lambda a: a[0]):
-        att.setdefault((name, day, sd), [aid, bool(done)])
+        call = calls.get(aid)
+        called_on = call and (call[4] or call[2].astimezone(dt.timezone.utc).date())
+        if call and call[3] == "start" and (call[1], called_on, seed(called_on, salt)) == (name, day, sd):
+            opened[aid] = bool(done)  # exists only after its start
+        else:
+            att.setdefault((name, day, sd), [aid, bool(done)])
     board: dict = {}
     for day, s in board_scores:
         board.setdefault(day, []).append(s)
@@ -133,7 +138,7 @@ def daily_attempts(events, attempts, board_scores, salt):
             if key in att:
                 row[5], row[6] = "already_attempted", att[key][0]
             else:
-                att[key] = [eid, False]
+                att[key] = [eid, opened.get(eid, False)]
                 row[5], row[6] = "started", eid
         elif score is None:
             row[5] = "invalid"

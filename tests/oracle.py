@@ -9,13 +9,13 @@ import os
 import duckdb
 import pandas as pd
 
-from scoreboard.schemas import TABLES
+from scoreboard.schemas import DETAIL_TABLES, TABLES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
+    for name in [*TABLES, *DETAIL_TABLES]:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

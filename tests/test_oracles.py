@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from scoreboard.plans import boards, live, lookups, maintenance, reports
+from scoreboard.plans import boards, engagement, live, lookups, maintenance, reports
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -52,6 +52,11 @@ CASES = [
     (lookups.flag_high_scores, lookups.FLAG_HIGH_SCORES_SQL),
     (maintenance.ingest_submissions, maintenance.INGEST_SUBMISSIONS_SQL),
     (maintenance.migrate_legacy_scores, maintenance.MIGRATE_LEGACY_SCORES_SQL),
+    (maintenance.import_legacy_scores, maintenance.IMPORT_LEGACY_SCORES_SQL),
+    (engagement.daily_streaks, engagement.DAILY_STREAKS_SQL),
+    (engagement.player_retention, engagement.PLAYER_RETENTION_SQL),
+    (engagement.reconcile_daily_attempts, engagement.RECONCILE_DAILY_ATTEMPTS_SQL),
+    (engagement.submission_latency, engagement.SUBMISSION_LATENCY_SQL),
     (maintenance.expire_daily_data, maintenance.EXPIRE_DAILY_DATA_SQL),
     (maintenance.retention_preview, maintenance.RETENTION_PREVIEW_SQL),
     (maintenance.submit_daily_scores, maintenance.SUBMIT_DAILY_SCORES_SQL),
