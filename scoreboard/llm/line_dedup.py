@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scoreboard.llm.tables import read, row_key, stored
+from scoreboard.operators.ranking import rank_rows
 from scoreboard.operators.sizing import broadcast_if_small
 
 #: Shorter lines, such as headings and list marks, never go on their own.
@@ -53,15 +54,15 @@ def _halves() -> Column:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Rows (line, place, key, role) for each line and each of its variants.
+    """Rows (number, key, role) for each line and each of its variants.
 
     Role 0: one word deleted, with its position, to meet lines with another word there.  Role 1: one word
     deleted, to meet lines that lack it, which are the same key's role 2.  A sequence's key combines hashes of
     its words and their positions by exclusive or, so running totals give all variants of a line at once.
     """
-    words = lines.select("line", "place", F.posexplode("words").alias("i", "word")) \
-        .select("line", "place", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
-    whole = Window.partitionBy("line")
+    words = lines.select("number", F.posexplode("words").alias("i", "word")) \
+        .select("number", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+    whole = Window.partitionBy("number")
     so_far = whole.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rest = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here")) \
         .bitwiseXOR(F.bit_xor("moved").over(whole)).bitwiseXOR(F.bit_xor("moved").over(so_far))
@@ -71,8 +72,8 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     entries = F.array(entry(0, F.xxhash64("rest", "i")), entry(1, F.col("rest")),
                       F.when(F.col("i") == 0, entry(2, F.col("all"))))
-    return words.select("line", "place", "i", rest.alias("rest"), F.bit_xor("here").over(whole).alias("all")) \
-        .select("line", "place", F.inline(F.array_compact(entries)))
+    return words.select("number", "i", rest.alias("rest"), F.bit_xor("here").over(whole).alias("all")) \
+        .select("number", F.inline(F.array_compact(entries)))
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -96,19 +97,18 @@ def first_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: i
     shared = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b").select("half")
     near = stored(half.join(shared, "half", "left_semi").select("line").distinct())
 
-    words = stored(lines.filter(compared).join(broadcast_if_small(near), "line", "left_semi")
-                   .groupBy("line").agg(F.min("place").alias("place"), F.split(F.first("content"), " ").alias("words")))
+    words = lines.filter(compared).join(broadcast_if_small(near), "line", "left_semi") \
+        .groupBy("line").agg(F.min("place").alias("place"), F.split(F.first("content"), " ").alias("words"))
+    # Numbers in the order of the corpus stand for the lines, so that variants are small.
+    words = rank_rows(words, [], [F.col("place")], name="number")
     variants = _variants(words)
-    entry = F.struct("place", "line")
     earliest = variants.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), *[F.min(F.when(F.col("role") == r, entry)).alias(f"e{r}") for r in range(3)]) \
+        F.count(F.lit(1)).alias("n"), *[F.min(F.when(F.col("role") == r, F.col("number"))).alias(f"e{r}") for r in range(3)]) \
         .filter("n > 1")
     partner = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
-    # Variants travel without their places, which take more room than all the rest; the lines met bring them.
-    met = variants.select("key", "role", "line").join(earliest, "key").select("line", partner.alias("partner")) \
-        .filter(F.col("partner.line") != F.col("line")).distinct()
-    edited = met.join(words.select("line", "place", F.col("words").alias("a")), "line").filter(F.col("partner.place") < F.col("place")) \
-        .join(words.select(F.col("line").alias("earlier"), F.col("words").alias("b")), F.col("partner.line") == F.col("earlier")) \
+    met = variants.join(earliest, "key").select("number", partner.alias("earlier")).filter("earlier < number").distinct()
+    edited = met.join(words.select("number", "line", F.col("words").alias("a")), "number") \
+        .join(words.select(F.col("number").alias("earlier"), F.col("words").alias("b")), "earlier") \
         .filter((F.size("a") >= min_words_edited) & _one_edit_apart(F.col("a"), F.col("b"))).select("line").distinct()
     return distinct.join(edited, "line", "left_anti").select("line", "place")
 
