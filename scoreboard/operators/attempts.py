@@ -118,7 +118,7 @@ def place_decisions(judged: DataFrame, board_hist: DataFrame) -> DataFrame:
     board_coded = _null_safe_join(board_hist, codes, ["score", "words_used"], "inner")
     acc_coded = _null_safe_join(accepted, codes, ["score", "words_used"], "left")
 
-    stats = order_stats(acc_coded, "received_at", "_code")
+    stats = order_stats(acc_coded, "_code")
     ahead_on_board = board_counts_at_or_above(board_coded, acc_coded, ["attempt_date"], "_code",
                                               inclusive=True, name="_board_ahead", weight_col="_c")
     prior = count_prior_better(acc_coded, "submission_id", ["attempt_date"], "received_at", "submission_id",
@@ -249,7 +249,7 @@ def completion_ranks(outcomes: DataFrame, board_hist: DataFrame) -> DataFrame:
                         [F.col("score").desc()], ["score"], "_code")
     board_coded = board_hist.join(codes, "score")
     comp_coded = completed.join(codes, "score")
-    stats = order_stats(comp_coded, "ts", "_code")
+    stats = order_stats(comp_coded, "_code")
     above = board_counts_at_or_above(board_coded, comp_coded, ["attempt_date"], "_code", inclusive=False,
                                      name="_board_higher", weight_col="_c")
     prior = count_prior_better(comp_coded, "event_id", ["attempt_date"], "ts", "event_id", "_code", strict=True,

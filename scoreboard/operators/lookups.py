@@ -189,7 +189,7 @@ def rank_at_submission(scores: DataFrame) -> DataFrame:
     rows = _daily_rows(scores).filter(F.col("attempt_date").isNotNull()) \
         .select("id", "attempt_date", "score", "created_at")
     coded = score_codes(rows)
-    stats = order_stats(coded, "created_at", "_code")
+    stats = order_stats(coded, "_code")
     better = count_prior_better(coded, "id", ["attempt_date"], "created_at", "id", "_code",
                                 strict=True, name="_better", stats=stats)
     numbered = arrival_number(rows.select("id", "attempt_date", "created_at"), ["attempt_date"], "created_at", "id",

@@ -31,10 +31,10 @@ working when one mode, day or player holds a third of all rows:
     highest digit where they differ, ``q``'s digit is the smaller one.  That
     turns the count into running per-digit counts per (group, level, higher
     digits), about log16(codes) copies per input row.  Running counts are
-    split into time buckets: a window per (prefix, bucket) plus per-bucket
-    totals summed over earlier buckets, so no window ever holds a whole day.
-    The bucket width is derived from the data (row count over time span) so
-    that an average bucket holds a fixed number of rows at any scale.
+    split into blocks of consecutive arrivals: a window per (prefix, block) plus
+    per-block totals summed over earlier blocks.  Blocks are cut by arrival
+    number, so none exceeds its limit, even where most rows of a day arrive
+    within a second.
 """
 
 from __future__ import annotations
@@ -55,38 +55,23 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _bucket_width(stats_row, target_rows: int) -> int:
-    """Seconds per time bucket so that an average bucket holds about ``target_rows`` rows."""
-    n, t0, t1 = stats_row["_n"], stats_row["_t0"], stats_row["_t1"]
-    if not n or t0 is None or t1 is None:
-        return 86400
-    span = max(1.0, (t1 - t0) / 1_000_000)
-    return int(min(max(1.0, span * target_rows / n), 366 * 86400))
+def order_stats(df: DataFrame, code_col: str | None = None) -> dict:
+    """Row count and largest code of ``df`` in one aggregate.
 
-
-def order_stats(df: DataFrame, time_col: str, code_col: str | None = None) -> dict:
-    """Row count, time span and largest code of ``df`` in one aggregate.
-
-    ``count_prior_better`` and ``arrival_number`` size their time buckets and
+    ``count_prior_better`` and ``arrival_number`` choose their blocks and
     digit levels from these; computing them once on the narrow input and
     passing them in avoids re-running a long lineage just to measure it.
     """
-    aggs = [F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros(F.col(time_col))).alias("_t0"),
-            F.max(F.unix_micros(F.col(time_col))).alias("_t1")]
+    aggs = [F.count(F.lit(1)).alias("_n")]
     if code_col:
         aggs.append(F.max(F.col(code_col)).alias("_max_code"))
     return df.agg(*aggs).first().asDict()
 
 
-def _single_bucket(stats: dict, width: int) -> bool:
-    """Whether the whole time span fits in one bucket (then no cross-bucket offsets are needed)."""
-    if stats["_t0"] is None or stats["_t1"] is None:
-        return True
-    return (stats["_t1"] - stats["_t0"]) < width * 1_000_000
-
-
-def _bucket(time_col: str, seconds: int):
-    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(seconds * 1_000_000)).cast("long")
+def in_blocks(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_col: str, rows: int) -> DataFrame:
+    """Add ``_b``, the number of each row's block: ``rows`` rows of its group that arrived one after the other."""
+    numbered = rank_rows(df, group_cols, [F.col(time_col), F.col(tie_col)], name="_b")
+    return numbered.withColumn("_b", F.floor((F.col("_b") - 1) / F.lit(rows)).cast("long"))
 
 
 def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str = "rank",
@@ -176,19 +161,18 @@ def count_prior_better(df: DataFrame, id_col: str, group_cols: Sequence[str], ti
     group_cols = list(group_cols)
     radix = 1 << digit_bits
     probe_code = F.col(code_col) + (F.lit(0) if strict else F.lit(1))
-    stats = stats or order_stats(df, time_col, code_col)
+    stats = stats or order_stats(df, code_col)
     max_code = None if stats["_max_code"] is None else stats["_max_code"] + (0 if strict else 1)
     if max_code is None:
         return df.withColumn(name, F.lit(None).cast("long"))
     nlevels = max(1, -(-int(max_code).bit_length() // digit_bits))
-    width = _bucket_width(stats, bucket_rows)
-    single = _single_bucket(stats, width)
-    bucket = F.lit(0).cast("long") if single else _bucket(time_col, width)
+    single = stats["_n"] <= bucket_rows
+    blocks = df.withColumn("_b", F.lit(0).cast("long")) if single else in_blocks(df, group_cols, time_col, tie_col, bucket_rows)
     counts = F.col(counts_col) if counts_col else F.lit(True)
-    base = df.select(*[F.col(c) for c in group_cols], F.col(time_col).alias("_t"), F.col(tie_col).alias("_tie"),
+    base = blocks.select(*[F.col(c) for c in group_cols], F.col(time_col).alias("_t"), F.col(tie_col).alias("_tie"),
                      F.col(id_col).alias("_id"), F.col(code_col).cast("long").alias("_u"),
                      probe_code.cast("long").alias("_v"), (counts & F.col(code_col).isNotNull()).alias("_counts"),
-                     bucket.alias("_b"))
+                     "_b")
     levels = F.explode(F.sequence(F.lit(0), F.lit(nlevels - 1))).alias("_lvl")
     # At each level: the prefix of higher digits (partition), the row's own digit
     # (what it adds to the count) and the probe digit (what it asks about).
@@ -240,22 +224,10 @@ def arrival_number(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_
                    name: str = "arrival", bucket_rows: int = 200_000, stats: dict | None = None) -> DataFrame:
     """Add ``name`` = 1..n position of each row within its group in (time, tie) order.
 
-    Time buckets keep every window small: a row's number is the count of its
-    group's rows in earlier buckets plus its row number inside its bucket.
+    Small tables are numbered by a window per group, larger ones by a sort that spreads a group over many tasks.
     """
-    group_cols = list(group_cols)
-    stats = stats or order_stats(df, time_col)
-    width = _bucket_width(stats, bucket_rows)
-    if _single_bucket(stats, width):
-        whole = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))) \
-            .orderBy(F.col(time_col), F.col(tie_col))
-        return df.withColumn(name, F.row_number().over(whole).cast("long"))
-    with_b = df.withColumn("_b", _bucket(time_col, width))
-    totals = with_b.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    earlier = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))) \
-        .orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_b", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
-    local = Window.partitionBy(*group_cols, "_b").orderBy(F.col(time_col), F.col(tie_col))
-    numbered = with_b.withColumn("_rn", F.row_number().over(local))
-    joined = numbered.join(offsets, on=group_cols + ["_b"], how="inner")
-    return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.col("_rn")).cast("long").alias(name))
+    stats = stats or order_stats(df)
+    if stats["_n"] > bucket_rows:
+        return rank_rows(df, group_cols, [F.col(time_col), F.col(tie_col)], name=name)
+    whole = Window.partitionBy(*(group_cols or [F.lit(0)])).orderBy(F.col(time_col), F.col(tie_col))
+    return df.withColumn(name, F.row_number().over(whole).cast("long"))

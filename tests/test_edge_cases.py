@@ -209,3 +209,13 @@ def test_chain_example(spark):
     assert (summary.score, summary.words_used, summary.highest_chain, summary.top_word, summary.top_word_score) == \
         (58, 5, 3, "WORLD", 18)
     assert summary.share_text == "Score: 58 pts\nChain Max: x3\nWords Used: 5"
+
+
+def test_a_burst_of_rows_fills_no_block_beyond_its_limit(spark):
+    at = dt.datetime(2025, 11, 3, 12, tzinfo=dt.timezone.utc)
+    rows = [(i, "burst", at, i * 7 % 101) for i in range(900)] + [(i, "calm", at + dt.timedelta(i), i % 5) for i in range(900, 960)]
+    df = spark.createDataFrame(rows, "id long, g string, t timestamp, code int")
+    sizes = ranking.in_blocks(df, ["g"], "t", "id", 50).groupBy("g", "_b").count().collect()
+    assert max(r["count"] for r in sizes) == 50 and len(sizes) == 20
+    got = {r.id: r.better for r in ranking.count_prior_better(df, "id", ["g"], "t", "id", "code", bucket_rows=50, name="better").collect()}
+    assert got == {i: sum(g == h and (u, j) < (t, i) and d < c for j, h, u, d in rows) for i, g, t, c in rows}
