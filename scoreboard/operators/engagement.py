@@ -6,14 +6,14 @@ each task, so an account with very many rows costs no more than its calendar.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scoreboard.functions.expressions import DAILY_MODE, date_literal, utc_date
-from scoreboard.operators.ranking import rank_rows
+from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, date_literal, utc_date
+from scoreboard.operators.ranking import in_blocks, rank_rows
 
 
 def _daily_rows(scores: DataFrame) -> DataFrame:
@@ -79,21 +79,83 @@ def reconcile_attempts(attempts: DataFrame, scores: DataFrame) -> DataFrame:
     return pairs.withColumn("issue", issue).filter("issue is not null").drop("same")
 
 
-def submission_latency(submissions: DataFrame, games: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
-    """Per UTC day, exact percentiles of the seconds from a game's end to the arrival of its score.
+def day_percentiles(rows: DataFrame, names: Mapping[str, int]) -> DataFrame:
+    """Rows (day, ...) with exact percentiles of ``seconds`` over the rows (id, day, seconds), nulls left aside.
 
-    A percentile is the latency at its position when the day is sorted.  The sort is spread over all tasks, however much of the
-    table one day holds.  Latencies below zero, from clocks ahead, count as they are.
+    ``names`` gives the percentage of each column.  A percentile is the value at its position when the day is sorted, so it always
+    occurred.  The sort is spread over all tasks, however much of the table one day holds.  ``counted`` and ``measured`` are the day's
+    rows and those with a value, ``longest`` is the greatest one.
+    """
+    # With nulls last, the measured ones take the first positions.
+    placed = rank_rows(rows, ["day"], [F.col("seconds").asc_nulls_last(), F.col("id")], name="position")
+    days = placed.groupBy("day").agg(F.count(F.lit(1)).alias("counted"), F.count("seconds").alias("measured"),
+                                     F.max("seconds").alias("longest"))
+    wanted = days.select(F.col("day").alias("of"), *[F.expr(f"(measured * {p} + 99) div 100").alias(c) for c, p in names.items()])
+    at = placed.join(wanted, F.col("day") == F.col("of")).filter(F.col("position").isin(*[F.col(c) for c in names])) \
+        .groupBy("day").agg(*[F.max(F.when(F.col("position") == F.col(c), F.col("seconds"))).alias(c) for c in names])
+    return days.join(at, "day", "left")
+
+
+def _seconds(start: str, end: str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1e6)
+
+
+def submission_latency(submissions: DataFrame, games: DataFrame) -> DataFrame:
+    """Per UTC day, percentiles of the seconds from a game's end to the arrival of its score.
+
+    Latencies below zero, from clocks ahead, count as they are.
     """
     ended = games.dropDuplicates(["submission_id"]).select("submission_id", "ended_at")
-    latency = (F.unix_micros("received_at") - F.unix_micros("ended_at")) / F.lit(1e6)
     rows = submissions.select("submission_id", "received_at").dropDuplicates(["submission_id"]).join(ended, "submission_id", "left") \
-        .select("submission_id", utc_date("received_at").alias("day"), latency.alias("seconds"))
-    # Days with nulls last: the measured ones take the first positions.
-    placed = rank_rows(rows, ["day"], [F.col("seconds").asc_nulls_last(), F.col("submission_id")], name="position")
-    days = placed.groupBy("day").agg(F.count(F.lit(1)).alias("submissions"), F.count("seconds").alias("measured"),
-                                     F.max("seconds").alias("max_seconds"))
-    wanted = days.select(F.col("day").alias("of"), *[F.expr(f"(measured * {p} + 99) div 100").alias(f"p{p}") for p in percents])
-    at = placed.join(wanted, F.col("day") == F.col("of")).filter(F.col("position").isin(*[F.col(f"p{p}") for p in percents])) \
-        .groupBy("day").agg(*[F.max(F.when(F.col("position") == F.col(f"p{p}"), F.col("seconds"))).alias(f"p{p}") for p in percents])
-    return days.join(at, "day", "left").select("day", "submissions", "measured", *[f"p{p}" for p in percents], "max_seconds")
+        .select(F.col("submission_id").alias("id"), utc_date("received_at").alias("day"), _seconds("ended_at", "received_at").alias("seconds"))
+    return day_percentiles(rows, {"p50": 50, "p90": 90, "p95": 95, "p99": 99}).select(
+        "day", F.col("counted").alias("submissions"), "measured", "p50", "p90", "p95", "p99", F.col("longest").alias("max_seconds"))
+
+
+def daily_completion(attempts: DataFrame) -> DataFrame:
+    """Per challenge day, the attempts never finished, and how long the finished ones took."""
+    took = F.when(F.col("completed"), _seconds("created_at", "updated_at"))
+    rows = attempts.select("id", F.col("attempt_date").alias("day"), took.alias("seconds"))
+    unfinished = F.col("counted") - F.col("measured")
+    return day_percentiles(rows, {"median_seconds": 50, "p90_seconds": 90}).select(
+        F.col("day").alias("attempt_date"), F.col("counted").alias("attempts"), unfinished.alias("unfinished"),
+        (unfinished / F.col("counted")).alias("unfinished_share"), "median_seconds", "p90_seconds")
+
+
+def shared_device_attempts(submissions: DataFrame) -> DataFrame:
+    """Devices that sent daily scores under several exact names on one UTC day."""
+    sent = submissions.filter((F.col("gameMode") == DAILY_MODE) & F.col("deviceId").isNotNull() & F.col("playerName").isNotNull()
+                              & F.col("score").isNotNull()).dropDuplicates(["submission_id"])
+    by_name = sent.groupBy(F.col("deviceId").alias("device_id"), utc_date("received_at").alias("attempt_date"), "playerName") \
+        .agg(F.count(F.lit(1)).alias("sent"), F.max("score").alias("best"))
+    return by_name.groupBy("device_id", "attempt_date").agg(
+        F.sum("sent").alias("submissions"), F.array_sort(F.collect_list("playerName")).alias("names"), F.max("best").alias("best_score")) \
+        .filter(F.size("names") > 1)
+
+
+def lead_history(scores: DataFrame, block_rows: int = 200_000) -> DataFrame:
+    """Every row that took the lead of its board, and until when: the free-play board and each day's challenge.
+
+    A row leads if it beats all earlier ones.  Boards are cut into blocks of consecutive arrivals.  The best of all
+    earlier blocks is known from a row per block, so each block finds its own leads, and no task holds a whole board.
+    """
+    daily = F.col("game_mode") == DAILY_MODE
+    board = F.when(daily, F.col("attempt_date"))
+    # Fewer words only count on daily boards; a null is more than any number.
+    strength = F.struct("score", F.when(daily, -F.coalesce(F.col("words_used").cast("long"), F.lit(1 << 40))).otherwise(F.lit(0)).alias("brevity"))
+    rows = scores.filter(F.col("player_name").isNotNull() & F.col("score").isNotNull()
+                         & ((F.col("game_mode") == FREE_PLAY_MODE) | (daily & F.col("attempt_date").isNotNull()))) \
+        .select("id", "game_mode", board.alias("attempt_date"), "player_name", "score", "created_at", strength.alias("strength"))
+    boards = ["game_mode", "attempt_date"]
+    blocks = in_blocks(rows, boards, "created_at", "id", block_rows)
+    before = F.max("best").over(Window.partitionBy(*boards).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    bests = blocks.groupBy(*boards, "_b").agg(F.max("strength").alias("best")).select(
+        F.col("game_mode").alias("mode"), F.col("attempt_date").alias("date"), F.col("_b").alias("block"), before.alias("before"))
+    so_far = F.max("strength").over(Window.partitionBy(*boards, "_b").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, -1))
+    leads = blocks.withColumn("so_far", so_far) \
+        .join(bests, (F.col("game_mode") == F.col("mode")) & F.col("attempt_date").eqNullSafe(F.col("date")) & (F.col("_b") == F.col("block"))) \
+        .filter((F.col("so_far").isNull() | (F.col("strength") > F.col("so_far"))) & (F.col("before").isNull() | (F.col("strength") > F.col("before"))))
+    # Leads are few, since each beats the last.
+    order = Window.partitionBy(*boards).orderBy("created_at", "id")
+    return leads.select("id", *boards, F.row_number().over(order).alias("lead_no"), "player_name", "score",
+                        F.col("created_at").alias("led_from"), F.lead("created_at").over(order).alias("led_until"))

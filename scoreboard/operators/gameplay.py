@@ -179,3 +179,26 @@ def score_tap_words(taps: DataFrame, word_list: DataFrame) -> DataFrame:
     return joined.select("game_id", "hold_seq", "word_no", "word",
                          F.coalesce(F.col("_known"), F.lit(False)).alias("valid"),
                          word_points("word").cast("int").alias("points"))
+
+
+def verify_scores(submissions: DataFrame, games: DataFrame, plays: DataFrame, word_list: DataFrame) -> DataFrame:
+    """Each submitted score beside what the log of its game earned, and whether they match."""
+    sent = submissions.dropDuplicates(["submission_id"]).select("submission_id", F.col("score").alias("sent_score"),
+                                                                F.col("wordsUsed").alias("sent_words"))
+    named = games.dropDuplicates(["submission_id"]).filter("game_id is not null").select("submission_id", "game_id")
+    logs = summarize_games(plays, word_list).select("game_id", F.col("score").alias("log_score"), F.col("words_used").alias("log_words"))
+    verdict = F.when(F.col("log_score").isNull(), "no_log").when(F.col("sent_score").isNull(), "incomplete") \
+        .when(F.col("sent_score") == F.col("log_score"), "match").when(F.col("sent_score") > F.col("log_score"), "higher").otherwise("lower")
+    return sent.join(named, "submission_id").join(logs, "game_id", "left").select(
+        "submission_id", "game_id", "sent_score", "sent_words", "log_score", "log_words", verdict.alias("verdict"))
+
+
+def review_word_list(plays: DataFrame, word_list: DataFrame) -> DataFrame:
+    """How often each word was played, in any case, and whether the word list has it; listed words nobody played too."""
+    events = plays.filter((F.col("kind") == "word") & F.col("word").isNotNull()).dropDuplicates(["game_id", "seq"])
+    # A row per word and game first, so that a word everybody plays is added up inside the tasks.
+    played = events.groupBy(F.upper("word").alias("word"), "game_id").agg(F.count(F.lit(1)).alias("times")) \
+        .groupBy("word").agg(F.sum("times").alias("times_played"), F.count(F.lit(1)).alias("games"))
+    listed = word_list.select("word").distinct().withColumn("listed", F.lit(True))
+    return played.join(listed, "word", "full").select("word", F.coalesce("listed", F.lit(False)).alias("listed"),
+                                                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("times_played", "games")])

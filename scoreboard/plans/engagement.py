@@ -1,4 +1,4 @@
-"""Runnable jobs on streaks, retention, late submissions and disagreeing records."""
+"""Runnable jobs on streaks, retention, board leads, late submissions, unfinished attempts and disagreeing records."""
 
 from __future__ import annotations
 
@@ -54,6 +54,34 @@ FROM l GROUP BY day
 """
 
 
+DAILY_COMPLETION_SQL = """
+WITH t AS (SELECT *, CASE WHEN completed THEN (epoch_us(updated_at) - epoch_us(created_at)) / 1e6 END AS seconds FROM attempts)
+SELECT attempt_date, count(*) AS attempts, count(*) FILTER (completed IS NOT TRUE) AS unfinished,
+       count(*) FILTER (completed IS NOT TRUE) / count(*) AS unfinished_share,
+       quantile_disc(seconds, 0.5) AS median_seconds, quantile_disc(seconds, 0.9) AS p90_seconds
+FROM t GROUP BY attempt_date
+"""
+
+SHARED_DEVICE_ATTEMPTS_SQL = """
+WITH s AS (SELECT DISTINCT submission_id, deviceId AS device_id, CAST(received_at AS DATE) AS attempt_date, playerName AS name, score
+           FROM submissions WHERE gameMode = 'daily_challenge' AND deviceId IS NOT NULL AND playerName IS NOT NULL AND score IS NOT NULL)
+SELECT device_id, attempt_date, count(*) AS submissions, list_sort(list(DISTINCT name)) AS names, max(score) AS best_score
+FROM s GROUP BY 1, 2 HAVING count(DISTINCT name) > 1
+"""
+
+LEAD_HISTORY_SQL = """
+WITH r AS (SELECT *, CASE WHEN game_mode = 'daily_challenge' THEN attempt_date END AS board,
+                  CASE WHEN game_mode = 'daily_challenge' THEN -coalesce(CAST(words_used AS BIGINT), 1099511627776) ELSE 0 END AS brevity
+           FROM scores WHERE player_name IS NOT NULL AND score IS NOT NULL
+           AND (game_mode = 'free_play' OR (game_mode = 'daily_challenge' AND attempt_date IS NOT NULL))),
+m AS (SELECT *, max((score, brevity)) OVER (PARTITION BY game_mode, board ORDER BY created_at, id
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM r)
+SELECT id, game_mode, board AS attempt_date, CAST(row_number() OVER w AS INTEGER) AS lead_no, player_name, score,
+       created_at AS led_from, lead(created_at) OVER w AS led_until
+FROM m WHERE best IS NULL OR (score, brevity) > best WINDOW w AS (PARTITION BY game_mode, board ORDER BY created_at, id)
+"""
+
+
 def daily_streaks(spark: SparkSession, root: str, day: str = BOARD_DAY) -> DataFrame:
     """Each player's longest and current run of days in the daily challenge."""
     return engagement.daily_streaks(load(spark, root, "scores"), day)
@@ -72,3 +100,18 @@ def reconcile_daily_attempts(spark: SparkSession, root: str) -> DataFrame:
 def submission_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day, percentiles of how late scores arrive after their game ended."""
     return engagement.submission_latency(load(spark, root, "submissions"), load(spark, root, "submission_games"))
+
+
+def daily_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Per challenge day, attempts opened but never finished, and how long finished ones took."""
+    return engagement.daily_completion(load(spark, root, "attempts"))
+
+
+def shared_device_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that sent daily scores under several names on one day."""
+    return engagement.shared_device_attempts(load(spark, root, "submissions"))
+
+
+def lead_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who led each board, from when to when."""
+    return engagement.lead_history(load(spark, root, "scores"))

@@ -8,6 +8,15 @@ from scoreboard.operators import gameplay
 from scoreboard.plans.common import load
 
 
+REVIEW_WORD_LIST_SQL = """
+WITH p AS (SELECT upper(word) AS word, game_id FROM (SELECT DISTINCT game_id, seq, word FROM plays WHERE kind = 'word' AND word IS NOT NULL)),
+c AS (SELECT word, count(*) AS times_played, count(DISTINCT game_id) AS games FROM p GROUP BY 1),
+l AS (SELECT DISTINCT word, true AS listed FROM word_list)
+SELECT word, coalesce(listed, false) AS listed, coalesce(times_played, 0) AS times_played, coalesce(games, 0) AS games
+FROM c FULL JOIN l USING (word)
+"""
+
+
 def running_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct word or miss event with validity, multiplier, points and running totals."""
     return gameplay.running_scores(load(spark, root, "plays"), load(spark, root, "word_list"))
@@ -31,3 +40,14 @@ def score_tap_words(spark: SparkSession, root: str) -> DataFrame:
 def chain_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per game: valid words, chains formed, the longest chain, and why chains broke."""
     return gameplay.chain_statistics(load(spark, root, "plays"), load(spark, root, "word_list"))
+
+
+def verify_submitted_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each submitted score checked against the play log of its game."""
+    return gameplay.verify_scores(load(spark, root, "submissions"), load(spark, root, "submission_games"), load(spark, root, "plays"),
+                                  load(spark, root, "word_list"))
+
+
+def review_word_list(spark: SparkSession, root: str) -> DataFrame:
+    """How often each word is played, and whether it is listed."""
+    return gameplay.review_word_list(load(spark, root, "plays"), load(spark, root, "word_list"))

@@ -6,7 +6,7 @@ import random
 
 from scoreboard import schemas
 from scoreboard.operators import engagement
-from scoreboard.plans import maintenance
+from scoreboard.plans import gameplay, maintenance
 from scoreboard.sources.tables import read_path
 from tests.conftest import data_root
 
@@ -69,3 +69,32 @@ def test_legacy_import_keeps_ids_traceable_and_adds_nothing_twice(spark, scratch
         assert (row.daily_seed, row.top_word, row.top_word_score) == ("0", None, 0)
     daily = [(r.player_name, r.attempt_date) for r in rows if r.game_mode == "daily_challenge"]
     assert len(daily) == len(set(daily))
+
+
+def test_leads_are_the_same_in_small_blocks(spark):
+    chance = random.Random(3)
+    start = dt.datetime(2025, 11, 3, tzinfo=dt.timezone.utc)
+    rows = [(i, chance.choice("abc"), chance.randrange(i // 4 + 5), chance.choice([None, 3, 4]), chance.choice(["free_play", "daily_challenge"]),
+             TODAY, start + dt.timedelta(minutes=i // 3)) for i in range(400)]
+    scores = spark.createDataFrame(rows, "id long, player_name string, score int, words_used int, game_mode string, attempt_date date, created_at timestamp")
+    leads, best = [], {}
+    for i, _, score, words, mode, _, _ in rows:
+        strength = (score, -(words or 99) if mode == "daily_challenge" else 0)
+        if mode not in best or strength > best[mode]:
+            best[mode] = strength
+            leads.append(i)
+    assert [r.id for r in engagement.lead_history(scores, block_rows=9).orderBy("id").collect()] == leads
+
+
+def test_submitted_scores_are_held_against_the_log(spark):
+    root = data_root("odd")
+    rows = {r.submission_id: r for r in gameplay.verify_submitted_scores(spark, root).collect()}
+    games = {r.game_id: r for r in gameplay.summarize_games(spark, root).collect()}
+    named = {r.submission_id: r.game_id for r in spark.read.parquet(f"{root}/submission_games.parquet").collect() if r.game_id is not None}
+    sent = {r.submission_id: r.score for r in spark.read.parquet(f"{root}/submissions.parquet").collect()}
+    assert rows.keys() == named.keys() & sent.keys()
+    for i, row in rows.items():
+        log, score = games.get(named[i]), sent[i]
+        assert (row.sent_score, row.log_score, row.log_words) == (score, log and log.score, log and log.words_used)
+        assert row.verdict == ("no_log" if not log else "incomplete" if score is None else
+                               "match" if score == log.score else "higher" if score > log.score else "lower")

@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from scoreboard.plans import boards, engagement, live, lookups, maintenance, reports
+from scoreboard.plans import boards, engagement, gameplay, live, lookups, maintenance, reports
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -57,6 +57,10 @@ CASES = [
     (engagement.player_retention, engagement.PLAYER_RETENTION_SQL),
     (engagement.reconcile_daily_attempts, engagement.RECONCILE_DAILY_ATTEMPTS_SQL),
     (engagement.submission_latency, engagement.SUBMISSION_LATENCY_SQL),
+    (engagement.daily_completion, engagement.DAILY_COMPLETION_SQL),
+    (engagement.shared_device_attempts, engagement.SHARED_DEVICE_ATTEMPTS_SQL),
+    (engagement.lead_history, engagement.LEAD_HISTORY_SQL),
+    (gameplay.review_word_list, gameplay.REVIEW_WORD_LIST_SQL),
     (maintenance.expire_daily_data, maintenance.EXPIRE_DAILY_DATA_SQL),
     (maintenance.retention_preview, maintenance.RETENTION_PREVIEW_SQL),
     (maintenance.submit_daily_scores, maintenance.SUBMIT_DAILY_SCORES_SQL),
