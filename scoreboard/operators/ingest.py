@@ -111,8 +111,11 @@ def offline_entries(lists: DataFrame, value_col: str, keep: list[str]) -> DataFr
 
     Elements that are no objects are passed over; null, blank or unreadable values and non-arrays give no entries.
     """
-    elements = lists.select(*keep, F.posexplode(_offline_objects(F.col(value_col))).alias("pos", "_element"))
-    exploded = elements.filter(F.col("_element").startswith("{")) \
+    # As texts, a string that holds an object looks like one; only its type tells.  Lists with a repeated key have no types.
+    kinds = F.transform(F.from_json(value_col, T.ArrayType(T.VariantType())), F.schema_of_variant)
+    elements = lists.select(*keep, kinds.alias("_kinds"), F.posexplode(_offline_objects(F.col(value_col))).alias("pos", "_element"))
+    quoted = F.coalesce(F.get("_kinds", F.col("pos")) == "STRING", F.lit(False))
+    exploded = elements.filter(F.col("_element").startswith("{") & ~quoted) \
         .withColumn("e", F.from_json("_element", schemas.OFFLINE_ENTRY))
     e = F.col("e")
     return exploded.select(
