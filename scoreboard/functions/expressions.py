@@ -6,6 +6,8 @@ inside whole-stage code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ LETTER_VALUES = {
     "S": 1, "T": 1, "U": 1, "V": 4, "W": 4, "X": 8, "Y": 4, "Z": 10,
 }
 
+# How many tiles of each letter the game's pool holds, A to Z.
+TILE_POOL = {
+    "A": 9, "B": 2, "C": 0, "D": 4, "E": 12, "F": 2, "G": 3, "H": 2, "I": 9,
+    "J": 1, "K": 1, "L": 4, "M": 2, "N": 6, "O": 8, "P": 2, "Q": 1, "R": 6,
+    "S": 4, "T": 6, "U": 4, "V": 2, "W": 2, "X": 1, "Y": 2, "Z": 1,
+}
+
 # Characters the client's trim() removes: ASCII whitespace and the Unicode
 # space separators and line terminators.
 WS_CHARS = "\\s\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000\\uFEFF"
@@ -31,10 +40,10 @@ def col_or(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def letter_value_map() -> Column:
-    """Literal map from upper-case letter to its point value."""
+def letter_map(values: Mapping[str, int]) -> Column:
+    """Literal map from upper-case letter to its number in ``values``."""
     items = []
-    for letter, value in LETTER_VALUES.items():
+    for letter, value in values.items():
         items += [F.lit(letter), F.lit(value)]
     return F.create_map(*items)
 
@@ -45,7 +54,7 @@ def word_points(word: str | Column) -> Column:
     Null words give null.
     """
     w = F.upper(col_or(word))
-    values = letter_value_map()
+    values = letter_map(LETTER_VALUES)
     chars = F.split(w, "")
     total = F.aggregate(chars, F.lit(0), lambda acc, ch: acc + F.coalesce(F.try_element_at(values, ch), F.lit(0)))
     return F.when(w.isNull(), F.lit(None).cast("int")).when(w == "", F.lit(0)).otherwise(total)

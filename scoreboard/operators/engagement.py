@@ -159,3 +159,19 @@ def lead_history(scores: DataFrame, block_rows: int = 200_000) -> DataFrame:
     order = Window.partitionBy(*boards).orderBy("created_at", "id")
     return leads.select("id", *boards, F.row_number().over(order).alias("lead_no"), "player_name", "score",
                         F.col("created_at").alias("led_from"), F.lead("created_at").over(order).alias("led_until"))
+
+
+def player_sessions(scores: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each player's sittings: rows that follow one another within ``gap_minutes``.
+
+    Rows within one span of that length always belong together, so they are first added up per span inside each task.
+    An account that never rests then has at most a row per span of the calendar.
+    """
+    gap = F.lit(gap_minutes * 60_000_000)
+    spans = scores.filter("player_name is not null").groupBy("player_name", F.floor(F.unix_micros("created_at") / gap).alias("span")).agg(
+        F.min("created_at").alias("start"), F.max("created_at").alias("end"), F.count(F.lit(1)).alias("rows"))
+    order = Window.partitionBy("player_name").orderBy("span")
+    rested = F.unix_micros("start") - F.unix_micros(F.lag("end").over(order)) > gap
+    numbered = spans.withColumn("rested", F.coalesce(rested, F.lit(True)).cast("long")).withColumn("session_no", F.sum("rested").over(order))
+    return numbered.groupBy("player_name", "session_no").agg(
+        F.min("start").alias("started_at"), F.max("end").alias("ended_at"), F.sum("rows").alias("games"))

@@ -15,11 +15,11 @@ nothing.  The highest chain a game reports is its largest multiplier plus one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scoreboard.functions.expressions import word_points
+from scoreboard.functions.expressions import TILE_POOL, letter_map, word_points
 from scoreboard.operators.sizing import broadcast_if_small
 
 CHAIN_GAP_MS = 3000
@@ -202,3 +202,49 @@ def review_word_list(plays: DataFrame, word_list: DataFrame) -> DataFrame:
     listed = word_list.select("word").distinct().withColumn("listed", F.lit(True))
     return played.join(listed, "word", "full").select("word", F.coalesce("listed", F.lit(False)).alias("listed"),
                                                       *[F.coalesce(c, F.lit(0)).alias(c) for c in ("times_played", "games")])
+
+
+def letter_balance(taps: DataFrame, word_list: DataFrame) -> DataFrame:
+    """Per letter: its tiles in the pool, its uses in submitted and in accepted words, and its place in the word list.
+
+    Words are counted before they are taken apart, so each distinct word is split once.
+    """
+    sent = tap_words(taps).select(F.upper("word").alias("word"), F.lit(1).alias("sent"), F.lit(0).alias("listed"))
+    words = sent.unionByName(word_list.select("word", F.lit(0).alias("sent"), F.lit(1).alias("listed"))) \
+        .groupBy("word").agg(F.sum("sent").alias("used"), F.max("listed").cast("long").alias("listed"))
+    letters = words.select("used", (F.col("used") * F.col("listed")).alias("accepted"), "listed", F.explode(F.split("word", "")).alias("letter"))
+    counts = letters.groupBy("letter").agg(*[F.sum(c).alias(c) for c in ("used", "accepted", "listed")])
+    pool = taps.sparkSession.range(1).select(F.explode(letter_map(TILE_POOL)).alias("letter", "pool_tiles"))
+    return pool.join(counts, "letter", "left").select("letter", "pool_tiles",
+                                                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("used", "accepted", "listed")])
+
+
+def _numbered_letters(word: Column) -> Column:
+    """The letters of a word in order, each with its number among equal ones: EVE gives E1, E2, V1."""
+    letters = F.array_sort(F.split(word, ""))
+    return F.transform(letters, lambda c, i: F.concat(c, (i - F.array_position(letters, c) + F.lit(2)).cast("string")))
+
+
+def missed_words(taps: DataFrame, word_list: DataFrame) -> DataFrame:
+    """For each submitted word, the listed word of most points that its letters can spell.
+
+    Each distinct set of letters is looked up once.  Listed words are found by their two rarest letters, so a set
+    meets only words of which it holds those two, and at most 351 keys are looked up for it, however long it is.
+    """
+    sent = tap_words(taps).select("game_id", "hold_seq", F.upper("word").alias("word")).withColumn("tiles", _numbered_letters(F.col("word")))
+    listed = word_list.filter("word != ''").select("word", _numbered_letters(F.col("word")).alias("needs"), word_points("word").cast("int").alias("points")) \
+        .distinct()
+    # Letters worth most are the rarest; a word of one letter only has a single key letter.
+    by_value = F.array_sort(F.transform(F.array_distinct(F.split("word", "")), lambda c: F.struct((-word_points(c)).alias("value"), c.alias("letter"))))
+    rarest = F.array_sort(F.transform(F.slice(by_value, 1, 2), lambda s: s["letter"]))
+    listed = listed.withColumn("key", F.array_join(rarest, ""))
+
+    sets = sent.select("tiles").distinct()
+    letters = F.array_distinct(F.transform("tiles", lambda t: F.substring(t, 1, 1)))
+    pairs = F.flatten(F.transform(letters, lambda a: F.transform(
+        F.filter(letters, lambda b: b >= a), lambda b: F.when(a == b, a).otherwise(F.concat(a, b)))))
+    best = sets.withColumn("key", F.explode(pairs)).join(listed, "key") \
+        .filter(F.size(F.array_except("needs", "tiles")) == 0) \
+        .groupBy("tiles").agg(F.min(F.struct((-F.col("points")).alias("value"), "word")).alias("best"))
+    return sent.join(best, "tiles", "left").select(
+        "game_id", "hold_seq", "word", F.col("best.word").alias("best_word"), (-F.col("best.value")).alias("best_points"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scoreboard import schemas
-from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, date_literal, utc_date
+from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, date_literal, strip_ws, utc_date
 from scoreboard.operators.tables import add_columns, conform, inserted
 
 # Legacy mode labels and where their rows go; a null label is an all-time row.
@@ -108,3 +109,37 @@ def legacy_score_rows(rows: DataFrame) -> DataFrame:
     return add_columns(rows, {
         "daily_seed": F.lit("0"), "top_word": F.lit(None).cast("string"), "top_word_score": F.lit(0),
         "updated_at": F.col("created_at")}).select(*schemas.SCORE_COLUMNS)
+
+
+def repair_outcomes(scores: DataFrame) -> DataFrame:
+    """Every score row under its mended mode label, with ``outcome``: whether the board's rules let it stay.
+
+    ``rejected`` rows break the rules of a single row, ``double_submit`` rows repeat the player, score and mode of a row less than a
+    second before, and ``repeat_attempt`` rows are a player's later ones for one daily challenge; all others are ``kept``.
+
+    A double submit only depends on the second before it.  Rows are therefore compared within one hour, and those of an
+    hour's last second also appear in the next, so no task holds all rows of a busy account.
+    """
+    label = F.lower(strip_ws("game_mode"))
+    mode = F.coalesce(*[F.when(label == old, F.lit(new)) for old, new in LEGACY_ROUTES.items()],
+                      F.when(F.col("game_mode").isNull(), F.lit(FREE_PLAY_MODE)))
+    broken = F.col("player_name").isNull() | F.col("score").isNull() | F.col("words_used").isNull() | F.col("game_mode").isNull() \
+        | (F.length("player_name") > 50) | F.coalesce(F.length("top_word") > 20, F.lit(False))
+    rows = scores.withColumn("game_mode", mode).withColumn("_broken", broken)
+
+    second, hour = F.lit(1_000_000), F.lit(3_600_000_000)
+    at = F.unix_micros("created_at")
+    own, reached = F.floor(at / hour), F.floor((at + second) / hour)
+    near = Window.partitionBy("player_name", "score", "game_mode", "_hour").orderBy("created_at", "id")
+    doubled = F.coalesce(at - F.unix_micros(F.lag("created_at").over(near)) < second, F.lit(False))
+    judged = rows.filter("not _broken").withColumn("_own", own).withColumn("_hour", F.explode(F.array_distinct(F.array(own, reached)))) \
+        .withColumn("_doubled", doubled).filter("_own = _hour").drop("_own", "_hour")
+
+    attempt = (F.col("game_mode") == DAILY_MODE) & F.col("attempt_date").isNotNull() & ~F.col("_doubled")
+    first = judged.filter(attempt).groupBy(F.col("player_name").alias("_player"), F.col("attempt_date").alias("_date")) \
+        .agg(F.min(F.struct("created_at", "id")).alias("_first"))
+    repeated = attempt & (F.struct("created_at", "id") > F.col("_first"))
+    outcome = F.when(F.col("_doubled"), "double_submit").when(repeated, "repeat_attempt").otherwise("kept")
+    placed = judged.join(first, (F.col("player_name") == F.col("_player")) & (F.col("attempt_date") == F.col("_date")), "left")
+    return placed.select(*scores.columns, outcome.alias("outcome")) \
+        .unionByName(rows.filter("_broken").select(*scores.columns, F.lit("rejected").alias("outcome")))

@@ -81,6 +81,13 @@ SELECT id, game_mode, board AS attempt_date, CAST(row_number() OVER w AS INTEGER
 FROM m WHERE best IS NULL OR (score, brevity) > best WINDOW w AS (PARTITION BY game_mode, board ORDER BY created_at, id)
 """
 
+PLAYER_SESSIONS_SQL = """
+WITH g AS (SELECT player_name, created_at, id, coalesce(created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE, true) AS rested
+           FROM scores WHERE player_name IS NOT NULL WINDOW w AS (PARTITION BY player_name ORDER BY created_at, id)),
+n AS (SELECT *, CAST(sum(CAST(rested AS INTEGER)) OVER (PARTITION BY player_name ORDER BY created_at, id) AS BIGINT) AS session_no FROM g)
+SELECT player_name, session_no, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS games FROM n GROUP BY 1, 2
+"""
+
 
 def daily_streaks(spark: SparkSession, root: str, day: str = BOARD_DAY) -> DataFrame:
     """Each player's longest and current run of days in the daily challenge."""
@@ -115,3 +122,8 @@ def shared_device_attempts(spark: SparkSession, root: str) -> DataFrame:
 def lead_history(spark: SparkSession, root: str) -> DataFrame:
     """Who led each board, from when to when."""
     return engagement.lead_history(load(spark, root, "scores"))
+
+
+def player_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how long each player plays at a sitting."""
+    return engagement.player_sessions(load(spark, root, "scores"))

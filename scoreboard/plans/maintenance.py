@@ -8,18 +8,20 @@ whole with the same content.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.operators import attempts as attempt_ops
-from scoreboard.operators import ingest, maintenance
+from scoreboard.operators import ingest, maintenance, privacy
 from scoreboard.operators.ranking import rank_rows
 from scoreboard.plans.common import BOARD_DAY, SEED_SALT, load
 from scoreboard.session import fresh_output_dir
 from scoreboard.sources.store import (
     append_rejects, append_scores, has_table, new_rows, partitioned_write, read_scores_store, subfolders,
 )
-from scoreboard.sources.tables import read_path
+from scoreboard.sources.tables import read_path, table_path
 
 INGEST_SUBMISSIONS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM submissions),
@@ -107,6 +109,18 @@ SELECT s.submission_id, s.player_name, s.d AS attempt_date,
 FROM s LEFT JOIN a USING (submission_id)
 """
 
+REPAIR_SCORES_SQL = """
+WITH m AS (SELECT *, CASE WHEN game_mode IS NULL OR lower(trim(game_mode)) IN ('taptile', 'free_play') THEN 'free_play'
+                          WHEN lower(trim(game_mode)) IN ('daily', 'daily_challenge') THEN 'daily_challenge' END AS mode FROM scores),
+r AS (SELECT *, player_name IS NULL OR score IS NULL OR words_used IS NULL OR mode IS NULL OR length(player_name) > 50
+             OR coalesce(length(top_word) > 20, false) AS broken FROM m),
+d AS (SELECT *, NOT broken AND coalesce(created_at - lag(created_at) OVER (PARTITION BY broken, player_name, score, mode ORDER BY created_at, id)
+             < INTERVAL 1 SECOND, false) AS doubled FROM r),
+f AS (SELECT *, row_number() OVER (PARTITION BY broken, doubled, mode, player_name, attempt_date ORDER BY created_at, id) AS n FROM d)
+SELECT id, mode AS game_mode, CASE WHEN broken THEN 'rejected' WHEN doubled THEN 'double_submit'
+       WHEN mode = 'daily_challenge' AND attempt_date IS NOT NULL AND n > 1 THEN 'repeat_attempt' ELSE 'kept' END AS outcome FROM f
+"""
+
 
 def _out(spark: SparkSession, job: str, out: str | None) -> str:
     return out.rstrip("/") if out else fresh_output_dir(spark, job)
@@ -285,3 +299,34 @@ def run_daily_attempts(spark: SparkSession, root: str, salt: str = SEED_SALT, ou
     attempt_ops.board_histogram(load(spark, root, "scores"), ["score"]) \
         .write.mode("overwrite").parquet(f"{out}/board_hist")
     return attempt_ops.ranked_outcomes(outcomes, spark.read.parquet(f"{out}/board_hist"))
+
+
+def repair_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the score table by the board's own rules; return what became of each row.
+
+    ``<out>/scores`` is the repaired table and ``<out>/quarantine`` holds all other rows with their outcome.  Repairing
+    a repaired table keeps every row.
+    """
+    out = _out(spark, "repair_scores", out)
+    maintenance.repair_outcomes(load(spark, root, "scores")).write.mode("overwrite").parquet(f"{out}/outcomes")
+    judged = spark.read.parquet(f"{out}/outcomes")
+    partitioned_write(judged.filter("outcome = 'kept'").drop("outcome"), ["game_mode", "attempt_date"]).mode("overwrite") \
+        .option("partitionOverwriteMode", "static").parquet(f"{out}/scores")
+    judged.filter("outcome != 'kept'").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return judged.select("id", "game_mode", "outcome")
+
+
+def pseudonymize_players(spark: SparkSession, root: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Copy every table that holds player names with pseudonyms in their place; return the names with their pseudonyms.
+
+    The copies under ``<out>/tables`` can be given to analysts, who may run the other jobs on them.  ``<out>/names`` must be kept from
+    them.  Runs with the same ``secret`` give a name the same pseudonym.  Without one a new secret is drawn and not kept, so that
+    the pseudonyms only hold within the run.
+    """
+    out = _out(spark, "pseudonymize_players", out)
+    secret = secret or secrets.token_hex(32)
+    tables = {name: load(spark, root, name) for name in [*privacy.NAME_COLUMNS, "device_storage"]}
+    for name, rows in tables.items():
+        privacy.pseudonymized(name, rows, secret).write.mode("overwrite").parquet(table_path(f"{out}/tables", name))
+    privacy.name_occurrences(tables, secret).write.mode("overwrite").parquet(f"{out}/names")
+    return spark.read.parquet(f"{out}/names")

@@ -1,11 +1,12 @@
-"""Runnable device identity jobs."""
+"""Runnable jobs on who the players are and how good they are."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreboard.operators import players
+from scoreboard.operators import players, ratings
 from scoreboard.plans.common import load
+from scoreboard.session import fresh_output_dir
 
 
 def derive_player_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -16,3 +17,11 @@ def derive_player_ids(spark: SparkSession, root: str) -> DataFrame:
 def resolve_players(spark: SparkSession, root: str) -> DataFrame:
     """The identity each device submits under, and where it came from."""
     return players.resolve_players(load(spark, root, "devices"), load(spark, root, "device_storage"))
+
+
+def rate_daily_players(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each player would score on an average day of the daily challenge; ``<out>/eases`` holds what each day adds."""
+    out = out or fresh_output_dir(spark, "rate_daily_players")
+    rated, eases = ratings.rate_players(load(spark, root, "scores"))
+    eases.write.mode("overwrite").parquet(f"{out}/eases")
+    return rated

@@ -60,7 +60,10 @@ CASES = [
     (engagement.daily_completion, engagement.DAILY_COMPLETION_SQL),
     (engagement.shared_device_attempts, engagement.SHARED_DEVICE_ATTEMPTS_SQL),
     (engagement.lead_history, engagement.LEAD_HISTORY_SQL),
+    (engagement.player_sessions, engagement.PLAYER_SESSIONS_SQL),
     (gameplay.review_word_list, gameplay.REVIEW_WORD_LIST_SQL),
+    (gameplay.letter_balance, gameplay.LETTER_BALANCE_SQL),
+    (maintenance.repair_scores, maintenance.REPAIR_SCORES_SQL),
     (maintenance.expire_daily_data, maintenance.EXPIRE_DAILY_DATA_SQL),
     (maintenance.retention_preview, maintenance.RETENTION_PREVIEW_SQL),
     (maintenance.submit_daily_scores, maintenance.SUBMIT_DAILY_SCORES_SQL),
