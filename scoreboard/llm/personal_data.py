@@ -3,10 +3,11 @@
 Emails, IP addresses, payment cards and phone numbers of standard form are found by
 patterns with checks.  They seed a search for identifiers of other forms: the words
 just before and after the seeds become lexical patterns, and every other number-like
-word is an instance of the patterns around it.  Patterns and instances score each
-other in rounds: a pattern is as sure of a kind as its instances are on average, and
-an instance as its patterns.  Instances that sure patterns agree on count as that
-kind, wherever they stand.
+word or spelled-out address is an instance of the patterns around it.  Patterns and
+instances score each other in rounds: a pattern is as sure of a kind as its instances
+are on average, and an instance as its patterns.  Instances that patterns are sure of
+are seeds of the next round and bring in the patterns around them.  What the last
+round is sure of counts as that kind, wherever it stands.
 
 Everything is DataFrame work on built-in functions.
 """
@@ -38,6 +39,9 @@ FORMS = (
 )
 #: Words with a digit; what makes one an identifier is checked afterwards.
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Addresses with "at" and "dot" in words, bare or in brackets.
+_AT, _DOT = (rf"(?:\s*+[(\[{{]\s*+{word}\s*+[)\]}}]\s*+|\s++{word}\s++)" for word in ("at", "dot"))
+SPELLED = rf"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++"
 #: Digits that an identifier of no standard form has at least.
 MIN_DIGITS = 5
 #: How sure a pattern's and an instance's kind must be, from 0 to 1, and how many seeds a pattern needs.
@@ -101,15 +105,21 @@ def standard_spans(text: Column) -> Column:
 
 
 def _others(text: Column, known: Column) -> Column:
-    """Words with enough digits, without surrounding marks, that lie in no known span."""
+    """Spelled-out addresses, and words with enough digits without surrounding marks, that lie in no known span."""
     def bare(s: Column) -> Column:
         lead = F.length(s["value"]) - F.length(F.regexp_replace(s["value"], r"^[^\p{L}\p{N}]+", ""))
         value = F.regexp_replace(s["value"], r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]++$", "")
         return F.struct(s["kind"].alias("kind"), (s["start"] + lead).alias("start"),
                         (s["start"] + lead + F.length(value)).alias("end"), value.alias("value"))
 
-    return F.filter(F.transform(_matches(text, NUMBERED, "other"), bare), lambda s: (F.length(_digits(s["value"])) >= MIN_DIGITS)
-                    & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
+    def apart(s: Column, spans: Column) -> Column:
+        return ~F.exists(spans, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))
+
+    spelled = F.when(text.rlike("(?i)dot"), F.filter(_matches(text, SPELLED, "other"), lambda s: apart(s, known))) \
+        .otherwise(F.array().cast(SPANS))
+    numbered = F.filter(F.transform(_matches(text, NUMBERED, "other"), bare), lambda s: (F.length(_digits(s["value"])) >= MIN_DIGITS)
+                        & apart(s, known))
+    return F.concat(spelled, F.when(F.size(spelled) == 0, numbered).otherwise(F.filter(numbered, lambda s: apart(s, spelled))))
 
 
 def _patterns(text: Column, span: Column) -> Column:
@@ -124,22 +134,22 @@ def discover(instances: DataFrame, sure: float = SURE, min_seeds: int = MIN_SEED
     """Rows (value, kind) of the unknown instances that reliable patterns agree on.
 
     ``instances`` has rows (kind, value, pattern), with kind ``other`` for unknown ones.  Each value counts once
-    for a pattern, so copied documents add nothing.
+    for a pattern, so copied documents add nothing.  A pattern takes part once it holds ``min_seeds`` instances that
+    are standard forms or that the round before was sure of.
     """
     edges = stored(instances.distinct())
     kinds = [f.kind for f in FORMS]
-    seeds = edges.filter("kind != 'other'").groupBy("pattern").agg(F.count(F.lit(1)).alias("seeds")) \
-        .filter(F.col("seeds") >= min_seeds)
-    useful = stored(edges.join(seeds.select("pattern"), "pattern"))
-    belief = {k: (F.col("kind") == k).cast("double").alias(k) for k in kinds}
-    known = useful.select("pattern", "value", "kind", *belief.values())
-    scores = None
+    others = edges.filter("kind = 'other'").select("pattern", "value")
+    standard = edges.filter("kind != 'other'").select("pattern", *[(F.col("kind") == k).cast("double").alias(k) for k in kinds])
+    known, scores = standard, None
     for _ in range(rounds):
-        patterns = known.groupBy("pattern").agg(*[F.avg(k).alias(f"p_{k}") for k in kinds])
-        scores = stored(useful.filter("kind = 'other'").join(patterns, "pattern").groupBy("value")
-                        .agg(*[F.avg(f"p_{k}").alias(k) for k in kinds]))
-        fresh = useful.filter("kind = 'other'").join(scores, "value").select("pattern", "value", "kind", *kinds)
-        known = useful.filter("kind != 'other'").select("pattern", "value", "kind", *belief.values()).union(fresh)
+        is_seed = F.greatest(*kinds) >= sure
+        patterns = known.groupBy("pattern").agg(F.count_if(is_seed).alias("seeds"), *[F.avg(k).alias(f"p_{k}") for k in kinds]) \
+            .filter(F.col("seeds") >= min_seeds)
+        scores = stored(others.join(patterns, "pattern").groupBy("value").agg(*[F.avg(f"p_{k}").alias(k) for k in kinds]))
+        # Instances that no pattern has judged yet speak against a new pattern.
+        judged = others.join(scores, "value", "left").select("pattern", *[F.coalesce(k, F.lit(0.0)).alias(k) for k in kinds])
+        known = standard.union(judged)
     best = F.greatest(*[F.struct(F.col(k).alias("score"), F.lit(k).alias("kind")) for k in kinds])
     return scores.select("value", best.alias("best")).filter(F.col("best.score") >= sure).select("value", "best.kind")
 

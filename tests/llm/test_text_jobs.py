@@ -189,6 +189,20 @@ def test_personal_data_in_standard_forms_and_by_context(spark):
     assert found[101] == [("email", 2, 9), ("ip", 20, 28), ("card", 30, 49)] and found[102] == found[103] == []
 
 
+def test_found_identifiers_bring_in_new_patterns(spark):
+    # All numbers and addresses are made up for the test.
+    texts = [f"ring +1 (555) 010-{1000 + i} today" for i in range(8)]
+    texts += [f"ring 555-01-{100 + i} today" for i in range(9)] + [f"Fax 555-01-{100 + i} only" for i in range(9)]
+    texts += ["fax 555-0177-99 only", "room 555-0177-98 only", "fax 12 only"] + [f"build 2025-01-{100 + i} done" for i in range(9)]
+    texts += [f"mail ann{i}@b.example soon" for i in range(6)] + ["mail Ann (at) b [dot] example soon", "look at it dot it ends"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r.doc_id]: [(s.kind, s.value) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    # No standard number stands beside "fax"; only those found beside "ring" lead to it.
+    assert found["fax 555-0177-99 only"] == [("phone", "555-0177-99")]
+    assert found["mail Ann (at) b [dot] example soon"] == [("email", "Ann (at) b [dot] example")]
+    assert all(not found[t] for t in texts if t.startswith(("build", "look", "fax 12")))
+
+
 def test_mix_meets_its_targets(docs, nothing):
     rows = source_mix.plan_mix(docs, weights=(1, 1, 1)).collect()
     assert len(rows) == docs.count() and all(0 <= r.copies <= 3 for r in rows)
