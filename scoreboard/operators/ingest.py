@@ -174,14 +174,15 @@ def entry_key() -> Column:
     return F.sha2(F.to_json(F.struct("device_id", own.alias("own"))), 256)
 
 
-def offline_scores(entries: DataFrame) -> DataFrame:
-    """Offline entries with ``entry_key`` as rows of the score table; those that break its rules are left out."""
+def split_offline_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(score rows, rejects) of offline entries with ``entry_key``: rejects keep their columns and name the rules they break."""
     created = F.coalesce("created_at", "captured_at")
-    rows = entries.withColumns({
+    rows = entries.withColumn("_entry", F.struct("*")).withColumns({
         "id": F.xxhash64("entry_key"), "created_at": created, "updated_at": created,
         "daily_seed": F.lit(""), "_fractional_chain": F.lit(False), "_out_of_range": F.lit(False)})
-    return rows.withColumn("attempt_date", utc_date("created_at")).filter(F.size(rejection_reasons()) == 0) \
-        .select(*schemas.SCORE_COLUMNS)
+    judged = rows.withColumn("attempt_date", utc_date("created_at")).withColumn("reasons", rejection_reasons())
+    return (judged.filter(F.size("reasons") == 0).select(*schemas.SCORE_COLUMNS),
+            judged.filter(F.size("reasons") > 0).select("_entry.*", "reasons"))
 
 
 def offline_lists(scores: DataFrame) -> DataFrame:

@@ -148,9 +148,9 @@ OFFLINE_ENTRY_COLUMNS = ["device_id", "pos", "entry_id", "player_name", "score",
 def ingest_offline_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse saved offline lists into typed entries, quarantine unreadable lists, merge new entries.
 
-    Entries of all captured lists go to ``<out>/offline_entries``, once each, and those that keep the score
-    table's rules to ``<out>/scores``; what is stored already is skipped, so a rerun adds nothing.  Returns the
-    entries of each device's latest list.
+    Entries of all captured lists go to ``<out>/offline_entries``, once each.  Those that keep the score table's
+    rules also go to ``<out>/scores``, the others with their reasons to ``<out>/rejected_entries``.  What is stored
+    already is skipped, so a rerun adds nothing.  Returns the entries of each device's latest list.
     """
     out = _out(spark, "ingest_offline_scores", out)
     entries, unreadable = ingest.parse_offline_lists(load(spark, root, "device_storage"))
@@ -158,7 +158,9 @@ def ingest_offline_scores(spark: SparkSession, root: str, out: str | None = None
     firsts = entries.select(*OFFLINE_ENTRY_COLUMNS, ingest.entry_key().alias("entry_key")).dropDuplicates(["entry_key"])
     old = spark.read.parquet(store) if has_table(spark, store) else None
     new_rows(firsts, old, ["entry_key"]).write.mode("append").parquet(store)
-    append_scores(spark, ingest.offline_scores(spark.read.parquet(store)), f"{out}/scores")
+    accepted, rejected = ingest.split_offline_entries(spark.read.parquet(store))
+    append_scores(spark, accepted, f"{out}/scores")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_entries")
     quarantine = f"{out}/quarantine"
     keyed = unreadable.withColumn("list_key", F.sha2(F.to_json(F.struct("device_id", "captured_at", "raw")), 256))
     old_q = spark.read.parquet(quarantine) if has_table(spark, quarantine) else None

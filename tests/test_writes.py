@@ -116,6 +116,19 @@ def test_every_offline_entry_is_stored_once(spark, scratch_dir):
         assert sorted(r.device_id for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 3]
 
 
+def test_offline_entries_that_break_the_rules_are_kept_with_reasons(spark, scratch_dir):
+    # The entries are made up for the test.
+    entry = {"id": "1", "player_name": "Ann", "score": 5, "words_used": 2, "game_mode": "free_play"}
+    lists = json.dumps([entry, entry | {"id": "2", "score": None, "game_mode": "odd"}])
+    storage = spark.createDataFrame([(1, "offline_scores", lists, datetime(2025, 11, 1))], schemas.TABLES["device_storage"])
+    storage.write.parquet(f"{scratch_dir}/in/device_storage.parquet")
+    for _ in range(2):
+        maintenance.ingest_offline_scores(spark, f"{scratch_dir}/in", out=f"{scratch_dir}/out")
+        assert read_scores_store(spark, f"{scratch_dir}/out/scores").count() == 1
+        rejected = spark.read.parquet(f"{scratch_dir}/out/rejected_entries").collect()
+        assert [(r.entry_id, r.created_at, r.reasons) for r in rejected] == [("2", None, ["null_score", "unknown_game_mode"])]
+
+
 def test_numbers_out_of_range_are_rejected(spark):
     from scoreboard.operators.ingest import split_submissions
 
