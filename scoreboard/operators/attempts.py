@@ -176,11 +176,15 @@ ATTEMPT_KEY = ["player_name", "attempt_date", "daily_seed"]
 
 def attempt_calls(events: DataFrame, salt: str) -> DataFrame:
     """Distinct start and complete calls with their day and that day's seed."""
-    calls = events.dropDuplicates(["id"]).filter(F.col("kind").isin("start", "complete"))
+    return dated_calls(events.dropDuplicates(["id"])).withColumn("daily_seed", daily_seed("attempt_date", salt))
+
+
+def dated_calls(events: DataFrame) -> DataFrame:
+    """Start and complete calls with their day: the date they name, else the UTC date they came on."""
     day = F.coalesce(F.col("attempt_date"), utc_date("ts"))
-    return calls.select(F.col("id").alias("event_id"), "kind", "player_name", "ts", day.alias("attempt_date"),
-                        "score", "words_used", "top_word", "top_word_score", "max_chain_multiplier") \
-        .withColumn("daily_seed", daily_seed("attempt_date", salt))
+    return events.filter(F.col("kind").isin("start", "complete")).select(
+        F.col("id").alias("event_id"), "kind", "player_name", "ts", day.alias("attempt_date"),
+        "score", "words_used", "top_word", "top_word_score", "max_chain_multiplier")
 
 
 def opened_by(calls: DataFrame) -> DataFrame:

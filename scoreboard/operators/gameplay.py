@@ -42,7 +42,11 @@ def dictionary(word_list: DataFrame) -> DataFrame:
 
 def with_validity(plays: DataFrame, word_list: DataFrame) -> DataFrame:
     """Distinct play events with ``valid``: null for misses, else whether the upper-cased word is accepted."""
-    events = game_events(plays)
+    return judged_events(game_events(plays), word_list)
+
+
+def judged_events(events: DataFrame, word_list: DataFrame) -> DataFrame:
+    """``with_validity`` for events as they come, copies included."""
     words = dictionary(word_list).withColumn("_known", F.lit(True))
     joined = events.join(words, F.upper(events["word"]) == words["_dict_word"], "left")
     valid = F.when(F.col("kind") == "miss", F.lit(None).cast("boolean")) \

@@ -24,28 +24,28 @@ How each job stays exact when rows arrive late, twice, or out of order:
     snapshot and the batch alone, and a replayed batch rewrites the same one.
 ``stream_chain_scores`` and ``stream_attempts``
     The outcome of an event depends on every earlier event of its game (or
-    attempt key), including ones that arrive later.  ``applyInPandasWithState``
-    keeps each key's distinct events in the state store and replays the key
-    whenever a batch brings new events for it, so the final answer equals
-    the batch job on the whole table whatever the arrival order, and a batch
-    only touches the state of its own keys.
+    attempt key), including ones that arrive later.  A streaming aggregate
+    keeps each key's distinct events in the state store.  A batch replays the
+    keys it brings events for, with the operators of the batch job, so the
+    final answer equals that job on the whole table whatever the arrival
+    order, and a batch only touches the state of its own keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.window import Window
 
 from scoreboard import schemas
-from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, daily_seed, hour_start, utc_date, word_points
+from scoreboard.functions.expressions import DAILY_MODE, FREE_PLAY_MODE, daily_seed, hour_start, utc_date
 from scoreboard.operators import attempts as attempt_ops
 from scoreboard.operators import gameplay, ingest
 from scoreboard.operators.ranking import first_rows
 from scoreboard.sources.store import append_rejects, append_scores, path_exists, read_scores_store
-from scoreboard.streaming import stateful
 from scoreboard.streaming.runner import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
 
 # ---------------------------------------------------------------------------
@@ -198,6 +198,22 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
 # ---------------------------------------------------------------------------
 # Chain scores and attempts: per-key state replayed when a key receives events
 
+
+def events_by_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream of all distinct events so far of each key that a batch brings events for, one row per event.
+
+    The events are a streaming aggregate, so Spark merges, stores and emits them itself, without a call per key.
+    """
+    columns = [c for c in events.columns if c not in keys]
+    return events.groupBy(*keys).agg(F.collect_set(F.struct(*columns)).alias("_events")).select(*keys, F.inline("_events"))
+
+
+def rewritten(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` written to ``folder`` in place of an earlier batch's and read back, so that they are computed once."""
+    rows.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 _CHAIN_OUT = T.StructType([
     T.StructField("game_id", T.LongType()), T.StructField("seq", T.LongType()),
     T.StructField("valid", T.BooleanType()), T.StructField("multiplier", T.IntegerType()),
@@ -209,23 +225,18 @@ _CHAIN_OUT = T.StructType([
 def stream_chain_scores(spark: SparkSession, source: DataFrame, word_list: DataFrame, out: str) -> DataFrame:
     """Running chain scores per game, exact under late and repeated events.
 
-    Validity (a stream-static join with the word list) and letter points are
-    computed by Spark; per-game state then replays the chain rule for the
-    games a batch touches (see ``stateful.chain_scores``).
+    Validity is a stream-static join with the word list.  The state store
+    holds the distinct events of each game, and a batch scores the games it
+    touches, all at once, under the rules of ``gameplay.score_events``.
     """
     scored = f"{out}/scored_events"
-    words = gameplay.dictionary(word_list).withColumn("_known", F.lit(True))
-    events = source.join(words, F.upper(source["word"]) == words["_dict_word"], "left").select(
-        "game_id", "seq", "t_ms", "kind",
-        F.when(F.col("kind") == "word", F.coalesce(F.col("_known"), F.lit(False))).alias("valid"),
-        word_points("word").alias("base_points"))
-    replayed = events.groupBy("game_id").applyInPandasWithState(
-        stateful.chain_scores, stateful.CHAIN_OUTPUT, stateful.CHAIN_STATE, "update", GroupStateTimeout.NoTimeout)
+    held = events_by_key(gameplay.judged_events(source, word_list), ["game_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, scored, batch_id)
+        rows = gameplay.score_events(gameplay.game_events(batch))
+        write_batch(rows.select(*[f.name for f in _CHAIN_OUT.fields]), scored, batch_id)
 
-    run_to_end(replayed, handle, f"{out}/_checkpoint", output_mode="update")
+    run_to_end(held, handle, f"{out}/_checkpoint", output_mode="update")
     rows = read_batches(spark, scored, _CHAIN_OUT)
     if rows is None:
         return spark.createDataFrame([], _CHAIN_OUT)
@@ -245,40 +256,28 @@ def stream_attempts(spark: SparkSession, source: DataFrame, attempts: DataFrame,
                     ) -> DataFrame:
     """Outcome of every start and complete call, exact under late and repeated calls.
 
-    Calls are keyed by (player, day, seed) with the key's stored attempts
-    attached by a stream-static join; per-key state replays the key's calls
-    in (ts, id) order (see ``stateful.attempt_outcomes``).  Each batch also
-    writes ``<out>/attempt_changes``: the current rows of the attempts its
-    keys touch (see ``current_attempts``).
+    The state store holds the distinct calls of each player and day.  A batch
+    replays the calls of the players and days it touches, all at once, under
+    the rules of ``attempts.call_outcomes``.  It also writes
+    ``<out>/attempt_changes``: the current rows of the attempts its keys touch
+    (see ``current_attempts``).
     """
     outcomes_dir, changes = f"{out}/outcomes", f"{out}/attempt_changes"
     key = attempt_ops.ATTEMPT_KEY
-    day = F.coalesce(F.col("attempt_date"), utc_date("ts"))
-    calls = source.filter(F.col("kind").isin("start", "complete")).select(
-        F.col("id").alias("event_id"), "kind", "player_name", F.unix_micros("ts").alias("ts_us"),
-        day.alias("attempt_date"), "score", "words_used", "top_word", "top_word_score", "max_chain_multiplier") \
-        .withColumn("daily_seed", daily_seed("attempt_date", salt))
-    # The per-key lookup of stored attempts is built once and read back, so the
-    # stream-static join does not re-aggregate the attempts table every batch.
-    attempts.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("id", "completed"))).alias("_s")) \
-        .select(*key, F.transform("_s", lambda x: x["id"]).alias("stored_ids"),
-                F.transform("_s", lambda x: x["completed"]).alias("stored_done")) \
-        .write.mode("overwrite").parquet(f"{out}/stored_attempts")
-    stored = spark.read.parquet(f"{out}/stored_attempts")
-    keyed = calls.join(stored, key, "left").select(*stateful.ATTEMPT_INPUT)
-    replayed = keyed.groupBy(*key).applyInPandasWithState(
-        stateful.attempt_outcomes, stateful.ATTEMPT_OUTPUT, stateful.ATTEMPT_STATE, "update",
-        GroupStateTimeout.NoTimeout)
+    # A call without a player name belongs to no attempt, so it is a key of its own.
+    nameless = F.when(F.col("player_name").isNull(), F.col("event_id"))
+    held = events_by_key(attempt_ops.dated_calls(source).withColumn("_nameless", nameless),
+                         ["player_name", "attempt_date", "_nameless"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, outcomes_dir, batch_id)
-        results = spark.read.parquet(f"{outcomes_dir}/{BATCH_COL}={batch_id}") \
-            .withColumn("ts", F.timestamp_micros("ts_us"))
-        touched = results.filter(F.col("player_name").isNotNull()).select(*key).distinct()
-        touched_attempts = attempts.join(touched, key, "left_semi")
-        write_batch(attempt_ops.updated_attempts(results, touched_attempts), changes, batch_id)
-
-    run_to_end(replayed, handle, f"{out}/_checkpoint", output_mode="update")
+        calls = rewritten(spark, batch.drop("_nameless"), f"{out}/touched_calls").dropDuplicates(["event_id"]) \
+            .withColumn("daily_seed", daily_seed("attempt_date", salt))
+        touched = rewritten(spark, attempts.join(calls.select(*key).distinct(), key, "left_semi"), f"{out}/touched_attempts")
+        write_batch(attempt_ops.call_outcomes(calls, touched), outcomes_dir, batch_id)
+        results = spark.read.parquet(f"{outcomes_dir}/{BATCH_COL}={batch_id}")
+        write_batch(attempt_ops.updated_attempts(results, touched), changes, batch_id)
+
+    run_to_end(held, handle, f"{out}/_checkpoint", output_mode="update")
     if not path_exists(spark, outcomes_dir):
         return spark.createDataFrame([], _OUTCOME)
     rows = spark.read.option("basePath", outcomes_dir).parquet(outcomes_dir) \

@@ -36,6 +36,9 @@ CASES = {
     "an unfinished attempt stored by its own start": (
         [call(9, 0, "complete", score=40), call(10, 1, "start"), call(11, 2, "complete", score=50)], [stored(10)],
         ["no_attempt", "started", "completed"]),
+    "calls without a player name, one of them delivered twice": (
+        [call(10, 1, "start", None), call(10, 1, "start", None), call(11, 2, "complete", None, score=50)], [stored(3, "bob")],
+        ["invalid", "invalid"]),
 }
 
 

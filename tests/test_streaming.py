@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scoreboard.plans import gameplay, live, maintenance
+from scoreboard.streaming import live as streams
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -70,6 +71,19 @@ def test_attempts_stream_matches_batch(spark, split_root):
     assert got == want
 
 
+@pytest.mark.parametrize("job", [live.stream_chain_scores, live.stream_attempts], ids=lambda j: j.__name__)
+def test_state_is_kept_without_a_python_call_per_key(spark, monkeypatch, job):
+    plans, run_to_end = [], streams.run_to_end
+
+    def watched(stream, *args, **options):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        run_to_end(stream, *args, **options)
+
+    monkeypatch.setattr(streams, "run_to_end", watched)
+    assert job(spark, data_root("sf0.001")).count() > 0
+    assert len(plans) == 1 and "Aggregate" in plans[0] and "Pandas" not in plans[0]
+
+
 @pytest.mark.parametrize("job", [live.stream_daily_admission, live.stream_chain_scores, live.stream_attempts,
                                  live.stream_top_players], ids=lambda j: j.__name__)
 def test_restart_from_checkpoint(spark, tmp_path, job):
